@@ -1,0 +1,41 @@
+"""The reports against independent SQL statements of the same results."""
+
+from __future__ import annotations
+
+import pytest
+
+from clinic_analytics import jobs
+from clinic_analytics.plans import reference_sql
+
+from conftest import assert_same, duck_rows, rows_of
+
+REPORTS = [
+    "name_prefix_xor",
+    "appointment_staff",
+    "last_day_appointments",
+    "last_visit_staff",
+    "last_visit_staff_all",
+    "doctor_slot_load",
+    "weekly_visit_counts",
+    "frequent_patients",
+    "patient_charges",
+    "monthly_income",
+    "doctor_yearly_counts",
+    "long_serving_doctors",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_sql(spark, root, duck, name):
+    got = rows_of(getattr(jobs, name)(spark, root))
+    want = duck_rows(duck, reference_sql(name))
+    assert_same(got, want)
+
+
+def test_last_visit_staff_for_patient_with_matches(spark, root, duck):
+    everyone = duck_rows(duck, reference_sql("last_visit_staff_all"))
+    patient = min(r[0] for r in everyone)
+    got = rows_of(jobs.last_visit_staff(spark, root, patient_id=patient))
+    want = duck_rows(duck, reference_sql("last_visit_staff", patient_id=patient))
+    assert got and got == want
+    assert got == sorted((r[1:] for r in everyone if r[0] == patient), key=repr)
