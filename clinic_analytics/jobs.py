@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
-from clinic_analytics.plans import reports
+from clinic_analytics.plans import activity, billing, quality, reports
 from clinic_analytics.sources.tables import open_tables
 
 
@@ -80,3 +80,199 @@ def doctor_yearly_counts(spark: SparkSession, root: str, as_of: dt.date = REPORT
 def long_serving_doctors(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     t = open_tables(spark, root)
     return reports.long_serving_doctors(t["appointment"], t["staff"], t["person"], as_of)
+
+
+# ---------------------------------------------------------------- audits and validation
+
+
+def audit_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.audit_not_null(open_tables(spark, root))
+
+
+def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.audit_primary_keys(open_tables(spark, root))
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.audit_foreign_keys(open_tables(spark, root))
+
+
+def audit_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return quality.audit_lengths(open_tables(spark, root))
+
+
+def quarantine_invalid_appointments(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return quality.quarantine_invalid_appointments(t["appointment"], t["patient"], t["staff"])
+
+
+def validate_person_records(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return quality.validate_person_records(open_tables(spark, root)["person"], as_of)
+
+
+def validate_invoice_dates(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return quality.validate_invoice_dates(t["invoice"], t["med_order"])
+
+
+def conform_chart_start_dates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conform_chart_start_dates(open_tables(spark, root)["medical_chart"])
+
+
+def reports_before_chart_start(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return quality.reports_before_chart_start(t["report"], t["medical_chart"])
+
+
+# ---------------------------------------------------------------- billing
+
+
+def _order_tables(t):
+    return t["med_order"], t["order_medicine"], t["order_service"], t["medicine"], t["service"]
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return billing.order_totals(*_order_tables(open_tables(spark, root)))
+
+
+def invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return billing.invoice_reconciliation(t["invoice"], *_order_tables(t))
+
+
+def monthly_billing(spark: SparkSession, root: str) -> DataFrame:
+    return billing.monthly_billing(open_tables(spark, root)["invoice"])
+
+
+def item_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return billing.item_demand(t["order_medicine"], t["order_service"], t["medicine"], t["service"])
+
+
+def doctor_order_value(spark: SparkSession, root: str) -> DataFrame:
+    return billing.doctor_order_value(*_order_tables(open_tables(spark, root)))
+
+
+def orders_without_invoice(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return billing.orders_without_invoice(t["med_order"], t["invoice"])
+
+
+def patient_billing_history(spark: SparkSession, root: str) -> DataFrame:
+    return billing.patient_billing_history(open_tables(spark, root)["invoice"])
+
+
+def top_medicines_per_doctor(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    t = open_tables(spark, root)
+    return billing.top_medicines_per_doctor(t["med_order"], t["order_medicine"], k)
+
+
+# ---------------------------------------------------------------- activity
+
+
+def busiest_hours(spark: SparkSession, root: str) -> DataFrame:
+    return activity.busiest_hours(open_tables(spark, root)["appointment"])
+
+
+def daily_appointment_trend(spark: SparkSession, root: str) -> DataFrame:
+    return activity.daily_appointment_trend(open_tables(spark, root)["appointment"])
+
+
+def distinct_patients_per_doctor_year(spark: SparkSession, root: str) -> DataFrame:
+    return activity.distinct_patients_per_doctor_year(open_tables(spark, root)["appointment"])
+
+
+def doctor_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return activity.doctor_monthly_workload(t["appointment"], t["staff"])
+
+
+def room_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return activity.room_utilization(open_tables(spark, root)["appointment"])
+
+
+def room_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.room_conflicts(open_tables(spark, root)["appointment"])
+
+
+def double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return activity.double_bookings(open_tables(spark, root)["appointment"])
+
+
+def doctor_nurse_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return activity.doctor_nurse_pairs(open_tables(spark, root)["appointment"])
+
+
+def receptionist_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return activity.receptionist_bookings(open_tables(spark, root)["appointment"])
+
+
+def new_and_returning_patients(spark: SparkSession, root: str) -> DataFrame:
+    return activity.new_and_returning_patients(open_tables(spark, root)["appointment"])
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.cohort_retention(open_tables(spark, root)["appointment"])
+
+
+def patient_visit_summary(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return activity.patient_visit_summary(open_tables(spark, root)["appointment"], as_of)
+
+
+def visit_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return activity.visit_intervals(open_tables(spark, root)["appointment"])
+
+
+def care_episodes(spark: SparkSession, root: str, gap_days: int = 30) -> DataFrame:
+    return activity.care_episodes(open_tables(spark, root)["appointment"], gap_days)
+
+
+def upcoming_doctor_load(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return activity.upcoming_doctor_load(open_tables(spark, root)["appointment"], as_of)
+
+
+def top_doctors_per_month(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return activity.top_doctors_per_month(open_tables(spark, root)["appointment"], k)
+
+
+def audit_sample_per_doctor(spark: SparkSession, root: str, k: int = 20, seed: int = 7) -> DataFrame:
+    return activity.audit_sample_per_doctor(open_tables(spark, root)["appointment"], k, seed)
+
+
+def visits_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return activity.visits_by_age_band(t["appointment"], t["person"])
+
+
+def address_parsing(spark: SparkSession, root: str) -> DataFrame:
+    return activity.address_parsing(open_tables(spark, root)["person"])
+
+
+def visits_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return activity.visits_by_state(t["appointment"], t["person"])
+
+
+def staff_role_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.staff_role_summary(open_tables(spark, root)["staff"])
+
+
+def multi_role_staff(spark: SparkSession, root: str) -> DataFrame:
+    return activity.multi_role_staff(open_tables(spark, root)["staff"])
+
+
+def patients_without_chart(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return activity.patients_without_chart(t["patient"], t["medical_chart"])
+
+
+def chart_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return activity.chart_activity(t["medical_chart"], t["report"])
+
+
+def doctor_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return activity.doctor_activity_profile(
+        t["staff"], t["appointment"], t["report"], *_order_tables(t)
+    )

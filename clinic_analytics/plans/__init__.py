@@ -29,4 +29,4 @@ def reference_sql(name: str, **params) -> str:
     values = dict(SQL_DEFAULTS)
     values.update({k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in params.items()})
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return Template(text).substitute(values)
+    return Template(text).safe_substitute(values)

@@ -1,32 +1,17 @@
-"""The reports against independent SQL statements of the same results."""
+"""Each query against an independent SQL statement of the same result."""
 
 from __future__ import annotations
 
 import pytest
 
 from clinic_analytics import jobs
-from clinic_analytics.plans import reference_sql
+from clinic_analytics.plans import reference_sql, statement_names
 
 from conftest import assert_same, duck_rows, rows_of
 
-REPORTS = [
-    "name_prefix_xor",
-    "appointment_staff",
-    "last_day_appointments",
-    "last_visit_staff",
-    "last_visit_staff_all",
-    "doctor_slot_load",
-    "weekly_visit_counts",
-    "frequent_patients",
-    "patient_charges",
-    "monthly_income",
-    "doctor_yearly_counts",
-    "long_serving_doctors",
-]
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_sql(spark, root, duck, name):
+
+@pytest.mark.parametrize("name", statement_names())
+def test_query_matches_sql(spark, root, duck, name):
     got = rows_of(getattr(jobs, name)(spark, root))
     want = duck_rows(duck, reference_sql(name))
     assert_same(got, want)
