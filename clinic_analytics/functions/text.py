@@ -8,15 +8,23 @@ and everything around them stays in generated JVM code.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 import regex
+import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The vectorised helpers below travel to the executors with their code, so
+# tasks do not need this package installed on the worker machines.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Initials the last-visit reports look for, as in the original requirement.
 DEFAULT_PREFIXES = ("M", "L")
 
@@ -155,3 +163,49 @@ def address_parts(address: Column) -> dict[str, Column]:
         "state": F.when(ok, F.substring(last, 1, 2)).otherwise(null),
         "zip": F.when(ok, F.substring(last, 4, 5)).otherwise(null),
     }
+
+
+def _word_shingles(value: str | None) -> list[int]:
+    """Distinct 63-bit hashes of the runs of three consecutive words of a text."""
+    if value is None:
+        return []
+    words = [w.casefold() for w in _LETTER_WORD.findall(value)]
+    return sorted({xxhash.xxh64_intdigest(" ".join(words[i : i + 3])) >> 1 for i in range(len(words) - 2)})
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """A 64-bit finaliser (splitmix64) used as a family of hash functions."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def shingle_signature(num_hashes: int, seed: int):
+    """A column function giving, per text, its shingle hashes and MinHash signature.
+
+    The result is a struct of ``shingles`` (sorted distinct 3-word shingle
+    hashes) and ``signature`` (``num_hashes`` minima, one per hash function);
+    both are empty for texts of fewer than three words.
+    """
+    seeds = _mix(np.arange(1, num_hashes + 1, dtype=np.uint64) + np.uint64(seed))
+    schema = T.StructType(
+        [
+            T.StructField("shingles", T.ArrayType(T.LongType())),
+            T.StructField("signature", T.ArrayType(T.LongType())),
+        ]
+    )
+
+    @F.pandas_udf(schema)
+    def signature(s: pd.Series) -> pd.DataFrame:
+        shingles = [_word_shingles(v) for v in s]
+        sigs = []
+        with np.errstate(over="ignore"):
+            for sh in shingles:
+                if not sh:
+                    sigs.append([])
+                    continue
+                h = np.asarray(sh, dtype=np.uint64)
+                sigs.append((_mix(h[None, :] ^ seeds[:, None]).min(axis=1) >> np.uint64(1)).astype(np.int64).tolist())
+        return pd.DataFrame({"shingles": shingles, "signature": sigs})
+
+    return signature

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
-from clinic_analytics.plans import activity, billing, quality, reports
+from clinic_analytics.plans import activity, approx, billing, notes, people, quality, reports
 from clinic_analytics.sources.tables import open_tables
 
 
@@ -276,3 +276,61 @@ def doctor_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return activity.doctor_activity_profile(
         t["staff"], t["appointment"], t["report"], *_order_tables(t)
     )
+
+
+# ---------------------------------------------------------------- consultation notes
+
+
+def report_pii_redaction(spark: SparkSession, root: str) -> DataFrame:
+    return notes.report_pii_redaction(open_tables(spark, root)["report"])
+
+
+def report_keyword_search(spark: SparkSession, root: str, term: str = notes.DEFAULT_TERM) -> DataFrame:
+    return notes.report_keyword_search(open_tables(spark, root)["report"], term)
+
+
+def report_term_frequency(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
+    return notes.report_term_frequency(open_tables(spark, root)["report"], top)
+
+
+def report_copy_detection(spark: SparkSession, root: str) -> DataFrame:
+    return notes.report_copy_detection(open_tables(spark, root)["report"])
+
+
+def report_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return notes.report_near_duplicates(open_tables(spark, root)["report"])
+
+
+# ---------------------------------------------------------------- people
+
+
+def shared_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return people.shared_addresses(open_tables(spark, root)["person"])
+
+
+def duplicate_patient_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return people.duplicate_patient_candidates(open_tables(spark, root)["person"])
+
+
+def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return people.person_identity_clusters(open_tables(spark, root)["person"])
+
+
+def care_team_components(spark: SparkSession, root: str) -> DataFrame:
+    return people.care_team_components(open_tables(spark, root)["appointment"])
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_patients_per_doctor_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_patients_per_doctor_month(open_tables(spark, root)["appointment"])
+
+
+def approx_patient_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return approx.approx_patient_age_quantiles(t["appointment"], t["person"])
+
+
+def approx_top_patients(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
+    return approx.approx_top_patients(open_tables(spark, root)["appointment"], top)
