@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
-from clinic_analytics.plans import activity, approx, billing, notes, people, quality, reports
+from clinic_analytics.plans import activity, approx, billing, loading, notes, people, quality, reports
+from clinic_analytics.session import scratch_path
+from clinic_analytics.sources.export import insert_statements
 from clinic_analytics.sources.tables import open_tables
 
 
@@ -334,3 +336,22 @@ def approx_patient_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_patients(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
     return approx.approx_top_patients(open_tables(spark, root)["appointment"], top)
+
+
+# ---------------------------------------------------------------- loading and export
+
+
+def ingest_hospital_tables(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Typed copies of all tables under ``target_root`` (a new folder under the
+    shared checkpoint folder when not given) and the per-table counts."""
+    target = target_root or scratch_path(spark, "ingest")
+    return loading.ingest_hospital_tables(spark, root, target)
+
+
+def insert_statement_export(spark: SparkSession, root: str) -> DataFrame:
+    return insert_statements(open_tables(spark, root)["person"], "person")
+
+
+def merge_appointment_feed(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
+    target = target_path or scratch_path(spark, "appointment-merge")
+    return loading.merge_appointment_feed(spark, open_tables(spark, root)["appointment"], target)
