@@ -72,3 +72,29 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     """
     days = F.datediff(F.to_date(later), F.to_date(earlier)).cast("double")
     return days * 86400.0 + _second_of_day(later) - _second_of_day(earlier)
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, buckets: int = 64) -> DataFrame:
+    """Add ``mark``: the largest ``value_col`` among rows with a smaller ``order_col``.
+
+    ``order_col`` must be unique.  Rows are cut into ``buckets`` ranges of
+    ``order_col``; the maximum of every earlier range comes from a window over
+    one summary row per range, and the rest from a window inside the range, so
+    no task holds more than one range.
+    """
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if bounds["lo"] is None:
+        return df.withColumn("mark", F.lit(None).cast(df.schema[value_col].dataType))
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, -(-(hi - lo + 1) // buckets))
+    rows = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    summary = rows.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
+    inside = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("_inside", F.max(value_col).over(inside))
+        .join(F.broadcast(carry), "_bucket", "inner")
+        .withColumn("mark", F.greatest("_inside", "_carry"))
+        .drop("_bucket", "_inside", "_carry")
+    )

@@ -76,17 +76,18 @@ class VersionedTable:
         return version
 
 
-def upsert(target: VersionedTable, batch: DataFrame, key: str, order_col: str | None = None) -> str:
+def upsert(target: VersionedTable, batch: DataFrame, key: str | list[str], order_col: str | None = None) -> str:
     """Insert rows with new keys and replace rows with known keys.
 
     Within the batch the last row per key (by ``order_col``) wins.  The merged
     table is written as a new version; merging the same batch again gives the
     same content.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = [f.name for f in target.schema.fields]
     if order_col is not None:
-        latest = batch.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("r")).select("r.*")
+        latest = batch.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("r")).select("r.*")
     else:
-        latest = batch.select(*cols).dropDuplicates([key])
-    kept = target.read().join(latest.select(key), key, "left_anti")
+        latest = batch.select(*cols).dropDuplicates(keys)
+    kept = target.read().join(latest.select(*keys), keys, "left_anti")
     return target.replace(kept.unionByName(latest.select(*cols)))
