@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
-from clinic_analytics.plans import activity, approx, billing, loading, notes, people, quality, reports
+from clinic_analytics.plans import activity, approx, billing, forecast, generate, loading, notes, people, quality, reports
 from clinic_analytics.session import scratch_path
 from clinic_analytics.sources.export import insert_statements
 from clinic_analytics.sources.tables import open_tables
@@ -355,3 +355,29 @@ def insert_statement_export(spark: SparkSession, root: str) -> DataFrame:
 def merge_appointment_feed(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
     target = target_path or scratch_path(spark, "appointment-merge")
     return loading.merge_appointment_feed(spark, open_tables(spark, root)["appointment"], target)
+
+
+# ---------------------------------------------------------------- forecasts and generation
+
+
+def appointment_volume_forecast(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    t = open_tables(spark, root)
+    return forecast.appointment_volume_forecast(t["appointment"], t["staff"], as_of)
+
+
+def frequent_patient_forecast(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    t = open_tables(spark, root)
+    return forecast.frequent_patient_forecast(t["appointment"], t["person"], as_of)
+
+
+# People per unit of generator scale.
+PEOPLE_PER_SCALE = 247_100
+
+
+def generate_hospital_dataset(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Generate tables as large as the ones under ``root``, drawing names from its
+    ``person`` table, and return their row counts."""
+    person = open_tables(spark, root)["person"]
+    scale = person.count() / PEOPLE_PER_SCALE
+    tables = generate.generate(spark, scale=scale, seed=seed, name_pool=person)
+    return generate.row_counts(tables)
