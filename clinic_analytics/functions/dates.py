@@ -46,9 +46,15 @@ def previous_month(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return month_start(end - dt.timedelta(days=1)), end
 
 
-def ts_literal(d: dt.date) -> Column:
-    """Midnight of ``d`` as a ``timestamp_ntz`` literal."""
-    return F.lit(dt.datetime(d.year, d.month, d.day))
+def ts_literal(d: dt.date | dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal (midnight for a date).
+
+    Built from text: a Python datetime would become a zoned timestamp and
+    shift with the session time zone when compared with wall-clock values.
+    """
+    if not isinstance(d, dt.datetime):
+        d = dt.datetime(d.year, d.month, d.day)
+    return F.lit(d.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_of(ts: Column) -> Column:

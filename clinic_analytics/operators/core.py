@@ -80,8 +80,6 @@ def _d(value: dt.date | dt.datetime) -> dt.date:
 
 
 def _ts(value: dt.date | dt.datetime) -> Column:
-    if isinstance(value, dt.datetime):
-        return F.lit(value)
     return ts_literal(value)
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinic_analytics.functions.dates import as_date, completed_years, month_of
+from clinic_analytics.functions.dates import as_date, completed_years, month_of, ts_literal
 from clinic_analytics.functions.text import address_parts, canonical_room
 from clinic_analytics.operators.core import role_ids, time_window, unique_appointments
 from clinic_analytics.operators.ordered import gap_episodes, previous_row, seconds_between
@@ -184,7 +184,7 @@ def cohort_retention(appointment: DataFrame) -> DataFrame:
 def patient_visit_summary(appointment: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Per patient: first visit, last past visit, past and upcoming counts, distinct doctors."""
     as_of = as_date(as_of)
-    cut = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day))
+    cut = ts_literal(as_of)
     apps = unique_appointments(appointment, "patient_id", "app_time", "doctor_id").where(
         F.col("patient_id").isNotNull()
     )

@@ -83,7 +83,7 @@ def frequent_patient_forecast(
     appointment: DataFrame,
     person: DataFrame,
     as_of: dt.date | None = None,
-    weeks: int = 8,
+    weeks: int = 6,
     min_visits: int = 2,
     threshold: float = 0.75,
 ) -> DataFrame:
@@ -91,7 +91,7 @@ def frequent_patient_forecast(
 
     For the ``weeks`` 7-day weeks before ``as_of`` the score is the share of
     weeks with at least ``min_visits`` appointments; patients with a score of
-    at least ``threshold`` are listed, most regular first.  Columns:
+    at least ``threshold`` are listed with their score.  Columns:
     person_id, name, surname, good_weeks, score.
     """
     as_of = as_date(as_of)

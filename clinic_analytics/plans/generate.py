@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_analytics.functions.dates import REPORT_DATE, as_date
+from clinic_analytics.functions.dates import REPORT_DATE, as_date, ts_literal
 from clinic_analytics.operators.indexing import dense_index
 from clinic_analytics.plans import billing
 from clinic_analytics.schema import LOAD_ORDER, TABLES
@@ -75,7 +75,7 @@ def _choice(seed: int, field: str, key: Column, values: tuple[str, ...]) -> Colu
 
 
 def _ts(base: dt.datetime, seconds: Column) -> Column:
-    return F.lit(base) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return ts_literal(base) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def _syllable_name(seed: int, field: str, key: Column, ending: tuple[str, ...] | None = None) -> Column:

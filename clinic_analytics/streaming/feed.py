@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from clinic_analytics.functions.dates import ts_literal
 from clinic_analytics.operators.ordered import running_max_before, seconds_between
 from clinic_analytics.schema import TABLES
 from clinic_analytics.session import checkpoint_root
@@ -106,7 +107,7 @@ def late_entries(batch: DataFrame, carry: dt.datetime | None, lateness_days: flo
     """
     marked = running_max_before(batch, "app_id", "app_time")
     if carry is not None:
-        marked = marked.withColumn("mark", F.greatest(F.col("mark"), F.lit(carry)))
+        marked = marked.withColumn("mark", F.greatest(F.col("mark"), ts_literal(carry)))
     lag = seconds_between(F.col("mark"), F.col("app_time")) / 86400.0
     return marked.withColumn("lag_days", lag).withColumn(
         "late", F.coalesce(F.col("lag_days") > F.lit(float(lateness_days)), F.lit(False))
