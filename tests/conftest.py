@@ -37,13 +37,19 @@ def root():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def views(root: str):
+    """An embedded SQL connection with one view per table under ``root``."""
     import duckdb
 
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(root):
+    con = views(root)
     yield con
     con.close()
 

@@ -7,13 +7,23 @@ import pytest
 from clinic_analytics import jobs
 from clinic_analytics.plans import reference_sql, statement_names
 
-from conftest import assert_same, duck_rows, rows_of
+from conftest import assert_same, data_dir, duck_rows, rows_of, views
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request):
+    """A table folder and an embedded SQL connection over the same files."""
+    root = data_dir(request.param)
+    con = views(root)
+    yield root, con
+    con.close()
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_sql(spark, root, duck, name):
+def test_query_matches_sql(spark, dataset, name):
+    root, con = dataset
     got = rows_of(getattr(jobs, name)(spark, root))
-    want = duck_rows(duck, reference_sql(name))
+    want = duck_rows(con, reference_sql(name))
     assert_same(got, want)
 
 
