@@ -25,6 +25,16 @@ from pyspark.sql import types as T
 # tasks do not need this package installed on the worker machines.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+
+def _in_place(fn):
+    """Keep a UDF where it is written in the plan.
+
+    Marked non-deterministic, the optimizer neither pushes a filter on its
+    result below an earlier repartition nor evaluates it twice; the functions
+    are in fact deterministic.
+    """
+    return fn.asNondeterministic()
+
 # Initials the last-visit reports look for, as in the original requirement.
 DEFAULT_PREFIXES = ("M", "L")
 
@@ -77,19 +87,19 @@ def _name_key(value: str | None) -> str | None:
 
 
 @F.pandas_udf(T.StringType())
-def casefold(s: pd.Series) -> pd.Series:
+def _casefold_values(s: pd.Series) -> pd.Series:
     """Unicode case folding (for example 'ß' becomes 'ss' and 'µ' becomes 'μ')."""
     return s.map(_fold, na_action="ignore")
 
 
 @F.pandas_udf(T.StringType())
-def fold_and_squash(s: pd.Series) -> pd.Series:
+def _fold_and_squash_values(s: pd.Series) -> pd.Series:
     """Case-folded, outer white space removed, inner runs made one space."""
     return s.map(_squash, na_action="ignore")
 
 
 @F.pandas_udf(T.StringType())
-def name_key(s: pd.Series) -> pd.Series:
+def _name_key_values(s: pd.Series) -> pd.Series:
     """A name compared without case, decomposable accents or extra spacing.
 
     The value is put in NFKD form, combining marks are dropped, the rest is
@@ -99,11 +109,17 @@ def name_key(s: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def letter_words(s: pd.Series) -> pd.Series:
+def _letter_words_values(s: pd.Series) -> pd.Series:
     """The case-folded maximal runs of Unicode letters in each value."""
     return s.map(lambda v: [w.casefold() for w in _LETTER_WORD.findall(v)], na_action="ignore")
 
 
+casefold = _in_place(_casefold_values)
+fold_and_squash = _in_place(_fold_and_squash_values)
+name_key = _in_place(_name_key_values)
+letter_words = _in_place(_letter_words_values)
+
+
 def count_word(term: str):
     """A column function counting the words of a value equal to ``term``.
 
@@ -122,7 +138,7 @@ def count_word(term: str):
 
         return s.map(count).astype("int32")
 
-    return hits
+    return _in_place(hits)
 
 
 def canonical_room(room: Column) -> Column:
@@ -208,4 +224,4 @@ def shingle_signature(num_hashes: int, seed: int):
                 sigs.append((_mix(h[None, :] ^ seeds[:, None]).min(axis=1) >> np.uint64(1)).astype(np.int64).tolist())
         return pd.DataFrame({"shingles": shingles, "signature": sigs})
 
-    return signature
+    return _in_place(signature)

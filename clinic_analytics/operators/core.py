@@ -87,3 +87,17 @@ def with_people(df: DataFrame, person: DataFrame, key: str = "person_id") -> Dat
     """Attach name and surname of the person whose id is in ``key`` (inner)."""
     people = person.select(F.col("person_id").alias(key), "name", "surname")
     return df.join(people, key, "inner")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A small file with one row group is read by a single task; when a scan
+    gives fewer partitions than the session has cores, the rows are dealt out
+    round-robin.  Large inputs already have more splits than cores and are
+    returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from clinic_analytics.functions.text import (
     ID_NUMBER_PATTERN,
     PHONE_PATTERN,
+    casefold,
     count_word,
     fold_and_squash,
-    letter_words,
     shingle_signature,
 )
+from clinic_analytics.operators.core import spread
 from clinic_analytics.session import checkpoint_root
 
 TEXT = "results_of_consultation"
@@ -53,23 +54,42 @@ def report_keyword_search(report: DataFrame, term: str = DEFAULT_TERM) -> DataFr
     """Notes containing ``term`` as a whole word, ignoring case, with the hit count."""
     hits = count_word(term)(F.col(TEXT))
     return (
-        report.select("report_id", "chart_id", "create_time", hits.alias("hits"))
+        spread(report.select("report_id", "chart_id", "create_time", TEXT))
+        .select("report_id", "chart_id", "create_time", hits.alias("hits"))
         .where(F.col("hits") > 0)
     )
 
 
+def folded_words(report: DataFrame) -> DataFrame:
+    """(report_id, word, n): occurrences of each case-folded word in each note.
+
+    Words (maximal runs of Unicode letters) are extracted in the JVM and
+    counted per note as written.  Case folding, which Spark lacks, is then
+    applied once per distinct written form, a vocabulary far smaller than the
+    text, and the counts are re-added under the folded word.
+    """
+    written = (
+        spread(report.select("report_id", TEXT))
+        .select("report_id", F.explode(F.regexp_extract_all(F.col(TEXT), F.lit(r"\p{L}+"), 0)).alias("form"))
+        .groupBy("report_id", "form")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    vocabulary = spread(written.select("form").distinct()).select("form", casefold(F.col("form")).alias("word"))
+    return (
+        written.join(vocabulary, "form", "inner")
+        .groupBy("report_id", "word")
+        .agg(F.sum("n").cast("long").alias("n"))
+    )
+
+
 def report_term_frequency(report: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` most frequent words over all notes, with occurrence and note counts.
 
     Words are counted per (note, word) first, so a very common word is a sum
-    of partial counts rather than a group of raw rows.
+    of partial counts rather than a group of raw rows.  Ranks follow
+    occurrences, ties broken by the word in code-point order.
     """
-    per_note = (
-        report.select("report_id", F.explode(letter_words(F.col(TEXT))).alias("word"))
-        .groupBy("word", "report_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    totals = per_note.groupBy("word").agg(
+    totals = folded_words(report).groupBy("word").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("notes")
     )
     kept = totals.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(top)
@@ -84,7 +104,7 @@ def report_copy_detection(report: DataFrame) -> DataFrame:
     aggregate; later notes of the group are the copies.
     """
     notes = (
-        report.where(F.col("chart_id").isNotNull())
+        spread(report.where(F.col("chart_id").isNotNull()).select("report_id", "chart_id", "create_time", TEXT))
         .select("report_id", "chart_id", "create_time", fold_and_squash(F.col(TEXT)).alias("norm"))
         .where(F.col("norm").isNotNull() & (F.col("norm") != ""))
         .select("report_id", "chart_id", "create_time", F.sha2("norm", 256).alias("text_key"))
@@ -101,13 +121,15 @@ def report_copy_detection(report: DataFrame) -> DataFrame:
 
 
 def note_signatures(report: DataFrame, num_hashes: int, seed: int) -> DataFrame:
-    """(report_id, chart_id, shingles, signature) for notes of three or more words in a chart."""
+    """(report_id, chart_id, shingles, signature) for notes in a chart.
+
+    Both arrays are empty for notes of fewer than three words.
+    """
     sig = shingle_signature(num_hashes, seed)(F.col(TEXT))
     return (
-        report.where(F.col("chart_id").isNotNull())
+        spread(report.where(F.col("chart_id").isNotNull()).select("report_id", "chart_id", TEXT))
         .select("report_id", "chart_id", sig.alias("m"))
         .select("report_id", "chart_id", "m.shingles", "m.signature")
-        .where(F.size("shingles") > 0)
     )
 
 
@@ -124,7 +146,7 @@ def report_near_duplicates(
     checkpointed once, since both the banding and the scoring read them.
     """
     checkpoint_root(report.sparkSession)
-    sh = note_signatures(report, bands * rows, seed).checkpoint()
+    sh = note_signatures(report, bands * rows, seed).checkpoint().where(F.size("shingles") > 0)
     banded = sh.select(
         "report_id",
         "chart_id",

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from clinic_analytics.functions.text import fold_and_squash, name_key
 from clinic_analytics.operators.components import connected_components, with_component_size
+from clinic_analytics.operators.core import spread
 
 
 def shared_addresses(person: DataFrame) -> DataFrame:
     """Normalised addresses held by two or more people, with the distinct surnames there."""
-    keyed = person.where(F.col("address").isNotNull()).select(
+    keyed = spread(person.where(F.col("address").isNotNull()).select("address", "person_id", "surname")).select(
         fold_and_squash(F.col("address")).alias("address_key"), "person_id", "surname"
     )
     return (
@@ -29,7 +30,9 @@ def shared_addresses(person: DataFrame) -> DataFrame:
 
 
 def _identity_keys(person: DataFrame) -> DataFrame:
-    return person.where(F.col("person_id").isNotNull() & F.col("date_of_birth").isNotNull()).select(
+    cols = ("person_id", "date_of_birth", "ssn", "name", "surname")
+    rows = person.where(F.col("person_id").isNotNull() & F.col("date_of_birth").isNotNull()).select(*cols)
+    return spread(rows).select(
         "person_id",
         "date_of_birth",
         "ssn",
