@@ -80,22 +80,43 @@ def audit_primary_keys(tables: Tables, names=LOAD_ORDER) -> DataFrame:
 def audit_foreign_keys(tables: Tables, names=LOAD_ORDER) -> DataFrame:
     """Rows whose non-null reference has no parent: table_name, column_name, parent, violations.
 
-    Child values are aggregated to (value, rows) before the anti-join, so a
-    hot value costs one row.
+    One pass over each child table collects all of its references as
+    (reference, value, rows) aggregates, so a hot value costs one row; the
+    aggregates of all tables meet the union of the parents' key sets in a
+    single anti-join.
     """
-    frames = []
+    refs = [(name, ref.column, ref.parent) for name in names for ref in TABLES[name].references]
+    spark = tables[names[0]].sparkSession
+    values = []
     for name in names:
-        for ref in TABLES[name].references:
-            orphans = orphan_values(tables[name], ref.column, parent_keys(tables, ref.parent))
-            frames.append(
-                orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations")).select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(ref.column).alias("column_name"),
-                    F.lit(ref.parent).alias("parent"),
-                    "violations",
-                )
-            )
-    return _union(frames)
+        own = [r for r in TABLES[name].references]
+        if not own:
+            continue
+        pairs = F.array(
+            *[
+                F.struct(F.lit(r.column).alias("column_name"), F.lit(r.parent).alias("parent"), F.col(r.column).alias("key"))
+                for r in own
+            ]
+        )
+        values.append(
+            tables[name]
+            .select(F.explode(pairs).alias("r"))
+            .where(F.col("r.key").isNotNull())
+            .groupBy(F.lit(name).alias("table_name"), "r.column_name", "r.parent", "r.key")
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+    parents = sorted({parent for _, _, parent in refs})
+    keys = _union([parent_keys(tables, p).select(F.lit(p).alias("parent"), "key") for p in parents])
+    orphans = (
+        _union(values)
+        .join(keys, ["parent", "key"], "left_anti")
+        .groupBy("table_name", "column_name", "parent")
+        .agg(F.sum("rows").cast("long").alias("violations"))
+    )
+    listed = spark.createDataFrame(refs, "table_name string, column_name string, parent string")
+    return listed.join(orphans, ["table_name", "column_name", "parent"], "left").select(
+        "table_name", "column_name", "parent", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations")
+    )
 
 
 def audit_lengths(tables: Tables, names=LOAD_ORDER) -> DataFrame:
