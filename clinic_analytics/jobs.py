@@ -379,5 +379,5 @@ def generate_hospital_dataset(spark: SparkSession, root: str, seed: int = 42) ->
     ``person`` table, and return their row counts."""
     person = open_tables(spark, root)["person"]
     scale = person.count() / PEOPLE_PER_SCALE
-    tables = generate.generate(spark, scale=scale, seed=seed, name_pool=person)
+    tables = generate.generate(spark, scale=scale, seed=seed, name_pool=person, extended=True)
     return generate.row_counts(tables)

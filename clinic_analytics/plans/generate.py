@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clinic_analytics.functions.dates import REPORT_DATE, as_date, ts_literal
 from clinic_analytics.operators.indexing import dense_index
 from clinic_analytics.plans import billing
-from clinic_analytics.schema import LOAD_ORDER, TABLES
+from clinic_analytics.schema import EXTENDED_ORDER, LOAD_ORDER, TABLES
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,8 @@ STREET_NAMES = ("Pine", "Oak", "Cedar", "Maple", "Elm", "Birch", "Willow", "Aspe
 STREET_KINDS = ("Street", "Road", "Way", "Avenue", "Lane")
 FORMS = ("tablet", "capsule", "syrup", "injection", "cream")
 SYMPTOMS = ("headache", "fever", "cough", "back pain", "dizziness", "a rash", "sore throat", "fatigue")
+# Qualification labels; each doctor and nurse holds zero to two of them.
+QUALIFICATIONS = ("board certified", "advanced life support", "paediatric care")
 ADVICE = (
     "Follow-up in {n} weeks.",
     "Prescribed rest and fluids.",
@@ -101,11 +103,14 @@ def _counts(scale: float, v: Volumes) -> dict[str, int]:
 
 
 def _role_ranges(n_staff: int) -> dict[str, tuple[int, int]]:
+    """(first id, count) per role; every role gets at least one person and
+    the rounding remainder goes to nurses."""
+    sizes = {role: max(1, int(n_staff * share)) for role, share in ROLE_SHARES}
+    sizes["nurse"] += max(0, n_staff - sum(sizes.values()))
     ranges, start = {}, 1
-    for i, (role, share) in enumerate(ROLE_SHARES):
-        size = n_staff - start + 1 if i == len(ROLE_SHARES) - 1 else max(1, round(n_staff * share))
-        ranges[role] = (start, size)
-        start += size
+    for role, _ in ROLE_SHARES:
+        ranges[role] = (start, sizes[role])
+        start += sizes[role]
     return ranges
 
 
@@ -129,15 +134,23 @@ def generate(
     as_of: dt.date | None = None,
     volumes: Volumes = Volumes(),
     name_pool: DataFrame | None = None,
+    extended: bool = False,
 ) -> dict[str, DataFrame]:
-    """The twelve hospital tables at ``scale`` (1.0 is about 3.8 million appointments)."""
+    """The twelve hospital tables at ``scale`` (1.0 is about 3.8 million appointments).
+
+    With ``extended`` the qualification, mail and link tables are added:
+    zero to two qualifications per doctor and nurse, one nurse assigned per
+    doctor, one managing accountant per invoice, one storekeeper per order,
+    medicine requests and service provisions (a quarter as many as orders
+    each), and an empty mail table.
+    """
     as_of = as_date(as_of) if as_of else REPORT_DATE
     end = dt.datetime(as_of.year, as_of.month, as_of.day)
     start = end.replace(year=end.year - 13)
     span = (end - start).total_seconds()
     c = _counts(scale, volumes)
     roles = _role_ranges(c["staff"])
-    n_staff, n_pat = c["staff"], c["patients"]
+    n_staff, n_pat = sum(size for _, size in roles.values()), c["patients"]
     first_patient = n_staff + 1
 
     def role_id(role: str, field: str, key: Column) -> Column:
@@ -288,7 +301,57 @@ def generate(
         "order_service": order_service,
         "invoice": invoice,
     }
-    return {name: tables[name].select(*TABLES[name].column_names) for name in LOAD_ORDER}
+    names = LOAD_ORDER
+    if extended:
+        tables.update(_extended_tables(spark, seed, roles, c["orders"], volumes, invoice))
+        names = LOAD_ORDER + EXTENDED_ORDER
+    return {name: tables[name].select(*TABLES[name].column_names) for name in names}
+
+
+def _extended_tables(spark, seed, roles, n_orders, volumes, invoice) -> dict[str, DataFrame]:
+    def role_id(role: str, field: str, key: Column) -> Column:
+        lo, size = roles[role]
+        return pick(seed, field, key, size) + lo
+
+    def qualifications(role: str) -> DataFrame:
+        lo, size = roles[role]
+        pid = F.col("id")
+        ranked = F.array_sort(
+            F.array(*[F.struct(_h(seed, f"q{i}", pid).alias("h"), F.lit(q).alias("q")) for i, q in enumerate(QUALIFICATIONS)])
+        )
+        held = F.slice(ranked, 1, pick(seed, f"{role}-quals", pid, 3).cast("int"))
+        return spark.range(lo, lo + size).select(F.explode(held).alias("x"), pid.alias("person_id")).select(
+            F.col("x.q").alias("descrip"), "person_id"
+        )
+
+    oid, n_links = F.col("id"), max(10, n_orders // 4)
+    doctors_lo, doctors = roles["doctor"]
+    return {
+        "doctor_qualifications": qualifications("doctor"),
+        "nurse_qualifications": qualifications("nurse"),
+        "mail": spark.createDataFrame([], TABLES["mail"].schema),
+        "manage_invoice": invoice.select(
+            F.col("inv_id").alias("man_inv_id"), role_id("accountant", "acc", F.col("inv_id")).alias("acc_id"), "inv_id"
+        ),
+        "complete_order": spark.range(1, n_orders + 1).select(
+            oid.alias("com_ord_id"), oid.alias("order_id"), role_id("storekeeper", "stk", oid).alias("stk_id")
+        ),
+        "request_medicine": spark.range(1, n_links + 1).select(
+            oid.alias("req_med_id"),
+            role_id("doctor", "reqdoc", oid).alias("doctor_id"),
+            role_id("nurse", "reqnur", oid).alias("nurse_id"),
+            (pick(seed, "reqmed", oid, volumes.medicines) + 1).alias("medicine_id"),
+        ),
+        "nurse_assigned": spark.range(doctors_lo, doctors_lo + doctors).select(
+            (oid - doctors_lo + 1).alias("nurse_doctor_id"), oid.alias("doc_id"), role_id("nurse", "assign", oid).alias("nurse_id")
+        ),
+        "provide_service": spark.range(1, n_links + 1).select(
+            oid.alias("prov_serv_id"),
+            role_id("doctor", "provdoc", oid).alias("doctor_id"),
+            role_id("nurse", "provnur", oid).alias("nurse_id"),
+            (pick(seed, "provser", oid, volumes.services) + 1).alias("ser_id"),
+        ),
+    }
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -199,6 +199,94 @@ TABLES: dict[str, TableSpec] = {
     )
 }
 
+# Tables of the full hospital schema that the records extract does not carry:
+# qualifications, internal mail and the link tables between staff, orders,
+# invoices, medicines and services.  Writers, audits and the generator handle
+# them whenever they are present.
+EXTENDED_TABLES: dict[str, TableSpec] = {
+    spec.name: spec
+    for spec in (
+        TableSpec(
+            "doctor_qualifications",
+            (("descrip", STRING), ("person_id", LONG)),
+            key=("descrip", "person_id"),
+            required=("descrip", "person_id"),
+            lengths=(("descrip", 255),),
+            references=(Reference("person_id", "doctor"),),
+        ),
+        TableSpec(
+            "nurse_qualifications",
+            (("descrip", STRING), ("person_id", LONG)),
+            key=("descrip", "person_id"),
+            required=("descrip", "person_id"),
+            lengths=(("descrip", 255),),
+            references=(Reference("person_id", "nurse"),),
+        ),
+        TableSpec(
+            "mail",
+            (
+                ("msg_id", LONG),
+                ("subject", STRING),
+                ("message", STRING),
+                ("write_time", STRING),
+                ("sender", LONG),
+                ("reciever", LONG),
+            ),
+            key=("msg_id",),
+            required=("msg_id", "message", "write_time"),
+            lengths=(("subject", 100), ("message", 500)),
+            references=(Reference("sender", "person"), Reference("reciever", "person")),
+        ),
+        TableSpec(
+            "manage_invoice",
+            (("man_inv_id", LONG), ("acc_id", LONG), ("inv_id", LONG)),
+            key=("man_inv_id",),
+            required=("man_inv_id",),
+            references=(Reference("acc_id", "accountant"), Reference("inv_id", "invoice")),
+        ),
+        TableSpec(
+            "complete_order",
+            (("com_ord_id", LONG), ("order_id", LONG), ("stk_id", LONG)),
+            key=("com_ord_id",),
+            required=("com_ord_id",),
+            references=(Reference("order_id", "med_order"), Reference("stk_id", "storekeeper")),
+        ),
+        TableSpec(
+            "request_medicine",
+            (("req_med_id", LONG), ("doctor_id", LONG), ("nurse_id", LONG), ("medicine_id", LONG)),
+            key=("req_med_id",),
+            required=("req_med_id",),
+            references=(
+                Reference("doctor_id", "doctor"),
+                Reference("nurse_id", "nurse"),
+                Reference("medicine_id", "medicine"),
+            ),
+        ),
+        TableSpec(
+            "nurse_assigned",
+            (("nurse_doctor_id", LONG), ("doc_id", LONG), ("nurse_id", LONG)),
+            key=("nurse_doctor_id",),
+            required=("nurse_doctor_id",),
+            references=(Reference("doc_id", "doctor"), Reference("nurse_id", "nurse")),
+        ),
+        TableSpec(
+            "provide_service",
+            (("prov_serv_id", LONG), ("doctor_id", LONG), ("nurse_id", LONG), ("ser_id", LONG)),
+            key=("prov_serv_id",),
+            required=("prov_serv_id",),
+            references=(
+                Reference("doctor_id", "doctor"),
+                Reference("nurse_id", "nurse"),
+                Reference("ser_id", "service"),
+            ),
+        ),
+    )
+}
+TABLES.update(EXTENDED_TABLES)
+
+# The extended tables, parents first.
+EXTENDED_ORDER = tuple(EXTENDED_TABLES)
+
 # Tables in an order where every parent precedes its children.
 LOAD_ORDER = (
     "person",

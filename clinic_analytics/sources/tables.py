@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clinic_analytics.schema import TABLES, TableSpec
+from clinic_analytics.schema import LOAD_ORDER, TABLES, TableSpec
 
 
 class SchemaMismatchError(ValueError):
@@ -55,7 +55,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables(Mapping[str, DataFrame]):
-    """Lazily opened tables under one root folder, by name."""
+    """Lazily opened tables under one root folder, by name.
+
+    Iteration covers the twelve tables of the records extract; the extended
+    tables can still be opened by name when they exist.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -70,10 +74,10 @@ class Tables(Mapping[str, DataFrame]):
         return self._cache[name]
 
     def __iter__(self):
-        return iter(TABLES)
+        return iter(LOAD_ORDER)
 
     def __len__(self) -> int:
-        return len(TABLES)
+        return len(LOAD_ORDER)
 
 
 def open_tables(spark: SparkSession, root: str) -> Tables:

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_analytics.schema import LOAD_ORDER, TABLES
+from clinic_analytics.schema import EXTENDED_ORDER, LOAD_ORDER, TABLES
 from clinic_analytics.sources import files
 from clinic_analytics.sources.tables import table_path
 
@@ -37,7 +37,7 @@ def with_app_month(appointment: DataFrame) -> DataFrame:
 
 def write_tables(tables: Mapping[str, DataFrame], root: str) -> None:
     """Write every table under ``root``, parents first; appointment is partitioned by month."""
-    for name in LOAD_ORDER:
+    for name in LOAD_ORDER + EXTENDED_ORDER:
         if name not in tables:
             continue
         df = tables[name]

@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from clinic_analytics.schema import TABLES
+from clinic_analytics.schema import LOAD_ORDER
 from clinic_analytics.session import build_session
 
 
@@ -42,7 +42,7 @@ def views(root: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLES:
+    for name in LOAD_ORDER:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

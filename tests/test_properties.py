@@ -14,6 +14,7 @@ import pytest
 from clinic_analytics import jobs
 from clinic_analytics.functions.dates import completed_years
 from clinic_analytics.plans import activity, approx, forecast, generate, notes, people, quality, reports
+from clinic_analytics.schema import EXTENDED_ORDER, LOAD_ORDER
 from clinic_analytics.sources.tables import open_tables
 
 
@@ -208,9 +209,11 @@ def test_generator_is_deterministic_and_clean(spark):
     first, second = digest(3), digest(11)
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
-    tables = generate.generate(spark, scale=0.001, seed=5)
+    tables = generate.generate(spark, scale=0.001, seed=5, extended=True)
+    names = LOAD_ORDER + EXTENDED_ORDER
+    assert set(tables) == set(names)
     for audit in (quality.audit_not_null, quality.audit_primary_keys, quality.audit_foreign_keys, quality.audit_lengths):
-        assert all(r["violations"] == 0 for r in audit(tables).collect())
+        assert all(r["violations"] == 0 for r in audit(tables, names).collect())
     assert reports.doctor_slot_load(tables["appointment"], tables["staff"], tables["person"]).count() > 0
 
 
