@@ -83,6 +83,27 @@ def _ts(value: dt.date | dt.datetime) -> Column:
     return ts_literal(value)
 
 
+def care_giver_ids(appointment: DataFrame) -> DataFrame:
+    """Distinct non-null doctor_id and nurse_id values of appointments, as ``person_id``.
+
+    A two-column scan with partial aggregation; the result is about as large
+    as the staff, so joins against it are broadcast when its measured size
+    allows.
+    """
+    return (
+        appointment.select(F.explode(F.array("doctor_id", "nurse_id")).alias("person_id"))
+        .where(F.col("person_id").isNotNull())
+        .distinct()
+    )
+
+
+def people_among(person: DataFrame, ids: DataFrame) -> DataFrame:
+    """``person`` rows whose ``person_id`` is in ``ids``: a small dimension for the
+    fact rows that reference staff, so the hot ids of the fact side never
+    meet a shuffle join."""
+    return person.join(ids.select("person_id"), "person_id", "left_semi")
+
+
 def with_people(df: DataFrame, person: DataFrame, key: str = "person_id") -> DataFrame:
     """Attach name and surname of the person whose id is in ``key`` (inner)."""
     people = person.select(F.col("person_id").alias(key), "name", "surname")

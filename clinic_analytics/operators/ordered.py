@@ -27,32 +27,33 @@ def previous_row(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
     """
     rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_day", F.to_date(ts))
     in_day = Window.partitionBy(key, "_day").orderBy(F.col(ts), F.col(tie))
-    rows = rows.withColumn("_prev_ts", F.lag(ts).over(in_day)).withColumn("_prev_tie", F.lag(tie).over(in_day))
-    days = rows.groupBy(key, "_day").agg(F.max(F.struct(F.col(ts).alias("t"), F.col(tie).alias("k"))).alias("_last"))
+    rows = (
+        rows.withColumn("_prev_ts", F.lag(ts).over(in_day))
+        .withColumn("_prev_tie", F.lag(tie).over(in_day))
+        .withColumn("_is_last", F.lead(tie).over(in_day).isNull())
+    )
+    days = rows.where("_is_last").select(key, "_day", F.struct(F.col(ts).alias("t"), F.col(tie).alias("k")).alias("_last"))
     day_order = Window.partitionBy(key).orderBy("_day")
     days = days.select(key, "_day", F.lag("_last").over(day_order).alias("_before"))
     return (
         rows.join(days, [key, "_day"], "inner")
         .withColumn(f"prev_{ts}", F.coalesce(F.col("_prev_ts"), F.col("_before.t")))
         .withColumn(f"prev_{tie}", F.coalesce(F.col("_prev_tie"), F.col("_before.k")))
-        .drop("_day", "_prev_ts", "_prev_tie", "_before")
+        .drop("_day", "_prev_ts", "_prev_tie", "_is_last", "_before")
     )
 
 
-def gap_episodes(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
+def gap_episodes(days: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """Number the episodes of each key: a new one starts after a pause longer than the gap.
 
-    Returns (key, _day, episode) for every (key, day) with rows.  Visits of one
-    day are never more than a day apart, so for any gap of a day or more an
-    episode is a run of days and the numbering is done on day summaries.
+    ``days`` holds one row per (key, _day) with the day's first and last time
+    in ``_first`` and ``_last``.  Visits of one day are never more than a day
+    apart, so for any gap of a day or more an episode is a run of days, and
+    the window runs over day summaries, at most one row per calendar day of a
+    key.  Returns (key, _day, episode).
     """
     if gap_seconds < 86400:
         raise ValueError("gap_episodes needs a gap of at least one day")
-    days = (
-        df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-        .groupBy(key, F.to_date(ts).alias("_day"))
-        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    )
     order = Window.partitionBy(key).orderBy("_day")
     pause = seconds_between(F.col("_first"), F.lag("_last").over(order))
     starts = days.withColumn("_start", F.when(pause.isNull() | (pause > gap_seconds), 1).otherwise(0))

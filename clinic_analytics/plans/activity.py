@@ -214,17 +214,22 @@ def visit_intervals(appointment: DataFrame) -> DataFrame:
 def care_episodes(appointment: DataFrame, gap_days: int = 30) -> DataFrame:
     """Episodes of care: runs of visits with no pause longer than ``gap_days``."""
     apps = unique_appointments(appointment, "patient_id", "app_time", "doctor_id").where(
-        F.col("patient_id").isNotNull()
+        F.col("patient_id").isNotNull() & F.col("app_time").isNotNull()
+    )
+    per_doctor_day = apps.groupBy("patient_id", F.to_date("app_time").alias("_day"), "doctor_id").agg(
+        F.count(F.lit(1)).alias("_visits"), F.min("app_time").alias("_first"), F.max("app_time").alias("_last")
+    )
+    days = per_doctor_day.groupBy("patient_id", "_day").agg(
+        F.sum("_visits").alias("_visits"), F.min("_first").alias("_first"), F.max("_last").alias("_last")
     )
-    episodes = gap_episodes(apps, "patient_id", "app_time", gap_days * 86400)
+    episodes = gap_episodes(days, "patient_id", gap_days * 86400)
     return (
-        apps.withColumn("_day", F.to_date("app_time"))
-        .join(episodes, ["patient_id", "_day"], "inner")
+        per_doctor_day.join(episodes, ["patient_id", "_day"], "inner")
         .groupBy("patient_id", "episode")
         .agg(
-            F.min("app_time").alias("start_time"),
-            F.max("app_time").alias("end_time"),
-            F.count(F.lit(1)).alias("visits"),
+            F.min("_first").alias("start_time"),
+            F.max("_last").alias("end_time"),
+            F.sum("_visits").cast("long").alias("visits"),
             F.countDistinct("doctor_id").alias("doctors"),
         )
     )

@@ -29,7 +29,14 @@ from clinic_analytics.functions.dates import (
     week_of_month,
 )
 from clinic_analytics.functions.text import DEFAULT_PREFIXES, prefix_xor
-from clinic_analytics.operators.core import role_ids, time_window, unique_appointments, with_people
+from clinic_analytics.operators.core import (
+    care_giver_ids,
+    people_among,
+    role_ids,
+    time_window,
+    unique_appointments,
+    with_people,
+)
 
 # The patient of the original lost-bag question.
 DEFAULT_PATIENT = 28
@@ -60,7 +67,8 @@ def appointment_staff(appointment: DataFrame, person: DataFrame) -> DataFrame:
         .where(F.col("app_id").isNotNull() & F.col("person_id").isNotNull())
         .distinct()
     )
-    return with_people(ids, person).select("app_id", "person_id", "name", "surname")
+    staff_people = people_among(person, care_giver_ids(appointment))
+    return with_people(ids, staff_people).select("app_id", "person_id", "name", "surname")
 
 
 def last_day_appointments(appointment: DataFrame) -> DataFrame:
@@ -81,12 +89,6 @@ def last_day_appointments(appointment: DataFrame) -> DataFrame:
     )
 
 
-def _staff_people(pairs: DataFrame, person: DataFrame, prefixes: Sequence[str]) -> DataFrame:
-    """Person rows matching the initials rule, for ids that occur in ``pairs``."""
-    ids = pairs.select("person_id").distinct()
-    return name_prefix_xor(person, prefixes).join(ids, "person_id", "left_semi")
-
-
 def last_visit_staff_all(
     appointment: DataFrame, person: DataFrame, prefixes: Sequence[str] = DEFAULT_PREFIXES
 ) -> DataFrame:
@@ -101,7 +103,7 @@ def last_visit_staff_all(
         .where(F.col("person_id").isNotNull())
         .distinct()
     )
-    people = _staff_people(pairs, person, prefixes)
+    people = people_among(name_prefix_xor(person, prefixes), care_giver_ids(appointment))
     return pairs.join(people, "person_id", "inner").select("patient_id", "person_id", "name", "surname")
 
 
