@@ -8,6 +8,7 @@ and everything around them stays in generated JVM code.
 
 from __future__ import annotations
 
+import functools
 import sys
 import unicodedata
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ import pandas as pd
 import regex
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +121,37 @@ name_key = _in_place(_name_key_values)
 letter_words = _in_place(_letter_words_values)
 
 
+@functools.cache
+def fold_differs_pattern() -> str:
+    """A regex class of the characters whose case folding differs from lower-casing.
+
+    Derived from the Unicode data of the running Python: for example 'ß'
+    folds to 'ss', 'µ' to 'μ' and the final sigma 'ς' to 'σ'.  Capital sigma
+    is added because its lower case depends on its place in the word (the
+    JVM writes 'ς' at the end of a word), while its folding is always 'σ'.
+    """
+    chars = [chr(c) for c in range(0x110000) if not 0xD800 <= c <= 0xDFFF and chr(c).casefold() != chr(c).lower()]
+    chars.append("\u03a3")
+    return "[" + "".join("\\x{%x}" % ord(c) for c in chars) + "]"
+
+
+def with_folded(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``, the Unicode case folding of ``column``.
+
+    Values are lower-cased in the JVM; only the distinct values containing a
+    character whose folding differs from lower-casing are folded in Python,
+    and that small map is joined back (broadcast when its measured size
+    allows).
+    """
+    special = (
+        df.select(column).where(F.col(column).rlike(fold_differs_pattern())).distinct()
+        .select(column, casefold(F.col(column)).alias("_folded"))
+    )
+    return df.join(special, column, "left").withColumn(out, F.coalesce(F.col("_folded"), F.lower(F.col(column)))).drop(
+        "_folded"
+    )
+
+
 def count_word(term: str):
     """A column function counting the words of a value equal to ``term``.
 

@@ -205,6 +205,16 @@ def doctor_nurse_pairs(spark: SparkSession, root: str) -> DataFrame:
     return activity.doctor_nurse_pairs(open_tables(spark, root)["appointment"])
 
 
+def nurse_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return activity.nurse_monthly_workload(t["appointment"], t["staff"])
+
+
+def doctor_notes_per_month(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return activity.doctor_notes_per_month(t["report"], t["staff"])
+
+
 def receptionist_bookings(spark: SparkSession, root: str) -> DataFrame:
     return activity.receptionist_bookings(open_tables(spark, root)["appointment"])
 

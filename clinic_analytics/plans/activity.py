@@ -134,6 +134,39 @@ def doctor_nurse_pairs(appointment: DataFrame) -> DataFrame:
     )
 
 
+def nurse_monthly_workload(appointment: DataFrame, staff: DataFrame) -> DataFrame:
+    """Appointments, distinct patients and distinct doctors worked with, per nurse and month.
+
+    Only ids held by a staff nurse count; the role key set is semi-joined
+    after aggregation.
+    """
+    apps = unique_appointments(appointment, "nurse_id", "patient_id", "doctor_id", "app_time")
+    return (
+        apps.where(F.col("nurse_id").isNotNull())
+        .groupBy("nurse_id", month_of(F.col("app_time")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("appointments"),
+            F.countDistinct("patient_id").alias("patients"),
+            F.countDistinct("doctor_id").alias("doctors"),
+        )
+        .join(role_ids(staff, "nurse", "nurse_id"), "nurse_id", "left_semi")
+    )
+
+
+def doctor_notes_per_month(report: DataFrame, staff: DataFrame) -> DataFrame:
+    """Consultation notes written per doctor and month, with distinct charts and mean note length."""
+    return (
+        report.where(F.col("doctor_id").isNotNull())
+        .groupBy("doctor_id", month_of(F.col("create_time")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("notes"),
+            F.countDistinct("chart_id").alias("charts"),
+            F.avg(F.length("results_of_consultation")).alias("avg_length"),
+        )
+        .join(role_ids(staff, "doctor", "doctor_id"), "doctor_id", "left_semi")
+    )
+
+
 def receptionist_bookings(appointment: DataFrame) -> DataFrame:
     """Bookings and distinct patients per receptionist and month."""
     apps = unique_appointments(appointment, "rec_id", "patient_id", "app_time")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from clinic_analytics.functions.text import (
     ID_NUMBER_PATTERN,
     PHONE_PATTERN,
-    casefold,
     count_word,
     fold_and_squash,
     shingle_signature,
+    with_folded,
 )
 from clinic_analytics.operators.core import spread
 from clinic_analytics.session import checkpoint_root
@@ -63,10 +63,10 @@ def report_keyword_search(report: DataFrame, term: str = DEFAULT_TERM) -> DataFr
 def folded_words(report: DataFrame) -> DataFrame:
     """(report_id, word, n): occurrences of each case-folded word in each note.
 
-    Words (maximal runs of Unicode letters) are extracted in the JVM and
-    counted per note as written.  Case folding, which Spark lacks, is then
-    applied once per distinct written form, a vocabulary far smaller than the
-    text, and the counts are re-added under the folded word.
+    Words (maximal runs of Unicode letters) are extracted and counted per note
+    as written, in the JVM; case folding then goes through Python only for
+    the few written forms whose folding differs from lower-casing, and the
+    counts are re-added under the folded word.
     """
     written = (
         spread(report.select("report_id", TEXT))
@@ -74,9 +74,8 @@ def folded_words(report: DataFrame) -> DataFrame:
         .groupBy("report_id", "form")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    vocabulary = spread(written.select("form").distinct()).select("form", casefold(F.col("form")).alias("word"))
     return (
-        written.join(vocabulary, "form", "inner")
+        with_folded(written, "form", "word")
         .groupBy("report_id", "word")
         .agg(F.sum("n").cast("long").alias("n"))
     )

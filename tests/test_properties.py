@@ -279,3 +279,13 @@ def test_completed_years_edge_cases(spark):
         "b date, d date",
     )
     assert [r[0] for r in df.select(completed_years(df.b, df.d)).collect()] == [49, 50, -1]
+
+
+def test_folding_matches_python_casefold(spark):
+    from clinic_analytics.functions.text import with_folded
+
+    # Made-up words covering characters whose folding differs from lower-casing.
+    words = ["Straße", "µg", "ΟΔΥΣΣΕΥΣ", "ﬁne", "Émile", "İstanbul", "ǅemal", "plain", "ŉ"]
+    df = spark.createDataFrame([(w,) for w in words], "form string")
+    got = {r["form"]: r["word"] for r in with_folded(df, "form", "word").collect()}
+    assert got == {w: w.casefold() for w in words}
