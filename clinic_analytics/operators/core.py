@@ -31,13 +31,31 @@ from pyspark.sql import functions as F
 from clinic_analytics.functions.dates import month_start, ts_literal
 
 
+# Column metadata flag set by the writers that guarantee a key holds no repeats.
+UNIQUE_KEY = "clinic_analytics.unique"
+
+
+def mark_unique(df: DataFrame, key: str) -> DataFrame:
+    """Tag ``key`` as unique in the schema; Parquet keeps the tag with the table."""
+    return df.withColumn(key, F.col(key).alias(key, metadata={UNIQUE_KEY: True}))
+
+
+def is_marked_unique(df: DataFrame, key: str) -> bool:
+    return bool(df.schema[key].metadata.get(UNIQUE_KEY, False))
+
+
 def unique_rows(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """One row per non-null ``key``, keeping ``columns`` of an arbitrary copy.
 
-    Meant for feeds where rows sharing a key are identical copies.
+    Meant for feeds where rows sharing a key are identical copies.  A table
+    whose key was tagged unique by the writer that produced it (typed ingest,
+    merges, resumed loads) needs no shuffle and is only projected.
     """
     cols = [key] + [c for c in (columns or []) if c != key]
-    return df.select(*cols).where(F.col(key).isNotNull()).dropDuplicates([key])
+    rows = df.select(*cols).where(F.col(key).isNotNull())
+    if is_marked_unique(df, key):
+        return rows
+    return rows.dropDuplicates([key])
 
 
 def unique_appointments(appointment: DataFrame, *columns: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinic_analytics.functions.text import rtrim_spaces
-from clinic_analytics.operators.core import role_ids
+from clinic_analytics.operators.core import mark_unique, role_ids
 from clinic_analytics.operators.indexing import cut_in_batches, dense_index
 from clinic_analytics.plans.quality import conform_chart_start_dates
 from clinic_analytics.schema import LOAD_ORDER, TABLES
@@ -63,7 +63,7 @@ def ingest_hospital_tables(spark: SparkSession, source_root: str, target_root: s
             )
             df = conformed.where(~F.col("rejected")).select("chart_id", "start_date")
         elif name == "appointment":
-            df = with_app_month(df.dropDuplicates(["app_id"]))
+            df = mark_unique(with_app_month(df.dropDuplicates(["app_id"])), "app_id")
             partition_by = ("app_month",)
         out = table_path(target_root, name)
         write_table(df, out, partition_by)
@@ -166,7 +166,7 @@ def merge_appointment_feed(spark: SparkSession, feed: DataFrame, target_path: st
     target = VersionedTable(spark, target_path, feed.select(*cols).schema)
     for b in range(batches):
         upsert(target, staged.where(F.col("_batch") == b), "app_id", order_col="_row")
-    return target.read()
+    return mark_unique(target.read(), "app_id")
 
 
 def resume_appointment_load(
@@ -190,7 +190,7 @@ def resume_appointment_load(
     recorded = files.read_marker(spark, progress_path)
     done = json.loads(recorded)["batch"] if recorded else -1
     for b in range(done + 1, batches):
-        rows = staged.where(F.col("_batch") == b).select(*cols).dropDuplicates(["app_id"])
+        rows = mark_unique(staged.where(F.col("_batch") == b).select(*cols).dropDuplicates(["app_id"]), "app_id")
         if files.exists(spark, table_path_):
             loaded = spark.read.parquet(table_path_).select("app_id")
             rows = rows.join(loaded, "app_id", "left_anti")

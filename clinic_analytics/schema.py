@@ -287,6 +287,9 @@ TABLES.update(EXTENDED_TABLES)
 # The extended tables, parents first.
 EXTENDED_ORDER = tuple(EXTENDED_TABLES)
 
+# Columns that typed ingest converts: the stored type may be the raw one or this.
+TYPED_ALTERNATIVES = {("medical_chart", "start_date"): DATE}
+
 # Tables in an order where every parent precedes its children.
 LOAD_ORDER = (
     "person",

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clinic_analytics.schema import LOAD_ORDER, TABLES, TableSpec
+from clinic_analytics.schema import LOAD_ORDER, TABLES, TYPED_ALTERNATIVES, TableSpec
 
 
 class SchemaMismatchError(ValueError):
@@ -25,8 +25,8 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _same_type(found: T.DataType, declared: T.DataType) -> bool:
-    return found == declared
+def _type_ok(table: str, column: str, found: T.DataType, declared: T.DataType) -> bool:
+    return found == declared or TYPED_ALTERNATIVES.get((table, column)) == found
 
 
 def check_schema(df: DataFrame, spec: TableSpec, extra_ok: Iterable[str] = ()) -> None:
@@ -37,7 +37,7 @@ def check_schema(df: DataFrame, spec: TableSpec, extra_ok: Iterable[str] = ()) -
     for name, dtype in spec.columns:
         if name not in found:
             problems.append(f"missing column {name}")
-        elif not _same_type(found[name], dtype):
+        elif not _type_ok(spec.name, name, found[name], dtype):
             problems.append(f"column {name} is {found[name].simpleString()}, declared {dtype.simpleString()}")
     for name in found:
         if name not in spec.column_names and name not in allowed_extra:

@@ -165,3 +165,31 @@ def test_late_entries_flag_rows_behind_the_running_mark(spark):
     assert got[5][0] is False and got[1] == (False, None)
     carried = {r["app_id"]: r["late"] for r in late_entries(df.where(F.col("app_id") == 1), dt.datetime(2026, 6, 1), 45).collect()}
     assert carried == {1: True}
+
+
+def test_ingested_appointments_skip_the_copy_shuffle(spark, scratch, root):
+    from clinic_analytics.operators.core import unique_appointments
+    from clinic_analytics.sources.tables import open_tables
+
+    out = f"{scratch}/typed"
+    loading.ingest_hospital_tables(spark, root, out)
+    typed = open_tables(spark, out)["appointment"]
+    raw = open_tables(spark, root)["appointment"]
+    typed_plan = unique_appointments(typed, "doctor_id")._jdf.queryExecution().executedPlan().toString()
+    raw_plan = unique_appointments(raw, "doctor_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in typed_plan and "Exchange" in raw_plan
+    assert unique_appointments(typed, "doctor_id").count() == unique_appointments(raw, "doctor_id").count()
+
+
+def test_reports_agree_on_raw_and_ingested_tables(spark, scratch, root):
+    from clinic_analytics import jobs
+
+    out = f"{scratch}/typed"
+    loading.ingest_hospital_tables(spark, root, out)
+    for name in ("doctor_slot_load", "monthly_income", "reports_before_chart_start", "visit_intervals", "audit_foreign_keys"):
+        raw = sorted(map(tuple, getattr(jobs, name)(spark, root).collect()))
+        typed = sorted(map(tuple, getattr(jobs, name)(spark, out).collect()))
+        if name == "audit_foreign_keys":
+            raw = [r for r in raw if r[0] not in ("report", "appointment")]
+            typed = [r for r in typed if r[0] not in ("report", "appointment")]
+        assert raw == typed, name
