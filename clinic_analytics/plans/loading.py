@@ -2,7 +2,7 @@
 
 These jobs write.  Each one either replaces its output as a whole (Spark's
 commit protocol publishes files only when every task succeeded) or records
-its progress in an atomically replaced marker, so a job stopped at any point
+its progress in an append-only marker, so a job stopped at any point
 can be run again without losing or doubling rows.
 """
 

@@ -3,8 +3,8 @@
 Parquet has no transactions, so two patterns stand in for them:
 
 * an upsert target is a folder of versions plus a ``_CURRENT`` marker naming
-  the live one; a merge writes a new version and then moves the marker, so a
-  reader sees the table before or after a merge, never half of it;
+  the live one; a merge writes a new version and then advances the marker,
+  so a reader sees the table before or after a merge, never half of it;
 * an append is checked in full before anything is written, so a rejected
   batch leaves the table untouched.
 """

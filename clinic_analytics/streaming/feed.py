@@ -14,7 +14,7 @@ stopped and its sink receives each row exactly once:
   counts of each micro-batch are upserted into a versioned table;
 * ``start_late_entry_split`` sends appointments entered long after later
   visits to a side table and lets the others through; the running mark is
-  carried between micro-batches in an atomically replaced marker, and each
+  carried between micro-batches in an append-only marker, and each
   micro-batch writes into its own folder, so a replayed batch overwrites
   rather than duplicates.
 """
