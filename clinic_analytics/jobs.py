@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
 from clinic_analytics.plans import activity, approx, billing, forecast, generate, loading, notes, people, quality, reports
 from clinic_analytics.session import scratch_path
-from clinic_analytics.sources.export import insert_statements
+from clinic_analytics.sources.export import insert_statements, write_insert_statements
 from clinic_analytics.sources.tables import open_tables
 
 
@@ -103,9 +104,14 @@ def audit_lengths(spark: SparkSession, root: str) -> DataFrame:
     return quality.audit_lengths(open_tables(spark, root))
 
 
-def quarantine_invalid_appointments(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_invalid_appointments(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write clean rows to ``{out_root}/appointment`` and failing rows with their reasons
+    to ``{out_root}/quarantine``; return (app_id, reason) read from the quarantine table."""
     t = open_tables(spark, root)
-    return quality.quarantine_invalid_appointments(t["appointment"], t["patient"], t["staff"])
+    out = out_root or scratch_path(spark, "appointment-quarantine")
+    quality.write_quarantine(t["appointment"], t["patient"], t["staff"], f"{out}/appointment", f"{out}/quarantine")
+    held = spark.read.parquet(f"{out}/quarantine")
+    return held.select("app_id", F.explode("reasons").alias("reason")).distinct()
 
 
 def validate_person_records(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -293,8 +299,11 @@ def doctor_activity_profile(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- consultation notes
 
 
-def report_pii_redaction(spark: SparkSession, root: str) -> DataFrame:
-    return notes.report_pii_redaction(open_tables(spark, root)["report"])
+def report_pii_redaction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the masked notes as a shareable table and return it as written."""
+    target = out or scratch_path(spark, "notes-redacted")
+    notes.write_redacted_notes(open_tables(spark, root)["report"], target)
+    return spark.read.parquet(target)
 
 
 def report_keyword_search(spark: SparkSession, root: str, term: str = notes.DEFAULT_TERM) -> DataFrame:
@@ -358,8 +367,11 @@ def ingest_hospital_tables(spark: SparkSession, root: str, target_root: str | No
     return loading.ingest_hospital_tables(spark, root, target)
 
 
-def insert_statement_export(spark: SparkSession, root: str) -> DataFrame:
-    return insert_statements(open_tables(spark, root)["person"], "person")
+def insert_statement_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write person rows as INSERT statements, one per line, and return the lines as written."""
+    target = out or scratch_path(spark, "person-inserts")
+    write_insert_statements(insert_statements(open_tables(spark, root)["person"], "person"), target)
+    return spark.read.text(target).select(F.col("value").alias("statement"))
 
 
 def merge_appointment_feed(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
