@@ -127,39 +127,63 @@ def _person_names(spark: SparkSession, people: DataFrame, seed: int, pool: DataF
     return drawn.join(indexed, "_row", "inner").drop("_row")
 
 
-def generate(
-    spark: SparkSession,
-    scale: float = 1.0,
-    seed: int = 42,
-    as_of: dt.date | None = None,
-    volumes: Volumes = Volumes(),
-    name_pool: DataFrame | None = None,
-    extended: bool = False,
-) -> dict[str, DataFrame]:
-    """The twelve hospital tables at ``scale`` (1.0 is about 3.8 million appointments).
+@dataclass(frozen=True)
+class GenerationPlan:
+    """Sizes, id ranges and the time span shared by the generation steps."""
 
-    With ``extended`` the qualification, mail and link tables are added:
-    zero to two qualifications per doctor and nurse, one nurse assigned per
-    doctor, one managing accountant per invoice, one storekeeper per order,
-    medicine requests and service provisions (a quarter as many as orders
-    each), and an empty mail table.
-    """
-    as_of = as_date(as_of) if as_of else REPORT_DATE
-    end = dt.datetime(as_of.year, as_of.month, as_of.day)
-    start = end.replace(year=end.year - 13)
-    span = (end - start).total_seconds()
-    c = _counts(scale, volumes)
-    roles = _role_ranges(c["staff"])
-    n_staff, n_pat = sum(size for _, size in roles.values()), c["patients"]
-    first_patient = n_staff + 1
-
-    def role_id(role: str, field: str, key: Column) -> Column:
-        lo, size = roles[role]
-        return pick(seed, field, key, size) + lo
-
-    ids = spark.range(1, n_staff + n_pat + 1).select(F.col("id").alias("person_id"))
+    spark: SparkSession
+    seed: int
+    as_of: dt.date
+    counts: dict
+    roles: dict
+    volumes: Volumes
+
+    @property
+    def end(self) -> dt.datetime:
+        return dt.datetime(self.as_of.year, self.as_of.month, self.as_of.day)
+
+    @property
+    def start(self) -> dt.datetime:
+        return self.end.replace(year=self.end.year - 13)
+
+    @property
+    def span(self) -> float:
+        return (self.end - self.start).total_seconds()
+
+    @property
+    def staff_count(self) -> int:
+        return sum(size for _, size in self.roles.values())
+
+    @property
+    def first_patient(self) -> int:
+        return self.staff_count + 1
+
+    def role_id(self, role: str, field: str, key: Column) -> Column:
+        """A pseudo-random id of a person holding ``role``."""
+        lo, size = self.roles[role]
+        return pick(self.seed, field, key, size) + lo
+
+    def patient_id(self, field: str, key: Column) -> Column:
+        return pick(self.seed, field, key, self.counts["patients"]) + self.first_patient
+
+
+def plan_generation(
+    spark: SparkSession, scale: float = 1.0, seed: int = 42, as_of: dt.date | None = None, volumes: Volumes = Volumes()
+) -> GenerationPlan:
+    counts = _counts(scale, volumes)
+    return GenerationPlan(spark, seed, as_of_date(as_of), counts, _role_ranges(counts["staff"]), volumes)
+
+
+def as_of_date(as_of) -> dt.date:
+    return as_date(as_of) if as_of else REPORT_DATE
+
+
+def gen_people(plan: GenerationPlan, name_pool: DataFrame | None = None) -> DataFrame:
+    """Everyone: staff ids first, then patients; id number, address, birth date, sex and names."""
+    seed = plan.seed
+    ids = plan.spark.range(1, plan.staff_count + plan.counts["patients"] + 1).select(F.col("id").alias("person_id"))
     pid = F.col("person_id")
-    is_staff = pid <= n_staff
+    is_staff = pid <= plan.staff_count
     age_days = F.when(is_staff, 25 * 365 + pick(seed, "age", pid, 40 * 365)).otherwise(pick(seed, "age", pid, 100 * 365))
     people = ids.select(
         "person_id",
@@ -172,16 +196,18 @@ def generate(
             _choice(seed, "street", pid, STREET_NAMES),
             _choice(seed, "kind", pid, STREET_KINDS),
             _syllable_name(seed, "city", pid, ("ton", "ville", "field", " Falls")),
-            F.concat(
-                F.char(pick(seed, "st1", pid, 26) + 65), F.char(pick(seed, "st2", pid, 26) + 65)
-            ),
+            F.concat(F.char(pick(seed, "st1", pid, 26) + 65), F.char(pick(seed, "st2", pid, 26) + 65)),
             pick(seed, "zip", pid, 100000),
         ).alias("address"),
-        F.date_sub(F.lit(as_of), age_days.cast("int")).alias("date_of_birth"),
+        F.date_sub(F.lit(plan.as_of), age_days.cast("int")).alias("date_of_birth"),
         F.when(pick(seed, "sex", pid, 2) == 0, F.lit("f")).otherwise(F.lit("m")).alias("sex"),
     )
-    person = _person_names(spark, people, seed, name_pool).select(*TABLES["person"].column_names)
+    return _person_names(plan.spark, people, seed, name_pool).select(*TABLES["person"].column_names)
 
+
+def gen_roles(plan: GenerationPlan) -> dict[str, DataFrame]:
+    """``staff`` (tenure and salary per role, in steps of 2,000) and ``patient``."""
+    seed, spark = plan.seed, plan.spark
     staff = reduce(
         lambda a, b: a.unionByName(b),
         [
@@ -196,162 +222,218 @@ def generate(
                 .cast("int")
                 .alias("salary"),
             )
-            for role, (lo, size) in roles.items()
+            for role, (lo, size) in plan.roles.items()
         ],
     )
-    patient = spark.range(first_patient, first_patient + n_pat).select(F.col("id").alias("person_id"))
+    first = plan.first_patient
+    patient = spark.range(first, first + plan.counts["patients"]).select(F.col("id").alias("person_id"))
+    return {"staff": staff, "patient": patient}
+
 
-    mid = F.col("id")
-    medicine = spark.range(1, volumes.medicines + 1).select(
+def gen_price_lists(plan: GenerationPlan) -> dict[str, DataFrame]:
+    """``medicine`` (prices 100-500 in steps of 10) and ``service`` (1,000-3,000 in steps of 500)."""
+    seed, spark, mid = plan.seed, plan.spark, F.col("id")
+    medicine = spark.range(1, plan.volumes.medicines + 1).select(
         mid.alias("medicine_id"),
         (pick(seed, "mprice", mid, 41) * 10 + 100).cast("int").alias("price"),
         F.format_string(
-            "%s %d mg %s", _syllable_name(seed, "brand", mid), (pick(seed, "dose", mid, 50) + 1) * 10,
+            "%s %d mg %s",
+            _syllable_name(seed, "brand", mid),
+            (pick(seed, "dose", mid, 50) + 1) * 10,
             _choice(seed, "form", mid, FORMS),
         ).alias("name"),
-        F.when(pick(seed, "mdesc", mid, 5) == 0, F.lit(None)).otherwise(F.lit("Take as directed.")).alias(
-            "description"
-        ),
+        F.when(pick(seed, "mdesc", mid, 5) == 0, F.lit(None)).otherwise(F.lit("Take as directed.")).alias("description"),
     )
-    service = spark.range(1, volumes.services + 1).select(
+    service = spark.range(1, plan.volumes.services + 1).select(
         mid.alias("service_id"),
         F.format_string("Service %s", _syllable_name(seed, "svc", mid)).alias("name"),
         F.lit(None).cast("string").alias("description"),
         (pick(seed, "sprice", mid, 5) * 500 + 1000).cast("int").alias("price"),
     )
+    return {"medicine": medicine, "service": service}
 
-    aid = F.col("id")
-    n_app = c["appointments"]
-    app_seconds = (aid - 1) * F.lit(span / n_app) + pick(seed, "jit", aid, 3600)
+
+def gen_appointments(plan: GenerationPlan) -> DataFrame:
+    """Appointments in order of entry over 13 years; a tenth in the emergency room with doctor 1."""
+    seed, aid, n_app = plan.seed, F.col("id"), plan.counts["appointments"]
+    app_seconds = (aid - 1) * F.lit(plan.span / n_app) + pick(seed, "jit", aid, 3600)
     emergency = pick(seed, "er", aid, 10) == 0
-    appointment = spark.range(1, n_app + 1).select(
+    return plan.spark.range(1, n_app + 1).select(
         aid.alias("app_id"),
-        _ts(start, F.floor(app_seconds / 900) * 900).alias("app_time"),
+        _ts(plan.start, F.floor(app_seconds / 900) * 900).alias("app_time"),
         F.when(emergency, F.lit("ER"))
         .otherwise(F.format_string("%d%02d", pick(seed, "floor", aid, 6) + 1, pick(seed, "room", aid, 30) + 1))
         .alias("room"),
-        (pick(seed, "patient", aid, n_pat) + first_patient).alias("patient_id"),
-        F.when(emergency, F.lit(1).cast("long")).otherwise(role_id("doctor", "doctor", aid)).alias("doctor_id"),
-        F.when(pick(seed, "hasnurse", aid, 100) < 65, role_id("nurse", "nurse", aid)).alias("nurse_id"),
-        F.when(pick(seed, "hasrec", aid, 100) < 88, role_id("receptionist", "rec", aid)).alias("rec_id"),
+        plan.patient_id("patient", aid).alias("patient_id"),
+        F.when(emergency, F.lit(1).cast("long")).otherwise(plan.role_id("doctor", "doctor", aid)).alias("doctor_id"),
+        F.when(pick(seed, "hasnurse", aid, 100) < 65, plan.role_id("nurse", "nurse", aid)).alias("nurse_id"),
+        F.when(pick(seed, "hasrec", aid, 100) < 88, plan.role_id("receptionist", "rec", aid)).alias("rec_id"),
     )
 
+
+def gen_charts(plan: GenerationPlan, patient: DataFrame, person: DataFrame) -> DataFrame:
+    """One chart per patient, opened between birth and the report date (one equi-join for births)."""
     births = person.select(F.col("person_id").alias("chart_id"), "date_of_birth")
-    opened = F.date_add(
-        "date_of_birth", pick(seed, "chart", F.col("chart_id"), F.greatest(F.lit(1), F.datediff(F.lit(as_of), "date_of_birth"))).cast("int")
-    )
-    medical_chart = patient.select(F.col("person_id").alias("chart_id")).join(births, "chart_id").select(
+    days_alive = F.greatest(F.lit(1), F.datediff(F.lit(plan.as_of), "date_of_birth"))
+    opened = F.date_add("date_of_birth", pick(plan.seed, "chart", F.col("chart_id"), days_alive).cast("int"))
+    return patient.select(F.col("person_id").alias("chart_id")).join(births, "chart_id").select(
         "chart_id", F.date_format(opened, "yyyy-MM-dd").alias("start_date")
     )
 
-    rid = F.col("id")
+
+def gen_reports(plan: GenerationPlan) -> DataFrame:
+    """Consultation notes of one to three sentences on random charts."""
+    seed, rid = plan.seed, F.col("id")
     sentences = F.array(
         F.format_string("Patient reports %s for %d days.", _choice(seed, "sym", rid, SYMPTOMS), pick(seed, "days", rid, 14) + 1),
-        F.format_string("BP %d/%d, temperature %.1f °C.", pick(seed, "sys", rid, 60) + 100, pick(seed, "dia", rid, 40) + 60,
-                        F.lit(36.0) + pick(seed, "temp", rid, 30) / 10.0),
+        F.format_string(
+            "BP %d/%d, temperature %.1f °C.",
+            pick(seed, "sys", rid, 60) + 100,
+            pick(seed, "dia", rid, 40) + 60,
+            F.lit(36.0) + pick(seed, "temp", rid, 30) / 10.0,
+        ),
         F.regexp_replace(_choice(seed, "adv", rid, ADVICE), r"\{n\}", (pick(seed, "wk", rid, 8) + 1).cast("string")),
     )
-    report = spark.range(1, c["reports"] + 1).select(
+    return plan.spark.range(1, plan.counts["reports"] + 1).select(
         rid.alias("report_id"),
-        (pick(seed, "rchart", rid, n_pat) + first_patient).alias("chart_id"),
-        role_id("doctor", "rdoc", rid).alias("doctor_id"),
-        F.when(pick(seed, "rnurse", rid, 100) < 60, role_id("nurse", "rnur", rid)).alias("nurse_id"),
-        _ts(start, pick(seed, "rtime", rid, int(span))).alias("create_time"),
+        plan.patient_id("rchart", rid).alias("chart_id"),
+        plan.role_id("doctor", "rdoc", rid).alias("doctor_id"),
+        F.when(pick(seed, "rnurse", rid, 100) < 60, plan.role_id("nurse", "rnur", rid)).alias("nurse_id"),
+        _ts(plan.start, pick(seed, "rtime", rid, int(plan.span))).alias("create_time"),
         F.array_join(F.slice(sentences, 1, (pick(seed, "len", rid, 3) + 1).cast("int")), " ").alias(
             "results_of_consultation"
         ),
     )
 
-    oid = F.col("id")
-    med_order = spark.range(1, c["orders"] + 1).select(
-        oid.alias("order_id"), role_id("doctor", "odoc", oid).alias("doc_id")
-    )
-    order_medicine = spark.range(1, c["medicine_lines"] + 1).select(
-        oid.alias("ord_med_id"),
-        (pick(seed, "omorder", oid, c["orders"]) + 1).alias("order_id"),
-        (pick(seed, "ommed", oid, volumes.medicines) + 1).alias("medicine"),
-    )
-    order_service = spark.range(1, c["service_lines"] + 1).select(
-        oid.alias("ord_ser_id"),
-        (pick(seed, "osorder", oid, c["orders"]) + 1).alias("order_id"),
-        (pick(seed, "osser", oid, volumes.services) + 1).alias("service"),
+
+def gen_activity(plan: GenerationPlan, extended: bool = False) -> dict[str, DataFrame]:
+    """Orders by random doctors; with ``extended`` also medicine requests and service provisions."""
+    seed, spark, oid, n_orders = plan.seed, plan.spark, F.col("id"), plan.counts["orders"]
+    out = {
+        "med_order": spark.range(1, n_orders + 1).select(
+            oid.alias("order_id"), plan.role_id("doctor", "odoc", oid).alias("doc_id")
+        )
+    }
+    if extended:
+        n_links = max(10, n_orders // 4)
+        out["request_medicine"] = spark.range(1, n_links + 1).select(
+            oid.alias("req_med_id"),
+            plan.role_id("doctor", "reqdoc", oid).alias("doctor_id"),
+            plan.role_id("nurse", "reqnur", oid).alias("nurse_id"),
+            (pick(seed, "reqmed", oid, plan.volumes.medicines) + 1).alias("medicine_id"),
+        )
+        out["provide_service"] = spark.range(1, n_links + 1).select(
+            oid.alias("prov_serv_id"),
+            plan.role_id("doctor", "provdoc", oid).alias("doctor_id"),
+            plan.role_id("nurse", "provnur", oid).alias("nurse_id"),
+            (pick(seed, "provser", oid, plan.volumes.services) + 1).alias("ser_id"),
+        )
+    return out
+
+
+def gen_links(plan: GenerationPlan, extended: bool = False) -> dict[str, DataFrame]:
+    """Order lines of medicines and services; with ``extended`` also one assigned nurse per
+    doctor and one completing storekeeper per order."""
+    seed, spark, oid, n_orders = plan.seed, plan.spark, F.col("id"), plan.counts["orders"]
+    out = {
+        "order_medicine": spark.range(1, plan.counts["medicine_lines"] + 1).select(
+            oid.alias("ord_med_id"),
+            (pick(seed, "omorder", oid, n_orders) + 1).alias("order_id"),
+            (pick(seed, "ommed", oid, plan.volumes.medicines) + 1).alias("medicine"),
+        ),
+        "order_service": spark.range(1, plan.counts["service_lines"] + 1).select(
+            oid.alias("ord_ser_id"),
+            (pick(seed, "osorder", oid, n_orders) + 1).alias("order_id"),
+            (pick(seed, "osser", oid, plan.volumes.services) + 1).alias("service"),
+        ),
+    }
+    if extended:
+        doctors_lo, doctors = plan.roles["doctor"]
+        out["nurse_assigned"] = spark.range(doctors_lo, doctors_lo + doctors).select(
+            (oid - doctors_lo + 1).alias("nurse_doctor_id"),
+            oid.alias("doc_id"),
+            plan.role_id("nurse", "assign", oid).alias("nurse_id"),
+        )
+        out["complete_order"] = spark.range(1, n_orders + 1).select(
+            oid.alias("com_ord_id"), oid.alias("order_id"), plan.role_id("storekeeper", "stk", oid).alias("stk_id")
+        )
+    return out
+
+
+def gen_invoices(plan: GenerationPlan, tables: dict[str, DataFrame], extended: bool = False) -> dict[str, DataFrame]:
+    """One invoice for most orders, billed at the priced order lines, due 30 days after issue;
+    with ``extended`` also one managing accountant per invoice."""
+    seed, inv = plan.seed, F.col("order_id")
+    totals = billing.order_totals(
+        tables["med_order"], tables["order_medicine"], tables["order_service"], tables["medicine"], tables["service"]
     )
-    totals = billing.order_totals(med_order, order_medicine, order_service, medicine, service)
-    inv = F.col("order_id")
-    issued = _ts(start, pick(seed, "idate", inv, int(span)))
-    invoice = totals.where(pick(seed, "invoiced", inv, 100) < volumes.invoiced_percent).select(
+    issued = _ts(plan.start, pick(seed, "idate", inv, int(plan.span)))
+    invoice = totals.where(pick(seed, "invoiced", inv, 100) < plan.volumes.invoiced_percent).select(
         inv.alias("inv_id"),
-        (pick(seed, "ipat", inv, n_pat) + first_patient).alias("patient_id"),
+        plan.patient_id("ipat", inv).alias("patient_id"),
         issued.alias("invoice_date"),
         (issued + F.make_dt_interval(days=F.lit(30))).alias("payment_due_date"),
         (pick(seed, "tax", inv, 30) + 1).cast("int").alias("tax_amount"),
         F.col("total_amount").cast("int").alias("total_amount"),
     )
-    tables = {
-        "person": person,
-        "patient": patient,
-        "staff": staff,
-        "medicine": medicine,
-        "service": service,
-        "appointment": appointment,
-        "medical_chart": medical_chart,
-        "report": report,
-        "med_order": med_order,
-        "order_medicine": order_medicine,
-        "order_service": order_service,
-        "invoice": invoice,
-    }
-    names = LOAD_ORDER
+    out = {"invoice": invoice}
     if extended:
-        tables.update(_extended_tables(spark, seed, roles, c["orders"], volumes, invoice))
-        names = LOAD_ORDER + EXTENDED_ORDER
-    return {name: tables[name].select(*TABLES[name].column_names) for name in names}
+        out["manage_invoice"] = invoice.select(
+            F.col("inv_id").alias("man_inv_id"), plan.role_id("accountant", "acc", F.col("inv_id")).alias("acc_id"), "inv_id"
+        )
+    return out
 
 
-def _extended_tables(spark, seed, roles, n_orders, volumes, invoice) -> dict[str, DataFrame]:
-    def role_id(role: str, field: str, key: Column) -> Column:
-        lo, size = roles[role]
-        return pick(seed, field, key, size) + lo
+def gen_qualifications(plan: GenerationPlan) -> dict[str, DataFrame]:
+    """Zero to two distinct qualification labels per doctor and per nurse."""
 
-    def qualifications(role: str) -> DataFrame:
-        lo, size = roles[role]
+    def held(role: str) -> DataFrame:
+        lo, size = plan.roles[role]
         pid = F.col("id")
         ranked = F.array_sort(
-            F.array(*[F.struct(_h(seed, f"q{i}", pid).alias("h"), F.lit(q).alias("q")) for i, q in enumerate(QUALIFICATIONS)])
+            F.array(*[F.struct(_h(plan.seed, f"q{i}", pid).alias("h"), F.lit(q).alias("q")) for i, q in enumerate(QUALIFICATIONS)])
         )
-        held = F.slice(ranked, 1, pick(seed, f"{role}-quals", pid, 3).cast("int"))
-        return spark.range(lo, lo + size).select(F.explode(held).alias("x"), pid.alias("person_id")).select(
+        chosen = F.slice(ranked, 1, pick(plan.seed, f"{role}-quals", pid, 3).cast("int"))
+        return plan.spark.range(lo, lo + size).select(F.explode(chosen).alias("x"), pid.alias("person_id")).select(
             F.col("x.q").alias("descrip"), "person_id"
         )
 
-    oid, n_links = F.col("id"), max(10, n_orders // 4)
-    doctors_lo, doctors = roles["doctor"]
-    return {
-        "doctor_qualifications": qualifications("doctor"),
-        "nurse_qualifications": qualifications("nurse"),
-        "mail": spark.createDataFrame([], TABLES["mail"].schema),
-        "manage_invoice": invoice.select(
-            F.col("inv_id").alias("man_inv_id"), role_id("accountant", "acc", F.col("inv_id")).alias("acc_id"), "inv_id"
-        ),
-        "complete_order": spark.range(1, n_orders + 1).select(
-            oid.alias("com_ord_id"), oid.alias("order_id"), role_id("storekeeper", "stk", oid).alias("stk_id")
-        ),
-        "request_medicine": spark.range(1, n_links + 1).select(
-            oid.alias("req_med_id"),
-            role_id("doctor", "reqdoc", oid).alias("doctor_id"),
-            role_id("nurse", "reqnur", oid).alias("nurse_id"),
-            (pick(seed, "reqmed", oid, volumes.medicines) + 1).alias("medicine_id"),
-        ),
-        "nurse_assigned": spark.range(doctors_lo, doctors_lo + doctors).select(
-            (oid - doctors_lo + 1).alias("nurse_doctor_id"), oid.alias("doc_id"), role_id("nurse", "assign", oid).alias("nurse_id")
-        ),
-        "provide_service": spark.range(1, n_links + 1).select(
-            oid.alias("prov_serv_id"),
-            role_id("doctor", "provdoc", oid).alias("doctor_id"),
-            role_id("nurse", "provnur", oid).alias("nurse_id"),
-            (pick(seed, "provser", oid, volumes.services) + 1).alias("ser_id"),
-        ),
-    }
+    return {"doctor_qualifications": held("doctor"), "nurse_qualifications": held("nurse")}
+
+
+def generate(
+    spark: SparkSession,
+    scale: float = 1.0,
+    seed: int = 42,
+    as_of: dt.date | None = None,
+    volumes: Volumes = Volumes(),
+    name_pool: DataFrame | None = None,
+    extended: bool = False,
+) -> dict[str, DataFrame]:
+    """The twelve hospital tables at ``scale`` (1.0 is about 3.8 million appointments).
+
+    With ``extended`` the qualification, mail and link tables are added:
+    zero to two qualifications per doctor and nurse, one nurse assigned per
+    doctor, one managing accountant per invoice, one storekeeper per order,
+    medicine requests and service provisions (a quarter as many as orders
+    each), and an empty mail table.
+    """
+    plan = plan_generation(spark, scale, seed, as_of, volumes)
+    tables: dict[str, DataFrame] = {"person": gen_people(plan, name_pool)}
+    tables.update(gen_roles(plan))
+    tables.update(gen_price_lists(plan))
+    tables["appointment"] = gen_appointments(plan)
+    tables["medical_chart"] = gen_charts(plan, tables["patient"], tables["person"])
+    tables["report"] = gen_reports(plan)
+    tables.update(gen_activity(plan, extended))
+    tables.update(gen_links(plan, extended))
+    tables.update(gen_invoices(plan, tables, extended))
+    names = LOAD_ORDER
+    if extended:
+        tables.update(gen_qualifications(plan))
+        tables["mail"] = spark.createDataFrame([], TABLES["mail"].schema)
+        names = LOAD_ORDER + EXTENDED_ORDER
+    return {name: tables[name].select(*TABLES[name].column_names) for name in names}
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
