@@ -236,6 +236,36 @@ def write_quarantine(
     clean.write.mode("overwrite").parquet(clean_path)
 
 
+def conform_types(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Coerce raw columns to the declared types of table ``name``.
+
+    Quoted numbers become integers, numbers become text, timestamps become
+    dates, and so on, with ``try_cast``.  A row is rejected when a non-null
+    value turns null (for example '2001-02-30' as a date or 'x' as a key).
+    Returns (accepted rows in the declared schema, rejected rows with every
+    column as text plus ``failed_columns``).
+    """
+    spec = TABLES[name]
+    present = [(c, t) for c, t in spec.columns if c in df.columns]
+    cast = {c: F.col(c).try_cast(t) for c, t in present}
+    failed = F.filter(
+        F.array(*[F.when(F.col(c).isNotNull() & cast[c].isNull(), F.lit(c)) for c, _ in present]), lambda x: x.isNotNull()
+    )
+    checked = df.select(
+        *[F.col(c).cast("string").alias(f"_raw_{c}") for c, _ in present],
+        *[cast[c].alias(c) for c, _ in present],
+        failed.alias("failed_columns"),
+    )
+    missing = [F.lit(None).cast(t).alias(c) for c, t in spec.columns if c not in df.columns]
+    accepted = checked.where(F.size("failed_columns") == 0).select(
+        *[F.col(c) for c, _ in present], *missing
+    ).select(*spec.column_names)
+    rejected = checked.where(F.size("failed_columns") > 0).select(
+        *[F.col(f"_raw_{c}").alias(c) for c, _ in present], "failed_columns"
+    )
+    return accepted, rejected
+
+
 def validate_person_records(person: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Format checks per person: ssn_ok, name_ok, dob_ok."""
     as_of = as_date(as_of)

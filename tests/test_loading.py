@@ -193,3 +193,40 @@ def test_reports_agree_on_raw_and_ingested_tables(spark, scratch, root):
             raw = [r for r in raw if r[0] not in ("report", "appointment")]
             typed = [r for r in typed if r[0] not in ("report", "appointment")]
         assert raw == typed, name
+
+
+def test_conform_types_rejects_only_values_that_do_not_convert(spark, scratch):
+    from clinic_analytics.sources.text import read_delimited
+
+    # Made-up export rows: a quoted key, a numeric room, a timestamp where a date is declared,
+    # and an impossible calendar day.
+    lines = [
+        "chart_id,start_date",
+        '"63",2001-02-03',
+        "64,2001-02-03 10:00:00",
+        "65,2001-02-30",
+        "x,2001-02-03",
+    ]
+    path = f"{scratch}/charts.csv"
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    accepted, rejected = read_delimited(spark, path, "medical_chart")
+    assert sorted(map(tuple, accepted.collect())) == [(63, "2001-02-03"), (64, "2001-02-03 10:00:00"), (65, "2001-02-30")]
+    assert [tuple(r) for r in rejected.collect()] == [("x", "2001-02-03", ["chart_id"])]
+    apps = spark.createDataFrame(
+        [("7", dt.datetime(2024, 1, 1, 9), 14, "100", None, None, None), ("8", dt.datetime(2024, 1, 1, 9), 15, "y", None, None, None)],
+        "app_id string, app_time timestamp_ntz, room int, patient_id string, doctor_id string, nurse_id string, rec_id string",
+    )
+    ok, bad = quality_conform(apps, "appointment")
+    assert [(r["app_id"], r["room"], r["patient_id"]) for r in ok.collect()] == [(7, "14", 100)]
+    assert [r["failed_columns"] for r in bad.collect()] == [["patient_id"]]
+    dates = spark.createDataFrame([(1, dt.datetime(2001, 2, 3, 10, 0)), (2, None)], "person_id long, date_of_birth timestamp")
+    ok, bad = quality_conform(dates, "person")
+    assert [r["date_of_birth"] for r in ok.orderBy("person_id").collect()] == [dt.date(2001, 2, 3), None]
+    assert bad.count() == 0
+
+
+def quality_conform(df, name):
+    from clinic_analytics.plans.quality import conform_types
+
+    return conform_types(df, name)
