@@ -13,10 +13,11 @@ stopped and its sink receives each row exactly once:
   entries update their day because there is no watermark, and the changed
   counts of each micro-batch are upserted into a versioned table;
 * ``start_late_entry_split`` sends appointments entered long after later
-  visits to a side table and lets the others through; the running mark is
-  carried between micro-batches in an append-only marker, and each
-  micro-batch writes into its own folder, so a replayed batch overwrites
-  rather than duplicates.
+  visits to a side table and lets the others through.  It is exact for any
+  arrival order: each micro-batch recomputes marks only from its smallest new
+  id upwards (for a feed in order of entry, only its own rows), writes into
+  folders named by the micro-batch, and advances an append-only marker last,
+  so a replayed batch rewrites rather than duplicates.
 """
 
 from __future__ import annotations
@@ -117,11 +118,28 @@ def late_entries(batch: DataFrame, carry: dt.datetime | None, lateness_days: flo
 def start_late_entry_split(
     feed: DataFrame, out_root: str, checkpoint: str, lateness_days: float = 45, once: bool = True
 ) -> StreamingQuery:
-    """Send late appointments to ``{out_root}/late`` and the rest to ``{out_root}/on_time``.
+    """Keep ``{out_root}/late`` equal to the late appointments of everything seen so far.
 
     A row is late when its app_time is more than ``lateness_days`` before
     the latest app_time of all appointments with a smaller app_id (the order
-    of entry).
+    of entry).  Rows may arrive in any order, so a micro-batch whose smallest
+    new id is ``lo`` can only change the marks of ids at or above ``lo``:
+
+    * the new rows are appended to ``history`` with a one-row summary
+      (smallest id, largest id, latest time) kept in the progress marker;
+    * the mark of everything below ``lo`` comes from the summaries of older
+      micro-batches lying wholly below ``lo``, plus a scan of those that
+      straddle it;
+    * marks are recomputed for history rows at or above ``lo`` only, in older
+      micro-batches that reach that far; for a feed in order of entry that is
+      the new rows alone;
+    * the recomputed late rows are written as a new segment of the side table
+      and the batch's on-time rows to ``on_time``; the reader keeps, for each
+      id, the newest segment that covers it.
+
+    Every write goes to a folder named by the micro-batch, and the progress
+    marker is advanced last, so a replayed micro-batch rewrites the same
+    folders and changes nothing.
     """
     spark = feed.sparkSession
     checkpoint_root(spark)
@@ -129,23 +147,37 @@ def start_late_entry_split(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = files.read_marker(spark, marker)
-        saved = json.loads(state) if state else {"batch": -1, "mark": None}
+        saved = json.loads(state) if state else {"batch": -1, "segments": []}
         if batch_id <= saved["batch"]:
             return
-        carry = dt.datetime.fromisoformat(saved["mark"]) if saved["mark"] else None
-        flagged = late_entries(batch.select(*APPOINTMENT_COLUMNS), carry, lateness_days).checkpoint()
-        flagged.where("late").select("app_id", "app_time", "mark", "lag_days").write.mode("overwrite").parquet(
-            f"{out_root}/late/batch={batch_id}"
-        )
-        flagged.where(~F.col("late")).select(*APPOINTMENT_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_root}/on_time/batch={batch_id}"
-        )
-        top = flagged.agg(F.max("app_time").alias("m")).first()["m"]
-        if carry is not None and (top is None or top < carry):
-            top = carry
-        files.write_marker(
-            spark, marker, json.dumps({"batch": batch_id, "mark": top.isoformat() if top else None})
-        )
+        history = f"{out_root}/history/batch={batch_id}"
+        batch.select(*APPOINTMENT_COLUMNS).write.mode("overwrite").parquet(history)
+        new = spark.read.parquet(history)
+        stats = new.agg(F.min("app_id").alias("lo"), F.max("app_id").alias("hi"), F.max("app_time").alias("top")).first()
+        segments = saved["segments"]
+        if stats["lo"] is not None:
+            lo = int(stats["lo"])
+            tops = [dt.datetime.fromisoformat(seg["top"]) for seg in segments if seg["hi"] < lo and seg["top"]]
+            reaching = [f"{out_root}/history/batch={seg['batch']}" for seg in segments if seg["hi"] >= lo]
+            older = spark.read.parquet(*reaching).select(*APPOINTMENT_COLUMNS) if reaching else None
+            if older is not None:
+                straddle = older.where(F.col("app_id") < lo).agg(F.max("app_time").alias("m")).first()["m"]
+                if straddle is not None:
+                    tops.append(straddle)
+            carry = max(tops) if tops else None
+            affected = new if older is None else new.unionByName(older.where(F.col("app_id") >= lo))
+            flagged = late_entries(affected, carry, lateness_days).checkpoint()
+            flagged.where("late").select("app_id", "app_time", "mark", "lag_days").write.mode("overwrite").parquet(
+                f"{out_root}/late/segment={batch_id}"
+            )
+            flagged.join(new.select("app_id"), "app_id", "left_semi").where(~F.col("late")).select(
+                *APPOINTMENT_COLUMNS
+            ).write.mode("overwrite").parquet(f"{out_root}/on_time/batch={batch_id}")
+            top = stats["top"]
+            segments = segments + [
+                {"batch": batch_id, "lo": lo, "hi": int(stats["hi"]), "top": top.isoformat() if top else None}
+            ]
+        files.write_marker(spark, marker, json.dumps({"batch": batch_id, "segments": segments}))
 
     writer = (
         feed.select(*APPOINTMENT_COLUMNS)
@@ -157,5 +189,21 @@ def start_late_entry_split(
 
 
 def read_late_entries(spark: SparkSession, out_root: str) -> DataFrame:
-    """The side table of late appointments written by ``start_late_entry_split``."""
-    return spark.read.parquet(f"{out_root}/late").select("app_id", "app_time", "mark", "lag_days")
+    """The current late appointments: for each id, the newest segment covering it."""
+    state = files.read_marker(spark, f"{out_root}/_MARK")
+    segments = json.loads(state)["segments"] if state else []
+    frames = []
+    for i, seg in enumerate(segments):
+        later = [s["lo"] for s in segments[i + 1 :]]
+        upper = min(later) if later else None
+        rows = spark.read.parquet(f"{out_root}/late/segment={seg['batch']}").where(F.col("app_id") >= seg["lo"])
+        if upper is not None:
+            rows = rows.where(F.col("app_id") < upper)
+        frames.append(rows.select("app_id", "app_time", "mark", "lag_days"))
+    if not frames:
+        schema = "app_id long, app_time timestamp_ntz, mark timestamp_ntz, lag_days double"
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
