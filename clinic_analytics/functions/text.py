@@ -130,9 +130,17 @@ def fold_differs_pattern() -> str:
     is added because its lower case depends on its place in the word (the
     JVM writes 'ς' at the end of a word), while its folding is always 'σ'.
     """
-    chars = [chr(c) for c in range(0x110000) if not 0xD800 <= c <= 0xDFFF and chr(c).casefold() != chr(c).lower()]
-    chars.append("\u03a3")
-    return "[" + "".join("\\x{%x}" % ord(c) for c in chars) + "]"
+    points = [c for c in range(0x110000) if not 0xD800 <= c <= 0xDFFF and chr(c).casefold() != chr(c).lower()]
+    points = sorted(set(points) | {0x03A3})
+    ranges, first, last = [], points[0], points[0]
+    for c in points[1:]:
+        if c == last + 1:
+            last = c
+            continue
+        ranges.append((first, last))
+        first = last = c
+    ranges.append((first, last))
+    return "[" + "".join("\\x{%x}" % a if a == b else "\\x{%x}-\\x{%x}" % (a, b) for a, b in ranges) + "]"
 
 
 def with_folded(df: DataFrame, column: str, out: str) -> DataFrame:
@@ -143,8 +151,9 @@ def with_folded(df: DataFrame, column: str, out: str) -> DataFrame:
     and that small map is joined back (broadcast when its measured size
     allows).
     """
+    non_ascii = F.col(column).rlike("[^\\x00-\\x7F]")
     special = (
-        df.select(column).where(F.col(column).rlike(fold_differs_pattern())).distinct()
+        df.select(column).where(non_ascii & F.col(column).rlike(fold_differs_pattern())).distinct()
         .select(column, casefold(F.col(column)).alias("_folded"))
     )
     return df.join(special, column, "left").withColumn(out, F.coalesce(F.col("_folded"), F.lower(F.col(column)))).drop(
