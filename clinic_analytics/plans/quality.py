@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from clinic_analytics.functions.dates import as_date, completed_years
 from clinic_analytics.functions.text import rtrim_spaces
 from clinic_analytics.operators.core import role_ids
-from clinic_analytics.operators.keys import flag_orphans, orphan_values, parent_keys
+from clinic_analytics.operators.keys import flag_membership, flag_orphans, orphan_values, parent_keys
 from clinic_analytics.schema import LOAD_ORDER, TABLES
+from clinic_analytics.session import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 
@@ -173,7 +174,9 @@ def appointment_violations(appointment: DataFrame, patient: DataFrame, staff: Da
     """Every appointment row with ``reasons``, the array of rules it breaks.
 
     Reference checks join only against the orphan values found by an
-    aggregate, never against whole parent tables.
+    aggregate of the appointment table, never against whole parent tables;
+    the orphan sets are small and are broadcast when their measured size
+    allows.
     """
     patients = patient.select(F.col("person_id").alias("key")).where(F.col("key").isNotNull()).distinct()
     repeated = (
@@ -182,12 +185,18 @@ def appointment_violations(appointment: DataFrame, patient: DataFrame, staff: Da
         .where(F.col("n") > 1)
         .select(F.col("app_id").alias("key"))
     )
-    df = appointment
-    df = df.join(repeated.select(F.col("key").alias("app_id"), F.lit(True).alias("repeated_key")), "app_id", "left")
-    df = flag_orphans(df, "patient_id", patients, "unknown_patient")
-    df = flag_orphans(df, "doctor_id", role_ids(staff, "doctor", "key"), "unknown_doctor")
-    df = flag_orphans(df, "nurse_id", role_ids(staff, "nurse", "key"), "unknown_nurse")
-    df = flag_orphans(df, "rec_id", role_ids(staff, "receptionist", "key"), "unknown_receptionist")
+    checks_against = {
+        "patient_id": (patients, "unknown_patient"),
+        "doctor_id": (role_ids(staff, "doctor", "key"), "unknown_doctor"),
+        "nurse_id": (role_ids(staff, "nurse", "key"), "unknown_nurse"),
+        "rec_id": (role_ids(staff, "receptionist", "key"), "unknown_receptionist"),
+    }
+    df = appointment.join(
+        repeated.select(F.col("key").alias("app_id"), F.lit(True).alias("repeated_key")), "app_id", "left"
+    )
+    for column, (parents, flag) in checks_against.items():
+        orphans = orphan_values(appointment, column, parents).select("key")
+        df = flag_membership(df, column, orphans, flag)
     checks = {
         "repeated_key": F.coalesce(F.col("repeated_key"), F.lit(False)),
         "missing_patient": F.col("patient_id").isNull(),
@@ -228,10 +237,14 @@ def write_quarantine(
 ) -> None:
     """Write clean rows and failing rows (with reasons) as two Parquet tables.
 
-    The checked rows are written once to the quarantine side; both outputs
-    are overwritten, so a re-run after a failure leaves no partial result.
+    The rows are checked once and checkpointed to the shared checkpoint
+    folder, then split; both outputs are overwritten, so a re-run after a
+    failure leaves no partial result.
     """
-    clean, failing = split_appointments(appointment, patient, staff)
+    checkpoint_root(appointment.sparkSession)
+    checked = appointment_violations(appointment, patient, staff).checkpoint()
+    clean = checked.where(F.size("reasons") == 0).drop("reasons")
+    failing = checked.where(F.size("reasons") > 0)
     failing.write.mode("overwrite").parquet(quarantine_path)
     clean.write.mode("overwrite").parquet(clean_path)
 
