@@ -17,10 +17,13 @@ from clinic_analytics.plans import activity, approx, forecast, generate, notes,
 from clinic_analytics.schema import EXTENDED_ORDER, LOAD_ORDER
 from clinic_analytics.sources.tables import open_tables
 
+from conftest import data_dir
 
-@pytest.fixture(scope="module")
-def t(spark, root):
-    return open_tables(spark, root)
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def t(spark, request):
+    """Tables of the mid-sized set, and of the set with nulls, repeats and shuffled rows."""
+    return open_tables(spark, data_dir(request.param))
 
 
 @pytest.fixture(scope="module")
