@@ -57,10 +57,6 @@ def ts_literal(d: dt.date | dt.datetime) -> Column:
     return F.lit(d.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def day_of(ts: Column) -> Column:
-    return F.to_date(ts)
-
-
 def month_of(ts: Column) -> Column:
     """First day of the month of a timestamp or date."""
     return F.trunc(F.to_date(ts), "month")
@@ -83,13 +79,3 @@ def completed_years(birth: Column, on: Column) -> Column:
         (F.month(on_d) == F.month(birth_d)) & (F.dayofmonth(on_d) < F.dayofmonth(birth_d))
     )
     return (F.year(on_d) - F.year(birth_d) - F.when(before_birthday, 1).otherwise(0)).cast("int")
-
-
-def in_range(ts: Column, start: dt.date | None, end: dt.date | None) -> Column:
-    """start <= ts < end on a timestamp column; either bound may be open."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (ts >= ts_literal(start))
-    if end is not None:
-        cond = cond & (ts < ts_literal(end))
-    return cond

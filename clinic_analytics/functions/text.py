@@ -109,16 +109,9 @@ def _name_key_values(s: pd.Series) -> pd.Series:
     return s.map(_name_key, na_action="ignore")
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _letter_words_values(s: pd.Series) -> pd.Series:
-    """The case-folded maximal runs of Unicode letters in each value."""
-    return s.map(lambda v: [w.casefold() for w in _LETTER_WORD.findall(v)], na_action="ignore")
-
-
 casefold = _in_place(_casefold_values)
 fold_and_squash = _in_place(_fold_and_squash_values)
 name_key = _in_place(_name_key_values)
-letter_words = _in_place(_letter_words_values)
 
 
 @functools.cache

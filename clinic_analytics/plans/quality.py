@@ -156,20 +156,6 @@ def audit_lengths(tables: Tables, names=LOAD_ORDER) -> DataFrame:
     return _union(frames)
 
 
-# Reasons an appointment row is held back from loading.
-APPOINTMENT_REASONS = (
-    "repeated_key",
-    "missing_patient",
-    "missing_doctor",
-    "unknown_patient",
-    "unknown_doctor",
-    "unknown_nurse",
-    "unknown_receptionist",
-    "room_too_long",
-    "empty_room",
-)
-
-
 def appointment_violations(appointment: DataFrame, patient: DataFrame, staff: DataFrame) -> DataFrame:
     """Every appointment row with ``reasons``, the array of rules it breaks.
 
@@ -224,14 +210,6 @@ def quarantine_invalid_appointments(appointment: DataFrame, patient: DataFrame,
     )
 
 
-def split_appointments(appointment: DataFrame, patient: DataFrame, staff: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, failing rows with their reasons) of an appointment batch."""
-    checked = appointment_violations(appointment, patient, staff)
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    failing = checked.where(F.size("reasons") > 0)
-    return clean, failing
-
-
 def write_quarantine(
     appointment: DataFrame, patient: DataFrame, staff: DataFrame, clean_path: str, quarantine_path: str
 ) -> None:

@@ -309,9 +309,3 @@ LOAD_ORDER = (
 # Parent names that are roles of staff rather than stored tables.
 ROLE_PARENTS = ("doctor", "nurse", "receptionist", "accountant", "storekeeper")
 
-
-def parent_key(parent: str) -> str:
-    """The key column a reference to ``parent`` points at."""
-    if parent in ROLE_PARENTS:
-        return "person_id"
-    return TABLES[parent].key[0]

@@ -230,3 +230,17 @@ def quality_conform(df, name):
     from clinic_analytics.plans.quality import conform_types
 
     return conform_types(df, name)
+
+
+def test_written_tables_read_back_with_their_declared_schemas(spark, scratch):
+    from clinic_analytics.plans import generate
+    from clinic_analytics.schema import EXTENDED_ORDER, LOAD_ORDER
+    from clinic_analytics.sources.tables import read_table
+    from clinic_analytics.sources.writers import write_tables
+
+    tables = generate.generate(spark, scale=0.0005, seed=9, extended=True)
+    write_tables(tables, f"{scratch}/all")
+    for name in LOAD_ORDER + EXTENDED_ORDER:
+        back = read_table(spark, f"{scratch}/all", name)
+        assert back.count() == tables[name].count(), name
+    assert "app_month" in read_table(spark, f"{scratch}/all", "appointment").columns
