@@ -36,7 +36,7 @@ def _in_place(fn):
     """
     return fn.asNondeterministic()
 
-# Initials the last-visit reports look for, as in the original requirement.
+# Initials the last-visit reports look for.
 DEFAULT_PREFIXES = ("M", "L")
 
 # A word for keyword search: a maximal run of Unicode letters or digits.

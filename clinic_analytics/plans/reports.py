@@ -38,7 +38,7 @@ from clinic_analytics.operators.core import (
     with_people,
 )
 
-# The patient of the original lost-bag question.
+# Patient looked up by the last-visit report when none is given.
 DEFAULT_PATIENT = 28
 
 
