@@ -24,6 +24,20 @@ def job_names() -> list[str]:
     )
 
 
+def summary(name: str) -> str:
+    """First line of the job's description, or of the plan function it runs."""
+    from clinic_analytics.plans import activity, approx, billing, forecast, loading, notes, people, quality, reports
+
+    candidates = [getattr(jobs, name)] + [
+        getattr(m, name) for m in (reports, quality, billing, activity, people, notes, approx, forecast, loading) if hasattr(m, name)
+    ]
+    for fn in candidates:
+        doc = (fn.__doc__ or "").strip()
+        if doc:
+            return doc.split("\n")[0]
+    return ""
+
+
 def _value(text: str):
     for cast in (int, float):
         try:
@@ -52,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "list":
         for name in job_names():
-            print(name)
+            print(f"{name:45s} {summary(name)}".rstrip())
         return 0
     if args.name not in job_names():
         parser.error(f"unknown job {args.name}")

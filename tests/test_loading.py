@@ -244,3 +244,13 @@ def test_written_tables_read_back_with_their_declared_schemas(spark, scratch):
         back = read_table(spark, f"{scratch}/all", name)
         assert back.count() == tables[name].count(), name
     assert "app_month" in read_table(spark, f"{scratch}/all", "appointment").columns
+
+
+def test_time_windows_prune_month_partitions_of_ingested_tables(spark, scratch, root):
+    from clinic_analytics import jobs
+
+    out = f"{scratch}/typed"
+    loading.ingest_hospital_tables(spark, root, out)
+    plan = jobs.doctor_slot_load(spark, out)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan" in line and "appointment" in line]
+    assert scan and "app_month" in scan[0].split("PartitionFilters:")[1].split("PushedFilters:")[0]

@@ -213,6 +213,9 @@ def test_generator_is_deterministic_and_clean(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
     tables = generate.generate(spark, scale=0.001, seed=5, extended=True)
+    double = generate.generate(spark, scale=0.002, seed=5)
+    for name in ("appointment", "report", "med_order", "order_medicine"):
+        assert double[name].count() == 2 * tables[name].count()
     names = LOAD_ORDER + EXTENDED_ORDER
     assert set(tables) == set(names)
     for audit in (quality.audit_not_null, quality.audit_primary_keys, quality.audit_foreign_keys, quality.audit_lengths):
