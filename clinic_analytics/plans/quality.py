@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from clinic_analytics.functions.dates import as_date, completed_years
 from clinic_analytics.functions.text import rtrim_spaces
 from clinic_analytics.operators.core import role_ids
-from clinic_analytics.operators.keys import flag_membership, flag_orphans, orphan_values, parent_keys
-from clinic_analytics.schema import LOAD_ORDER, TABLES
+from clinic_analytics.operators.keys import flag_membership, flag_orphans, orphan_values
+from clinic_analytics.schema import LOAD_ORDER, ROLE_PARENTS, TABLES
 from clinic_analytics.session import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
@@ -81,10 +81,10 @@ def audit_primary_keys(tables: Tables, names=LOAD_ORDER) -> DataFrame:
 def audit_foreign_keys(tables: Tables, names=LOAD_ORDER) -> DataFrame:
     """Rows whose non-null reference has no parent: table_name, column_name, parent, violations.
 
-    One pass over each child table collects all of its references as
-    (reference, value, rows) aggregates, so a hot value costs one row; the
-    aggregates of all tables meet the union of the parents' key sets in a
-    single anti-join.
+    One pass over each child table collects all of its references; the
+    (reference, value) pairs of all tables are counted in one aggregation
+    (partial counts per map partition, so a hot value costs one row per
+    task) and meet the union of the parents' key sets in a single anti-join.
     """
     refs = [(name, ref.column, ref.parent) for name in names for ref in TABLES[name].references]
     spark = tables[names[0]].sparkSession
@@ -101,16 +101,15 @@ def audit_foreign_keys(tables: Tables, names=LOAD_ORDER) -> DataFrame:
         )
         values.append(
             tables[name]
-            .select(F.explode(pairs).alias("r"))
-            .where(F.col("r.key").isNotNull())
-            .groupBy(F.lit(name).alias("table_name"), "r.column_name", "r.parent", "r.key")
-            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), F.explode(pairs).alias("r"))
+            .select("table_name", "r.column_name", "r.parent", "r.key")
+            .where(F.col("key").isNotNull())
         )
     parents = sorted({parent for _, _, parent in refs})
-    keys = _union([parent_keys(tables, p).select(F.lit(p).alias("parent"), "key") for p in parents])
+    keys = _union([_parent_values(tables, p) for p in parents]).distinct()
+    counted = _union(values).groupBy("table_name", "column_name", "parent", "key").agg(F.count(F.lit(1)).alias("rows"))
     orphans = (
-        _union(values)
-        .join(keys, ["parent", "key"], "left_anti")
+        counted.join(keys, ["parent", "key"], "left_anti")
         .groupBy("table_name", "column_name", "parent")
         .agg(F.sum("rows").cast("long").alias("violations"))
     )
@@ -120,6 +119,15 @@ def audit_foreign_keys(tables: Tables, names=LOAD_ORDER) -> DataFrame:
     )
 
 
+def _parent_values(tables: Tables, parent: str) -> DataFrame:
+    """(parent, key) for every non-null key value of a parent table or staff role."""
+    if parent in ROLE_PARENTS:
+        rows = tables["staff"].where(F.col("role") == parent).select(F.col("person_id").alias("key"))
+    else:
+        rows = tables[parent].select(F.col(TABLES[parent].key[0]).alias("key"))
+    return rows.where(F.col("key").isNotNull()).select(F.lit(parent).alias("parent"), "key")
+
+
 def audit_lengths(tables: Tables, names=LOAD_ORDER) -> DataFrame:
     """Strings over their length limit: table_name, column_name, max_length, violations.
 
