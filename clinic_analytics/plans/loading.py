@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinic_analytics.functions.text import rtrim_spaces
-from clinic_analytics.operators.core import mark_unique, role_ids
+from clinic_analytics.operators.core import mark_unique
+from clinic_analytics.operators.keys import flag_membership, orphan_values, parent_keys
 from clinic_analytics.operators.indexing import cut_in_batches, dense_index
-from clinic_analytics.plans.quality import conform_chart_start_dates
+from clinic_analytics.plans.quality import conform_chart_start_dates, conform_types
 from clinic_analytics.schema import LOAD_ORDER, TABLES
 from clinic_analytics.sources import files
 from clinic_analytics.sources.tables import read_table, table_path
@@ -76,36 +78,32 @@ def ingest_hospital_tables(spark: SparkSession, source_root: str, target_root: s
     return spark.createDataFrame(counts, INGEST_COUNTS)
 
 
-def batch_violations(batch: DataFrame, stored_keys: DataFrame, patient: DataFrame, staff: DataFrame) -> DataFrame:
-    """Batch rows with ``violates``: true when any type, key, null, reference or length rule fails."""
-    patients = patient.select(F.col("person_id").alias("key")).where(F.col("key").isNotNull()).distinct()
-    repeated = batch.groupBy("app_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("app_id")
-    stored = stored_keys.select("app_id").distinct()
-    bad_ids = repeated.unionByName(stored.join(batch.select("app_id").distinct(), "app_id", "left_semi")).distinct()
-    df = batch.join(bad_ids.withColumn("_bad_id", F.lit(True)), "app_id", "left")
-
-    def unknown(column: str, parents: DataFrame, flag: str) -> None:
-        nonlocal df
-        values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("key")).distinct()
-        orphans = values.join(parents, "key", "left_anti").select(F.col("key").alias(column), F.lit(True).alias(flag))
-        df = df.join(orphans, column, "left")
-
-    unknown("patient_id", patients, "_p")
-    unknown("doctor_id", role_ids(staff, "doctor", "key"), "_d")
-    unknown("nurse_id", role_ids(staff, "nurse", "key"), "_n")
-    unknown("rec_id", role_ids(staff, "receptionist", "key"), "_r")
-    violates = (
-        F.col("app_id").isNull()
-        | F.col("app_time").isNull()
-        | F.col("room").isNull()
-        | F.coalesce(F.col("_bad_id"), F.lit(False))
-        | F.coalesce(F.col("_p"), F.lit(False))
-        | F.coalesce(F.col("_d"), F.lit(False))
-        | F.coalesce(F.col("_n"), F.lit(False))
-        | F.coalesce(F.col("_r"), F.lit(False))
-        | F.coalesce(F.length(rtrim_spaces(F.col("room"))) > 50, F.lit(False))
-    )
-    return df.select(*TABLES["appointment"].column_names, violates.alias("violates"))
+def batch_violations(batch: DataFrame, name: str, stored_keys: DataFrame | None, tables) -> DataFrame:
+    """Batch rows of table ``name`` with ``violates``: true when a rule of its declaration fails.
+
+    Rules: a required column is null; the key occurs twice in the batch or is
+    already stored; a non-null reference has no parent row (parents come from
+    ``tables``; doctor, nurse and the other roles from ``staff``); a string
+    exceeds its length limit after removing trailing spaces.  Reference
+    checks join only the orphan values found by an aggregate.
+    """
+    spec = TABLES[name]
+    key = list(spec.key)
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    repeated = batch.where(complete).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    bad_keys = repeated
+    if stored_keys is not None:
+        bad_keys = bad_keys.unionByName(stored_keys.select(*key).join(batch.select(*key).distinct(), key, "left_semi"))
+    df = batch.join(bad_keys.distinct().withColumn("_bad_key", F.lit(True)), key, "left")
+    flags = [F.coalesce(F.col("_bad_key"), F.lit(False))]
+    for i, ref in enumerate(spec.references):
+        orphans = orphan_values(batch, ref.column, parent_keys(tables, ref.parent)).select("key")
+        df = flag_membership(df, ref.column, orphans, f"_orphan{i}")
+        flags.append(F.col(f"_orphan{i}"))
+    flags += [F.col(c).isNull() for c in spec.required]
+    flags += [F.coalesce(F.length(rtrim_spaces(F.col(c))) > n, F.lit(False)) for c, n in spec.lengths]
+    violates = reduce(lambda a, b: a | b, flags)
+    return df.select(*spec.column_names, violates.alias("violates"))
 
 
 APPEND_RESULT = T.StructType(
@@ -117,30 +115,42 @@ APPEND_RESULT = T.StructType(
 )
 
 
-def append_appointment_batch(
-    spark: SparkSession, batch: DataFrame, stored_path: str, patient: DataFrame, staff: DataFrame
-) -> DataFrame:
-    """Append ``batch`` to the stored appointment table only if every row passes.
+def append_rows(spark: SparkSession, batch: DataFrame, table_path_: str, name: str, tables) -> DataFrame:
+    """Append ``batch`` to the stored table ``name`` only if every row passes.
 
-    All rules are checked against the batch and the stored keys before any
-    file is written; one violating row rejects the whole batch and leaves the
-    table unchanged.  Appending an accepted batch a second time is rejected,
-    because its keys are then stored.
+    Values are first conformed to the declared types (a value that does not
+    convert is a violation), then every rule of :func:`batch_violations` is
+    checked against the batch and the stored keys before any file is
+    written; one violating row rejects the whole batch and leaves the table
+    unchanged.  Appending an accepted batch a second time is rejected,
+    because its keys are then stored.  Returns one row: batch_rows,
+    violating_rows, accepted.
     """
-    stored = spark.read.parquet(stored_path)
-    checked = batch_violations(batch, stored.select("app_id"), patient, staff)
+    spec = TABLES[name]
+    typed, unconvertible = conform_types(batch, name)
+    stored = spark.read.parquet(table_path_) if files.exists(spark, table_path_) else None
+    stored_keys = stored.select(*spec.key) if stored is not None else None
+    checked = batch_violations(typed, name, stored_keys, tables)
     summary = checked.agg(F.count(F.lit(1)).alias("rows"), F.count_if("violates").alias("bad")).first()
-    rows, bad = int(summary["rows"]), int(summary["bad"])
+    failed = unconvertible.count()
+    rows, bad = int(summary["rows"]) + failed, int(summary["bad"]) + failed
     accepted = bad == 0
     if accepted:
-        out = batch.select(*TABLES["appointment"].column_names)
-        if "app_month" in stored.columns:
-            with_app_month(out).write.mode("append").partitionBy("app_month").parquet(stored_path)
+        out = typed.select(*spec.column_names)
+        if stored is not None and "app_month" in stored.columns:
+            with_app_month(out).write.mode("append").partitionBy("app_month").parquet(table_path_)
         else:
-            out.write.mode("append").parquet(stored_path)
+            out.write.mode("append").parquet(table_path_)
     return spark.createDataFrame([(rows, bad, accepted)], APPEND_RESULT)
 
 
+def append_appointment_batch(
+    spark: SparkSession, batch: DataFrame, stored_path: str, patient: DataFrame, staff: DataFrame
+) -> DataFrame:
+    """Append appointments only if every row passes type, key, null, reference and length checks."""
+    return append_rows(spark, batch, stored_path, "appointment", {"patient": patient, "staff": staff})
+
+
 def assign_surrogate_ids(new_rows: DataFrame, stored: DataFrame, key: str = "app_id") -> DataFrame:
     """New dense keys after the stored maximum: (original key, new_id).
 

@@ -254,3 +254,25 @@ def test_time_windows_prune_month_partitions_of_ingested_tables(spark, scratch,
     plan = jobs.doctor_slot_load(spark, out)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan" in line and "appointment" in line]
     assert scan and "app_month" in scan[0].split("PartitionFilters:")[1].split("PushedFilters:")[0]
+
+
+def test_append_rows_checks_any_declared_table(spark, scratch):
+    med_order = spark.createDataFrame([(1, 5), (2, 5)], TABLES["med_order"].schema)
+    medicine = spark.createDataFrame([(10, 100, "a", None)], TABLES["medicine"].schema)
+    tables = {"med_order": med_order, "medicine": medicine}
+    path = f"{scratch}/order_medicine"
+    good = spark.createDataFrame([(1, 1, 10), (2, 2, 10), (3, None, None)], TABLES["order_medicine"].schema)
+    first = loading.append_rows(spark, good, path, "order_medicine", tables).first()
+    assert (first["batch_rows"], first["violating_rows"], first["accepted"]) == (3, 0, True)
+    bad = spark.createDataFrame([(4, 9, 10), (5, 1, 99), (6, 1, 10)], TABLES["order_medicine"].schema)
+    second = loading.append_rows(spark, bad, path, "order_medicine", tables).first()
+    assert (second["violating_rows"], second["accepted"]) == (2, False)
+    assert spark.read.parquet(path).count() == 3
+    # Made-up raw rows: a key that is not a number and a name over its length limit.
+    raw = spark.createDataFrame(
+        [("7", None, None, "Ana", "Lund", "1980-01-01", "f"), ("x8", None, None, "Ivo", "Moss", "1980-01-01", "m"),
+         ("9", None, None, "A" * 21, "Moss", "1980-01-01", "m")],
+        ", ".join(f"{c} string" for c in TABLES["person"].column_names),
+    )
+    third = loading.append_rows(spark, raw, f"{scratch}/person", "person", {}).first()
+    assert (third["batch_rows"], third["violating_rows"], third["accepted"]) == (3, 2, False)
