@@ -82,3 +82,15 @@ class Tables(Mapping[str, DataFrame]):
 
 def open_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
+
+
+def register_views(spark: SparkSession, root: str, names=LOAD_ORDER) -> list[str]:
+    """Register each table under ``root`` as a temporary view of the same name.
+
+    Analysts can then query with ``spark.sql``; every view is read through
+    :func:`read_table`, so schemas are checked first.  Returns the names
+    registered.
+    """
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(names)
