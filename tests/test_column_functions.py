@@ -80,3 +80,36 @@ def test_redaction_patterns(spark, texts):
     got = [r[0] for r in df.select(masked).collect()]
     want = [re.sub(PHONE_PATTERN, "[PHONE]", re.sub(ID_NUMBER_PATTERN, "[ID]", t)) for t in texts]
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(1, 500), st.integers(0, 10_000)), min_size=1, max_size=150, unique_by=lambda x: x[0]),
+    st.sampled_from([1, 3, 64]),
+)
+def test_running_max_before_matches_prefix_maximum(spark, rows, buckets):
+    from clinic_analytics.operators.ordered import running_max_before
+
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r["k"]: r["mark"] for r in running_max_before(df, "k", "v", buckets).collect()}
+    ordered = sorted(rows)
+    want, best = {}, None
+    for k, v in ordered:
+        want[k] = best
+        best = v if best is None else max(best, v)
+    assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(1, 10_000), st.integers(0, 20)), min_size=1, max_size=150, unique_by=lambda x: x[0]),
+    st.integers(1, 7),
+    st.integers(0, 100),
+)
+def test_dense_index_follows_the_order_without_gaps(spark, rows, partitions, start):
+    from clinic_analytics.operators.indexing import dense_index
+
+    df = spark.createDataFrame(rows, "k long, t long").repartition(partitions)
+    got = {r["k"]: r["_row"] for r in dense_index(df, [F.col("t"), F.col("k")], start).collect()}
+    want = {k: start + i for i, (t, k) in enumerate(sorted((t, k) for k, t in rows))}
+    assert got == want
