@@ -113,3 +113,35 @@ def test_dense_index_follows_the_order_without_gaps(spark, rows, partitions, sta
     got = {r["k"]: r["_row"] for r in dense_index(df, [F.col("t"), F.col("k")], start).collect()}
     want = {k: start + i for i, (t, k) in enumerate(sorted((t, k) for k, t in rows))}
     assert got == want
+
+
+BASE = dt.datetime(2024, 1, 1)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 60 * 24 * 90)), min_size=1, max_size=150))
+def test_previous_row_and_episodes_match_python(spark, visits):
+    from clinic_analytics.operators.ordered import gap_episodes, previous_row
+
+    rows = [(i + 1, p, BASE + dt.timedelta(minutes=m * 7)) for i, (p, m) in enumerate(visits)]
+    df = spark.createDataFrame(rows, "app_id long, patient_id long, app_time timestamp_ntz")
+    got = {r["app_id"]: (r["prev_app_id"], r["prev_app_time"]) for r in previous_row(df, "patient_id", "app_time", "app_id").collect()}
+    want = {}
+    by_patient = {}
+    for app_id, p, t in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        prev = by_patient.get(p)
+        want[app_id] = (prev[0], prev[1]) if prev else (None, None)
+        by_patient[p] = (app_id, t)
+    assert got == want
+
+    days = df.groupBy("patient_id", F.to_date("app_time").alias("_day")).agg(
+        F.min("app_time").alias("_first"), F.max("app_time").alias("_last")
+    )
+    episodes = {(r["patient_id"], r["_day"]): r["episode"] for r in gap_episodes(days, "patient_id", 30 * 86400).collect()}
+    expected, last, number = {}, {}, {}
+    for _, p, t in sorted(rows, key=lambda r: (r[1], r[2])):
+        if p not in last or (t - last[p]).total_seconds() > 30 * 86400:
+            number[p] = number.get(p, 0) + 1
+        last[p] = t
+        expected[(p, t.date())] = number[p]
+    assert episodes == expected
