@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # Bytes of text handled at once; temporary arrays take about 50 bytes for each.
 CHUNK_BYTES = 1 << 21
@@ -134,3 +135,49 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         open_edges = label[a] != label[b]
         a, b = a[open_edges], b[open_edges]
     return label
+
+
+def by_part(part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows (part, entries) with the entries of each part packed: one column after the other."""
+    order = np.argsort(part, kind="stable")
+    part = part[order].astype(np.int32)
+    cuts = np.flatnonzero(np.concatenate(([len(part) > 0], part[1:] != part[:-1])))
+    split = [np.split(column[order], cuts[1:]) for column in columns]
+    blobs = [b"".join(x.tobytes() for x in own) for own in zip(*split)] if len(cuts) else []
+    return pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array(blobs, pa.binary())], ["part", "entries"])
+
+
+def unpacked(blobs: pa.Array, *kinds) -> list[np.ndarray]:
+    """The columns of all blobs made by ``by_part``."""
+    kinds = [np.dtype(k) for k in kinds]
+    size, found = sum(k.itemsize for k in kinds), [[np.zeros(0, k)] for k in kinds]
+    for blob in blobs:
+        data, at = blob.as_buffer(), 0
+        for k, column in zip(kinds, found):
+            column.append(np.frombuffer(data, k, len(data) // size, at))
+            at += len(data) // size * k.itemsize
+    return [np.concatenate(x) for x in found]
+
+
+def counter_rows(counts: np.ndarray, size: int = 16384) -> pa.RecordBatch:
+    """A task's counters as rows (slice, hits) of a fixed size."""
+    parts = [x.astype("<i8").tobytes() for x in np.split(counts, range(size, len(counts), size))]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["slice", "hits"])
+
+
+def _add_counters(batches):
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for k, hits in zip(batch.column("slice").to_pylist(), batch.column("hits")):
+            found = np.frombuffer(hits.as_buffer(), "<i8")
+            sums[k] = sums[k] + found if k in sums else found
+    rows = [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())]
+    yield pa.RecordBatch.from_arrays(rows, ["slice", "hits"])
+
+
+def summed_counters(rows: DataFrame, length: int) -> np.ndarray:
+    """The counters of all tasks added up, slice by slice as they stream in; ``length`` is fixed and small."""
+    slices = -(-length // 16384)
+    parts = rows.select("slice", "hits").repartition(slices, "slice").mapInArrow(_add_counters, "slice int, hits binary")
+    found = {k: np.frombuffer(hits, "<i8") for k, hits in parts.collect()}
+    return np.concatenate([found[k] for k in range(slices)]) if found else np.zeros(length, np.int64)

@@ -29,13 +29,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinic_analytics.llm.columns import local_components, shingle_sets, text_chunks
+from clinic_analytics.llm.columns import (
+    by_part,
+    counter_rows,
+    local_components,
+    shingle_sets,
+    summed_counters,
+    text_chunks,
+    unpacked,
+)
 from clinic_analytics.llm.graph import components, stored
 
 WIDTH = 5
 # Counters that order shingles by frequency: a table of fixed size, whatever the corpus.
 COUNTER_BITS = 20
-SLICES = 64
 # Shingles of one block of a family, and index entries a task gathers before it passes them on.
 BLOCK_SHINGLES = 400_000
 GATHERED = 1_000_000
@@ -82,38 +89,15 @@ def _describe(batches):
             [batch.column("doc_id"), pa.array(sizes), pa.array(names), *rest], ["doc_id", "n", "name", "slice", "hits"]
         )
     if seen:
-        none = pa.nulls(SLICES, pa.int64())
-        hits = pa.array([x.tobytes() for x in counts.reshape(SLICES, -1)], pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(SLICES), pa.int32()), hits], ["doc_id", "n", "name", "slice", "hits"]
-        )
-
-
-def _add_hits(batches):
-    """Sum of the counters of each slice, added up as they stream in."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for k, hits in zip(batch.column("slice").to_pylist(), batch.column("hits")):
-            found = np.frombuffer(hits.as_buffer(), np.int64)
-            sums[k] = sums[k] + found if k in sums else found
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-        ["slice", "hits"],
-    )
+        rows = counter_rows(counts)
+        none = pa.nulls(len(rows), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, *rows.columns], ["doc_id", "n", "name", "slice", "hits"])
 
 
 def shingle_order(described: DataFrame) -> np.ndarray:
     """Rank of each counter, rare ones first, as one table of fixed size (2 MB)."""
-    parts = (
-        described.where("slice is not null")
-        .select("slice", "hits")
-        .repartition(SLICES, "slice")
-        .mapInArrow(_add_hits, "slice int, hits binary")
-    )
-    counts = np.zeros((SLICES, (1 << COUNTER_BITS) // SLICES), np.int64)
-    for k, hits in parts.collect():
-        counts[k] = np.frombuffer(hits, np.int64)
-    return (np.log2(counts.ravel() + 1.0) * 1000).astype(np.uint16)
+    counts = summed_counters(described.where("slice is not null"), 1 << COUNTER_BITS)
+    return (np.log2(counts + 1.0) * 1000).astype(np.uint16)
 
 
 def index_entries(shingles: np.ndarray, order: np.ndarray, percent: int) -> np.ndarray:
@@ -139,12 +123,7 @@ def _index(batches, order, parts: int, percent: int):
 
     def packed():
         entries = np.concatenate(held)
-        part = (entries["shingle"] % np.uint64(parts)).astype(np.int32)
-        by_part = np.argsort(part, kind="stable")
-        entries, part = entries[by_part], part[by_part]
-        cuts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        blobs = [x.tobytes() for x in np.split(entries, cuts[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array(blobs, pa.binary())], ["part", "entries"])
+        return by_part(entries["shingle"] % np.uint64(parts), entries)
 
     for batch in batches:
         for _, shingles in _sets(batch):
@@ -182,7 +161,7 @@ def _stars(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _meet(batches):
-    held = [np.frombuffer(x.as_buffer(), ENTRY) for batch in batches for x in batch.column("entries")]
+    held = [unpacked(batch.column("entries"), ENTRY)[0] for batch in batches]
     if held:
         yield _stars(*meeting(np.concatenate(held)))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_analytics.llm import decontaminate, jaccard, packing, secrets, tokens, toxicity
+from clinic_analytics.llm import decontaminate, jaccard, packing, pages, scoring, secrets, tokens, toxicity
 from clinic_analytics.session import scratch_path
 
 
@@ -67,3 +67,14 @@ def token_records(spark: SparkSession, root: str, tokenizer: str | None = None,
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return decontaminate.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return pages.extract_text(table(spark, root, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document; fold 2 of 7 is held out from learning."""
+    scored = scoring.score_documents(table(spark, root, "documents"), fold_of("doc_id", 7) != 2)
+    return scored.withColumn("learns", ~F.col("learns")).withColumnRenamed("learns", "held_out")
