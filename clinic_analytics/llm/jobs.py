@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_analytics.llm import decontaminate, jaccard, packing, pages, scoring, secrets, tokens, toxicity
+from clinic_analytics.llm import decontaminate, jaccard, packing, pages, scoring, secrets, tokens, toxicity, vectors
 from clinic_analytics.session import scratch_path
 
 
+# Score from which a document counts as toxic.
+TOXIC = 0.3
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -36,7 +40,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     documents = table(spark, root, "documents")
     scored = toxicity.score(documents, toxicity_lexicon(documents, table(spark, root, "labels")))
     return scored.select(
-        "doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+        "doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )
 
 
@@ -78,3 +82,8 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document; fold 2 of 7 is held out from learning."""
     scored = scoring.score_documents(table(spark, root, "documents"), fold_of("doc_id", 7) != 2)
     return scored.withColumn("learns", ~F.col("learns")).withColumnRenamed("learns", "held_out")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more, and the groups they form."""
+    return vectors.link_vectors(table(spark, root, "embeddings"))

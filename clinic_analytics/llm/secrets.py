@@ -200,12 +200,8 @@ def learn(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network | Non
     return train(first(1), first(0))
 
 
-def spans(text: str, network: Network | None) -> list[Span]:
-    """All findings of one text in order of start and kind."""
-    return next(_spans_of([text], network))
-
-
-def _spans_of(texts, network: Network | None):
+def spans(texts: list[str], network: Network | None):
+    """The findings of each text in order of start and kind."""
     rows, windows = [], []
     for text in texts:
         runs = long_runs(text)
@@ -228,7 +224,7 @@ def digest(found: list[Span]) -> str:
 
 def _scan(batches, network: Network | None):
     for batch in batches:
-        rows = list(_spans_of([x.as_py() or "" for x in batch.column("text")], network))
+        rows = list(spans([x.as_py() or "" for x in batch.column("text")], network))
         counts = [pa.array([sum(s[2] == k for s in row) for row in rows], pa.int64()) for k in range(3)]
         base = [hashlib.sha256(digest([s for s in row if s[2] < 3]).encode()).hexdigest() for row in rows]
         yield pa.RecordBatch.from_arrays(
@@ -258,3 +254,23 @@ def mask(text: str, found: list[Span], mark: str = "[secret]") -> str:
             parts += [text[at:a], mark]
         at = max(at, b)
     return "".join([*parts, text[at:]])
+
+
+def _redact(batches, network: Network | None):
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        masked = [x if x is None else mask(x, own) for x, own in zip(texts, spans([x or "" for x in texts], network))]
+        columns = dict(zip(batch.schema.names, batch.columns))
+        columns["text"] = pa.array(masked, batch.schema.field("text").type)
+        if "n_chars" in columns:
+            lengths = [n if a == b else len(b) for n, a, b in zip(columns["n_chars"].to_pylist(), texts, masked)]
+            columns["n_chars"] = pa.array(lengths, batch.schema.field("n_chars").type)
+        yield pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema)
+
+
+def redact(documents: DataFrame, network: Network | None) -> DataFrame:
+    """``documents`` with every finding in ``text`` masked and ``n_chars``, if there is one, brought up to date.
+
+    Other columns, null texts and texts without findings stay as they are.
+    """
+    return documents.mapInArrow(lambda x: _redact(x, network), documents.schema)

@@ -218,16 +218,30 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> tuple[float, flo
     return tuple(float(v) for v in w)
 
 
+def _scores(texts: pa.Array, automaton: ahocorasick.Automaton, coefficients: tuple[float, float, float]) -> np.ndarray:
+    rows = np.array([(1.0, *measure(_text(x), automaton)) for x in texts]).reshape(-1, 3)
+    return 1 / (1 + np.exp(-(rows @ np.array(coefficients))))
+
+
 def _score(batches, lexicon: Lexicon):
-    automaton, (bias, a, b) = lexicon.automaton(), lexicon.coefficients
+    automaton = lexicon.automaton()
     for batch in batches:
-        rows = np.array([measure(_text(x), automaton) for x in batch.column("text")]).reshape(-1, 2)
-        scores = 1 / (1 + np.exp(-(bias + rows @ np.array([a, b]))))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*batch.schema.names[:-1], "score"])
+        scores = _scores(batch.column("text"), automaton, lexicon.coefficients)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+
+
+def _keep(batches, lexicon: Lexicon, limit: float):
+    automaton = lexicon.automaton()
+    for batch in batches:
+        yield batch.filter(pa.array(_scores(batch.column("text"), automaton, lexicon.coefficients) < limit))
+
+
+def score(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """(doc_id, score) with a score from 0 to 1 for every row; a null text scores like an empty one."""
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(lambda x: _score(x, lexicon), "doc_id long, score double")
 
 
-def score(documents: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns in ``keep`` and ``score`` (0 to 1) for every row; a null text scores like an empty one."""
-    rows = documents.select(*keep, F.col("text").cast("string").alias("text"))
-    kind = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in rows.schema[: len(keep)])
-    return rows.mapInArrow(lambda x: _score(x, lexicon), f"{kind}, score double")
+def without_toxic(documents: DataFrame, lexicon: Lexicon, limit: float) -> DataFrame:
+    """The rows of ``documents``, all columns as they are, whose score is below ``limit``."""
+    return documents.mapInArrow(lambda x: _keep(x, lexicon, limit), documents.schema)
