@@ -32,13 +32,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
-    code = np.arange(256)
-    lowered = np.where((code >= 65) & (code <= 90), code + 32, code)
-    return mix((lowered + 1).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-
-
-_VALUES = _byte_values()
+_code = np.arange(256)
+# A random number for each byte as it is, and with A-Z in lower case.
+BYTES = mix((_code + 1).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+LOWERED = BYTES[np.where((_code >= 65) & (_code <= 90), _code + 32, _code)]
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -87,15 +84,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = LOWERED) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every lower-cased word, and the number of words before each text (and in all)."""
     starts, ends, bounds = word_spans(data, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), bounds
-    up, down = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), bounds
+    return span_hashes(data, starts, ends), bounds
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> Iterator[np.ndarray]:

@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinic_analytics.llm.columns import text_chunks
+from clinic_analytics.llm.columns import BYTES, LOWERED, span_hashes, text_chunks, word_spans
 
-# Ids gathered in one record, and distinct words a task remembers the ids of.
+# Ids gathered in one record, and distinct pieces of text a Python worker remembers the ids of.
 RECORD_IDS = 2_000_000
-KNOWN_WORDS = 500_000
+KNOWN_PIECES = 1_000_000
 SAMPLE = 256
 RECORD = "first_doc long, n_docs long, n_ids long, width int, docs binary, ends binary, ids binary"
 
@@ -85,50 +85,106 @@ class EliasFano:
 
 
 class Encoder:
-    """Ids of whole texts; each distinct word between white space is tokenized once.
+    """Ids of whole texts; each distinct piece of text is tokenized once and remembered.
 
-    Right for tokenizers whose tokens never hold or depend on white space.
+    Pieces are words between white space and the punctuation that ends them.
+    That is right for tokenizers that never join those; others are refused.
     """
 
-    END = b"\n"
+    SLOTS = 1 << 21
 
     def __init__(self, tokenizer: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+        plain, parts, capitals = self._ids(["some words, and more", "some", "words", ",", "and", "more"]), [], self._ids(["Some WORDS", "some words"])
+        for part in plain[1:]:
+            parts += part
+        if plain[0] != parts:
+            raise ValueError("this tokenizer joins words with white space or punctuation")
+        self.values = LOWERED if capitals[0] == capitals[1] else BYTES
         self._forget()
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _forget(self) -> None:
-        self.known = {self.END: 0}
-        self.ids, self.lengths = np.array([self.end_id], self.dtype), np.array([1])
-        self.starts = np.array([0])
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        found = [x.ids for x in found]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.lengths = np.concatenate((self.lengths, [len(x) for x in found]))
-        self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], self.dtype)))
+        self.names, self.codes = np.zeros(self.SLOTS, np.uint64), np.zeros(self.SLOTS, np.int32)
+        # Piece 0 is the end of a document.
+        self.ids, self.starts, self.lengths = np.array([self.end_id], self.dtype), np.zeros(1, np.int64), np.ones(1, np.int64)
+
+    def _find(self, names: np.ndarray) -> np.ndarray:
+        """The number of each piece, 0 for unknown ones."""
+        slot = (names >> np.uint64(43)).astype(np.int64)
+        codes = self.codes[slot]
+        other = np.flatnonzero((codes > 0) & (self.names[slot] != names))
+        while len(other):
+            slot[other] = (slot[other] + 1) % self.SLOTS
+            codes[other] = self.codes[slot[other]]
+            other = other[(codes[other] > 0) & (self.names[slot[other]] != names[other])]
+        return codes
+
+    def _learn(self, names: np.ndarray, pieces: list[str]) -> None:
+        ids, lengths = [self.ids], [self.lengths]
+        for k in range(0, len(pieces), 2000):
+            found = self._ids(pieces[k : k + 2000])
+            lengths.append(np.array([len(x) for x in found], np.int64))
+            ids.append(np.fromiter((i for x in found for i in x), self.dtype))
+        codes = np.arange(len(self.lengths), len(self.lengths) + len(pieces), dtype=np.int32)
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
+        slot = (names >> np.uint64(43)).astype(np.int64)
+        while len(names):
+            free = self.codes[slot] == 0
+            self.names[slot[free]], self.codes[slot[free]] = names[free], codes[free]
+            left = self.names[slot] != names
+            names, codes, slot = names[left], codes[left], (slot[left] + 1) % self.SLOTS
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id, and the number of ids of each."""
-        words, counts = [], []
-        for a, b in zip(offsets[:-1], offsets[1:]):
-            own = data[a:b].tobytes().split()
-            words += own
-            words.append(self.END)
-            counts.append(len(own) + 1)
-        if len(self.known) > KNOWN_WORDS:
-            self._forget()
-        if new := list(set(words).difference(self.known)):
-            self._learn(new)
-        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        starts, ends, bounds = word_spans(data, offsets)
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
+        if b"<|" not in data.tobytes():  # which may begin a token of its own
+            last = np.maximum.accumulate(np.where(_PUNCTUATION[data], -1, np.arange(len(data)))) if len(data) else data
+            cut = np.maximum(last[ends - 1] + 1, starts)
+            before, two = data[cut - 1], data[cut - 2]
+            letter = _LETTER[before] | (two == 0xC3) & (before != 0x97) & (before != 0xB7)
+            split = np.flatnonzero((cut > starts) & (cut < ends) & letter)
+            at = split + 1
+            starts, text = np.insert(starts, at, cut[split]), np.insert(text, at, text[split])
+            ends = np.insert(ends, split, cut[split])
+        names = span_hashes(data, starts, ends, self.values)
+        codes = self._find(names)
+        if len(new := np.flatnonzero(codes == 0)):
+            if len(self.lengths) + len(new) > KNOWN_PIECES:
+                self._forget()
+                new = np.arange(len(names))
+            fresh, first = np.unique(names[new], return_index=True)
+            first = new[first]
+            self._learn(fresh, [data[a:b].tobytes().decode() for a, b in zip(starts[first], ends[first])])
+            codes[new] = self._find(names[new])
+        close = np.searchsorted(text, np.arange(len(offsets) - 1), "right")
+        codes = np.insert(codes, close, 0)
         lengths = self.lengths[codes]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[codes] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.diff(np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))])
+        upto = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.starts[codes] - (upto - lengths), lengths) + np.arange(upto[-1] if len(upto) else 0)]
+        return ids, np.diff(upto[close + np.arange(len(close))], prepend=0)
+
+
+_code = np.arange(128, dtype=np.uint8).tobytes().decode()
+_LETTER = np.array([c.isalnum() for c in _code] + [False] * 128)
+_PUNCTUATION = np.array([c.isprintable() and not c.isalnum() and c != " " for c in _code] + [False] * 128)
+# Encoders of this Python worker, which serves many tasks.
+_encoders: dict[tuple[int, int], Encoder] = {}
+
+
+def _encoder(tokenizer: str, end_id: int) -> Encoder:
+    key = (zlib.crc32(tokenizer.encode()), end_id)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(tokenizer, end_id)
+    return _encoders[key]
 
 
 def _record(docs: list, sizes: list, ids: list) -> pa.RecordBatch:
@@ -143,7 +199,7 @@ def _record(docs: list, sizes: list, ids: list) -> pa.RecordBatch:
 
 
 def _records(batches, tokenizer, end_id: int):
-    encoder, docs, sizes, ids, waiting = Encoder(tokenizer.value, end_id), [], [], [], 0
+    encoder, docs, sizes, ids, waiting = _encoder(tokenizer.value, end_id), [], [], [], 0
     for batch in batches:
         numbers = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for first, data, offsets in text_chunks(batch.column("text")):
