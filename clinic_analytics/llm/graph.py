@@ -45,3 +45,17 @@ def components(edges: DataFrame, label: str = "components") -> DataFrame:
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
+
+
+def only_likely(rows: DataFrame, ids: DataFrame, key: str, bits: int = 24) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``ids``, so that a join with them shuffles less.
+
+    The ids are marked in a table of 2**``bits`` bits, broadcast as at most
+    2**(``bits`` - 6) rows whatever their number.  All rows with a marked key pass.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(1 << bits))
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    marks = ids.select(slot.alias("slot")).select(F.shiftright("slot", 6).alias("word"), bit.alias("bit"))
+    marks = marks.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = rows.withColumn("slot", slot).withColumn("word", F.shiftright("slot", 6)).join(F.broadcast(marks), "word")
+    return marked.where(F.expr("bits & shiftleft(1L, cast(slot & 63 as int)) <> 0")).select(rows.columns)

@@ -38,7 +38,7 @@ from clinic_analytics.llm.columns import (
     text_chunks,
     unpacked,
 )
-from clinic_analytics.llm.graph import components, stored
+from clinic_analytics.llm.graph import components, only_likely, stored
 
 WIDTH = 5
 # Counters that order shingles by frequency: a table of fixed size, whatever the corpus.
@@ -270,9 +270,10 @@ def jaccard_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     members = families.union(roots.select("root", "root")).join(one_each.withColumnRenamed("name", "node"), "node")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
+    members = members.join(blocks, "root").select("doc_id", "root", own.alias("own"), "blocks")
+    members = stored(members, "jaccard-members")
     dealt = (
-        stored(members.join(blocks, "root").select("doc_id", "root", own.alias("own"), "blocks"), "jaccard-members")
-        .join(texts, "doc_id")
+        members.join(only_likely(texts, members, "doc_id"), "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.col("root").alias("family"), F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "text")
     )
