@@ -110,8 +110,11 @@ class RecurrentModel:
         result[order] = total
         return result
 
-    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 24, rate: float = 0.01, passes: int = 2) -> None:
-        """Adam over windows of parallel streams; the state goes on from window to window."""
+    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 24, rate: float = 0.01, updates: int = 600) -> None:
+        """Adam over windows of parallel streams; the state goes on from window to window.
+
+        The texts are read twice, or as often as it takes for ``updates`` steps.
+        """
         symbols = np.concatenate([np.array([self.end]), *[np.append(x, self.end) for x in texts]]).astype(np.int64)
         length = (len(symbols) - 1) // streams
         if length < 1:
@@ -120,7 +123,9 @@ class RecurrentModel:
         targets = symbols[1 : streams * length + 1].reshape(streams, length)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        steps, total = 0, passes * -(-length // window)
+        windows = -(-length // window)
+        passes = max(2, -(-updates // windows))
+        steps, total = 0, passes * windows
         for _ in range(passes):
             h = np.zeros((streams, self.size), np.float32)
             for at in range(0, length, window):
