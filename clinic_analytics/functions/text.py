@@ -68,7 +68,7 @@ def prefix_xor(name: Column, surname: Column, prefixes: Sequence[str] = DEFAULT_
 
 def rtrim_spaces(col: Column) -> Column:
     """Remove trailing spaces only, as SQL does when it checks a length limit."""
-    return F.regexp_replace(col, " +$", "")
+    return F.rtrim(col)
 
 
 def _fold(value: str | None) -> str | None:
@@ -205,7 +205,7 @@ def address_parts(address: Column) -> dict[str, Column]:
     parts = F.split(address, ", ")
     n = F.size(parts)
     last = F.element_at(parts, -1)
-    ok = address.isNotNull() & (n >= 3) & last.rlike(r"^[A-Z]{2} [0-9]{5}$")
+    ok = address.isNotNull() & (n >= 3) & last.rlike(r"^[A-Z]{2} [0-9]{5}\z")
     null = F.lit(None).cast("string")
     return {
         "street": F.when(ok, F.array_join(F.slice(parts, 1, n - 2), ", ")).otherwise(null),

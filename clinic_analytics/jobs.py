@@ -18,6 +18,7 @@ from clinic_analytics.plans import activity, approx, billing, forecast, generate
 from clinic_analytics.session import scratch_path
 from clinic_analytics.sources.export import insert_statements, write_insert_statements
 from clinic_analytics.sources.tables import open_tables
+from clinic_analytics.sources.writers import write_tables
 
 
 # ---------------------------------------------------------------- reports
@@ -368,10 +369,10 @@ def ingest_hospital_tables(spark: SparkSession, root: str, target_root: str | No
 
 
 def insert_statement_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write person rows as INSERT statements, one per line, and return the lines as written."""
-    target = out or scratch_path(spark, "person-inserts")
-    write_insert_statements(insert_statements(open_tables(spark, root)["person"], "person"), target)
-    return spark.read.text(target).select(F.col("value").alias("statement"))
+    """Write person rows as INSERT statements, one per line, and return the statements."""
+    statements = insert_statements(open_tables(spark, root)["person"], "person")
+    write_insert_statements(statements, out or scratch_path(spark, "person-inserts"))
+    return statements
 
 
 def merge_appointment_feed(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
@@ -396,10 +397,13 @@ def frequent_patient_forecast(spark: SparkSession, root: str, as_of: dt.date = R
 PEOPLE_PER_SCALE = 247_100
 
 
-def generate_hospital_dataset(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Generate tables as large as the ones under ``root``, drawing names from its
-    ``person`` table, and return their row counts."""
+def generate_hospital_dataset(spark: SparkSession, root: str, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Write generated tables as large as the ones under ``root``, with names from its
+    ``person`` table, to ``out`` (by default a new folder under the shared
+    checkpoint folder), and return the row counts of what was written."""
     person = open_tables(spark, root)["person"]
     scale = person.count() / PEOPLE_PER_SCALE
     tables = generate.generate(spark, scale=scale, seed=seed, name_pool=person, extended=True)
-    return generate.row_counts(tables)
+    target = out or scratch_path(spark, "generated")
+    write_tables(tables, target)
+    return generate.row_counts({name: spark.read.parquet(f"{target}/{name}.parquet") for name in tables})

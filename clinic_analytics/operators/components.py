@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clinic_analytics.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest node id of each node's component.
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst``.  Edge
@@ -44,7 +44,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         .distinct()
     )
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (
             both.join(labels.select(F.col("id").alias("dst"), "label"), "dst", "inner")
             .groupBy(F.col("src").alias("id"))
@@ -65,7 +65,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         if changed.limit(1).count() == 0:
             return new_labels.withColumnRenamed("label", "component")
         labels = new_labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

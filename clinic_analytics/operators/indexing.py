@@ -9,6 +9,7 @@ partition.  Only one row per partition ever reaches a single task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +35,16 @@ def _numbered(df: DataFrame) -> DataFrame:
 
 
 def file_order_index(df: DataFrame) -> DataFrame:
-    """Add ``_row``: the 0-based position of each row in scan (file) order."""
-    return _numbered(df)
+    """Add ``_row``: the 0-based position of each row, files by name and rows as they stand in them.
+
+    Rows that do not come straight from files are numbered as they are read.
+    """
+    try:
+        placed = df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+        placed.schema
+    except AnalysisException:
+        return _numbered(df)
+    return _numbered(placed.orderBy("_file", "_at")).drop("_file", "_at")
 
 
 def dense_index(df: DataFrame, order: list[Column], start: int = 0) -> DataFrame:

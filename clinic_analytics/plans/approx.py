@@ -23,13 +23,12 @@ def approx_distinct_patients_per_doctor_month(appointment: DataFrame, lg_k: int
     """Estimated distinct patients per doctor and month, from one pass over the rows.
 
     Copies of an appointment name the same patient, so no de-duplication by
-    ``app_id`` is needed for a distinct count of patients.
+    ``app_id`` is needed for a distinct count of patients.  A month in which a
+    doctor saw no known patient has an estimate of 0.
     """
-    rows = appointment.where(
-        F.col("doctor_id").isNotNull() & F.col("app_time").isNotNull() & F.col("patient_id").isNotNull()
-    )
+    rows = appointment.where(F.col("doctor_id").isNotNull() & F.col("app_time").isNotNull())
     return rows.groupBy("doctor_id", month_of(F.col("app_time")).alias("month")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)).alias("patients_est")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)), F.lit(0)).alias("patients_est")
     )
 
 

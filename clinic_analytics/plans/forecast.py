@@ -2,9 +2,9 @@
 
 Both are plain aggregations, so they scale like the other reports:
 
-* weekly volume per doctor is fitted by least squares on the recent weeks;
-  weeks without visits count as zeros, which only changes constant sums, so
-  no zero rows are materialised;
+* weekly volume per doctor is a weighted mean over the whole history; weeks
+  without visits only change the sum of weights, so no zero rows are
+  materialised;
 * a patient is expected to meet the frequent-visit rule next month when most
   of their recent weeks already had two or more visits.
 """
@@ -29,53 +29,34 @@ def appointment_volume_forecast(
     staff: DataFrame,
     as_of: dt.date | None = None,
     horizon: int = 8,
-    history: int = 26,
-    recent: int = 8,
+    half_life: float = 2.0,
 ) -> DataFrame:
-    """Expected appointments per doctor for each of the next ``horizon`` weeks.
+    """Expected appointments per doctor for each of the next ``horizon`` full weeks.
 
-    Weeks start on Monday.  The last ``history`` complete weeks before the week
-    of ``as_of`` are fitted with a straight line; the forecast is the mean of
-    the line's extrapolation and the average of the last ``recent`` weeks,
-    never below zero.  Columns: doctor_id, week (its Monday), forecast,
-    recent_mean, trend (change per week).
+    Weeks start on Monday.  The forecast is the weighted mean of all complete
+    weeks since the doctor's first visit, idle ones included; a week counts half
+    as much as one ``half_life`` weeks later.  Columns: doctor_id, week (its
+    Monday), forecast, weeks_known.
     """
-    this_week = _monday(as_date(as_of))
-    first = this_week - dt.timedelta(weeks=history)
-    apps = unique_appointments(time_window(appointment, "app_time", first, this_week), "doctor_id", "app_time")
+    as_of = as_date(as_of)
+    this_week = _monday(as_of)
+    next_week = this_week if this_week == as_of else this_week + dt.timedelta(weeks=1)
+    apps = unique_appointments(time_window(appointment, "app_time", None, this_week), "doctor_id", "app_time")
+    age = F.floor((F.datediff(F.lit(this_week), F.to_date("app_time")) - 1) / 7).cast("int")
+    keep = 0.5 ** (1 / half_life)
     weekly = (
-        apps.where(F.col("doctor_id").isNotNull())
-        .groupBy(
-            "doctor_id",
-            F.floor(F.datediff(F.to_date("app_time"), F.lit(first)) / 7).cast("int").alias("x"),
-        )
-        .agg(F.count(F.lit(1)).cast("double").alias("y"))
+        apps.where(F.col("doctor_id").isNotNull() & F.col("app_time").isNotNull())
+        .groupBy("doctor_id", age.alias("age"))
+        .agg(F.count(F.lit(1)).alias("y"))
         .join(role_ids(staff, "doctor", "doctor_id"), "doctor_id", "left_semi")
     )
-    n = float(history)
-    sx = sum(range(history))
-    sxx = sum(i * i for i in range(history))
-    fit = weekly.groupBy("doctor_id").agg(
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.when(F.col("x") >= history - recent, F.col("y")).otherwise(0.0)).alias("recent_sum"),
-    )
-    slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(n)
-    fitted = fit.select(
-        "doctor_id",
-        slope.alias("trend"),
-        intercept.alias("level"),
-        (F.col("recent_sum") / F.lit(float(recent))).alias("recent_mean"),
+    level = weekly.groupBy("doctor_id").agg(
+        F.sum(F.col("y") * F.pow(F.lit(keep), F.col("age"))).alias("total"), (F.max("age") + 1).alias("weeks_known")
     )
-    ahead = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    line = F.col("level") + F.col("trend") * (F.lit(history - 1) + F.col("h"))
+    weights = (1 - F.pow(F.lit(keep), F.col("weeks_known"))) / (1 - keep)
+    ahead = level.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("h"))
     return ahead.select(
-        "doctor_id",
-        F.date_add(F.lit(this_week), (F.col("h") - 1) * 7).alias("week"),
-        F.greatest(F.lit(0.0), (line + F.col("recent_mean")) / 2.0).alias("forecast"),
-        "recent_mean",
-        "trend",
+        "doctor_id", F.date_add(F.lit(next_week), F.col("h") * 7).alias("week"), (F.col("total") / weights).alias("forecast"), "weeks_known"
     )
 
 

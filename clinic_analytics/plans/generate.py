@@ -184,7 +184,7 @@ def gen_people(plan: GenerationPlan, name_pool: DataFrame | None = None) -> Data
     ids = plan.spark.range(1, plan.staff_count + plan.counts["patients"] + 1).select(F.col("id").alias("person_id"))
     pid = F.col("person_id")
     is_staff = pid <= plan.staff_count
-    age_days = F.when(is_staff, 25 * 365 + pick(seed, "age", pid, 40 * 365)).otherwise(pick(seed, "age", pid, 100 * 365))
+    age_days = F.when(is_staff, 25 * 365 + pick(seed, "age", pid, 40 * 365)).otherwise(15 * 366 + pick(seed, "age", pid, 100 * 365))
     people = ids.select(
         "person_id",
         F.format_string(
@@ -254,17 +254,24 @@ def gen_price_lists(plan: GenerationPlan) -> dict[str, DataFrame]:
 
 
 def gen_appointments(plan: GenerationPlan) -> DataFrame:
-    """Appointments in order of entry over 13 years; a tenth in the emergency room with doctor 1."""
+    """Appointments in order of entry over 13 years; a tenth in the emergency room with doctor 1.
+
+    In the last 90 days half of the visits are those of a few patients who come
+    about daily.
+    """
     seed, aid, n_app = plan.seed, F.col("id"), plan.counts["appointments"]
     app_seconds = (aid - 1) * F.lit(plan.span / n_app) + pick(seed, "jit", aid, 3600)
     emergency = pick(seed, "er", aid, 10) == 0
+    recent = 90 * 86_400
+    regulars = max(1, int(n_app * recent / plan.span / 2 / 90))
+    regular = (app_seconds > plan.span - recent) & (pick(seed, "regular", aid, 2) == 0)
     return plan.spark.range(1, n_app + 1).select(
         aid.alias("app_id"),
         _ts(plan.start, F.floor(app_seconds / 900) * 900).alias("app_time"),
         F.when(emergency, F.lit("ER"))
         .otherwise(F.format_string("%d%02d", pick(seed, "floor", aid, 6) + 1, pick(seed, "room", aid, 30) + 1))
         .alias("room"),
-        plan.patient_id("patient", aid).alias("patient_id"),
+        plan.patient_id("patient", F.when(regular, -1 - pick(seed, "which", aid, regulars)).otherwise(aid)).alias("patient_id"),
         F.when(emergency, F.lit(1).cast("long")).otherwise(plan.role_id("doctor", "doctor", aid)).alias("doctor_id"),
         F.when(pick(seed, "hasnurse", aid, 100) < 65, plan.role_id("nurse", "nurse", aid)).alias("nurse_id"),
         F.when(pick(seed, "hasrec", aid, 100) < 88, plan.role_id("receptionist", "rec", aid)).alias("rec_id"),
@@ -272,9 +279,9 @@ def gen_appointments(plan: GenerationPlan) -> DataFrame:
 
 
 def gen_charts(plan: GenerationPlan, patient: DataFrame, person: DataFrame) -> DataFrame:
-    """One chart per patient, opened between birth and the report date (one equi-join for births)."""
+    """One chart per patient, opened between birth and the first visits and notes (one equi-join for births)."""
     births = person.select(F.col("person_id").alias("chart_id"), "date_of_birth")
-    days_alive = F.greatest(F.lit(1), F.datediff(F.lit(plan.as_of), "date_of_birth"))
+    days_alive = F.greatest(F.lit(1), F.datediff(F.lit(plan.start.date()), "date_of_birth"))
     opened = F.date_add("date_of_birth", pick(plan.seed, "chart", F.col("chart_id"), days_alive).cast("int"))
     return patient.select(F.col("person_id").alias("chart_id")).join(births, "chart_id").select(
         "chart_id", F.date_format(opened, "yyyy-MM-dd").alias("start_date")

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinic_analytics.functions.text import rtrim_spaces
-from clinic_analytics.operators.core import mark_unique
 from clinic_analytics.operators.keys import flag_membership, orphan_values, parent_keys
-from clinic_analytics.operators.indexing import cut_in_batches, dense_index
+from clinic_analytics.operators.indexing import cut_in_batches, dense_index, file_order_index
 from clinic_analytics.plans.quality import conform_chart_start_dates, conform_types
 from clinic_analytics.schema import LOAD_ORDER, TABLES
 from clinic_analytics.sources import files
@@ -65,7 +64,7 @@ def ingest_hospital_tables(spark: SparkSession, source_root: str, target_root: s
             )
             df = conformed.where(~F.col("rejected")).select("chart_id", "start_date")
         elif name == "appointment":
-            df = mark_unique(with_app_month(df.dropDuplicates(["app_id"])), "app_id")
+            df = with_app_month(df.dropDuplicates(["app_id"]))
             partition_by = ("app_month",)
         out = table_path(target_root, name)
         write_table(df, out, partition_by)
@@ -129,14 +128,23 @@ def append_rows(spark: SparkSession, batch: DataFrame, table_path_: str, name: s
     spec = TABLES[name]
     typed, unconvertible = conform_types(batch, name)
     stored = spark.read.parquet(table_path_) if files.exists(spark, table_path_) else None
+    misfits = 0
+    if stored is not None:  # an ingested table may hold stricter types than the declared ones
+        kinds = {c: stored.schema[c].dataType for c in spec.column_names if stored.schema[c].dataType != typed.schema[c].dataType}
+        fits = typed.select("*", *[F.col(c).try_cast(kind).alias(f"_{c}") for c, kind in kinds.items()])
+        misfit = reduce(lambda a, b: a | b, [F.col(c).isNotNull() & F.col(f"_{c}").isNull() for c in kinds], F.lit(False))
+        misfits = fits.where(misfit).count() if kinds else 0
     stored_keys = stored.select(*spec.key) if stored is not None else None
     checked = batch_violations(typed, name, stored_keys, tables)
     summary = checked.agg(F.count(F.lit(1)).alias("rows"), F.count_if("violates").alias("bad")).first()
     failed = unconvertible.count()
-    rows, bad = int(summary["rows"]) + failed, int(summary["bad"]) + failed
+    # Misfits are counted among the batch's rows already.
+    rows, bad = int(summary["rows"]) + failed, min(int(summary["rows"]), int(summary["bad"]) + misfits) + failed
     accepted = bad == 0
     if accepted:
         out = typed.select(*spec.column_names)
+        if stored is not None:
+            out = out.select(*[F.col(c).cast(stored.schema[c].dataType).alias(c) for c in spec.column_names])
         if stored is not None and "app_month" in stored.columns:
             with_app_month(out).write.mode("append").partitionBy("app_month").parquet(table_path_)
         else:
@@ -176,7 +184,7 @@ def merge_appointment_feed(spark: SparkSession, feed: DataFrame, target_path: st
     target = VersionedTable(spark, target_path, feed.select(*cols).schema)
     for b in range(batches):
         upsert(target, staged.where(F.col("_batch") == b), "app_id", order_col="_row")
-    return mark_unique(target.read(), "app_id")
+    return target.read()
 
 
 def resume_appointment_load(
@@ -189,24 +197,32 @@ def resume_appointment_load(
 ) -> DataFrame:
     """Append the feed batch by batch, skipping keys already loaded, resuming from recorded progress.
 
-    The number of the last finished batch is recorded in ``progress_path``
-    after each batch.  A run stopped after writing a batch but before
-    recording it repeats that batch on restart; its keys are then already
-    loaded and are skipped, so no row is doubled or lost.  ``after_write`` is
-    called with the batch number between the write and the progress record.
+    The number of feed rows done is recorded in ``progress_path`` after each
+    batch, so a feed that has grown since goes on where the last run stopped.
+    A run stopped after writing a batch but before recording it repeats that
+    batch on restart; its keys are then already loaded and are skipped.  Rows
+    that a new or changed file brought in before the recorded position are
+    found by their keys and loaded with the last batch, so no row is doubled or
+    lost.  ``after_write`` is called with the batch number between the write and
+    the progress record.
     """
     cols = TABLES["appointment"].column_names
-    staged = cut_in_batches(feed.select(*cols), batches)
+    staged = file_order_index(feed.select(*cols))
     recorded = files.read_marker(spark, progress_path)
-    done = json.loads(recorded)["batch"] if recorded else -1
-    for b in range(done + 1, batches):
-        rows = mark_unique(staged.where(F.col("_batch") == b).select(*cols).dropDuplicates(["app_id"]), "app_id")
+    done, total = json.loads(recorded)["rows"] if recorded else 0, staged.count()
+    size = max(1, -(-total // batches))
+    for b in range(done // size, max(done // size + 1, -(-total // size))):
+        end = (b + 1) * size
+        last = end >= total
+        part = staged if last else staged.where((F.col("_row") >= done) & (F.col("_row") < end))
+        rows = part.select(*cols).dropDuplicates(["app_id"])
         if files.exists(spark, table_path_):
             loaded = spark.read.parquet(table_path_).select("app_id")
             rows = rows.join(loaded, "app_id", "left_anti")
         rows.write.mode("append").parquet(table_path_)
         if after_write is not None:
             after_write(b)
-        files.write_marker(spark, progress_path, json.dumps({"batch": b}))
+        done = min(end, total)
+        files.write_marker(spark, progress_path, json.dumps({"rows": done}))
     return spark.read.parquet(table_path_)
 

@@ -269,11 +269,11 @@ def validate_person_records(person: DataFrame, as_of: dt.date | None = None) ->
     """Format checks per person: ssn_ok, name_ok, dob_ok."""
     as_of = as_date(as_of)
     ssn_ok = F.when(F.col("ssn").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.col("ssn").rlike(r"^9[0-9]{2}-[0-9]{2}-[0-9]{4}$")
+        F.col("ssn").rlike(r"^9[0-9]{2}-[0-9]{2}-[0-9]{4}\z")
     )
 
     def clean(c):
-        return F.col(c).isNotNull() & (F.col(c) != "") & ~F.col(c).rlike(r"(?U)^\s|\s$")
+        return F.col(c).isNotNull() & (F.col(c) != "") & ~F.col(c).rlike(r"(?U)^\s|\s\z")
 
     age = completed_years(F.col("date_of_birth"), F.lit(as_of))
     dob_ok = F.coalesce(
@@ -303,7 +303,7 @@ def conform_chart_start_dates(medical_chart: DataFrame) -> DataFrame:
     """
     raw = F.col("start_date")
     trimmed = F.trim(raw)
-    shaped = trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$")
+    shaped = trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
     parsed = F.when(shaped, F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd"))
     return medical_chart.select(
         "chart_id",

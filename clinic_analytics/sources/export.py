@@ -51,6 +51,13 @@ def insert_statements(df: DataFrame, table: str, dialect: str = "postgresql") ->
     return df.select(F.concat(F.lit(head), F.concat_ws(", ", *values), F.lit(");")).alias("statement"))
 
 
-def write_insert_statements(statements: DataFrame, path: str) -> None:
-    """Write statements as a text file, one per line (replacing the folder)."""
-    statements.select("statement").write.mode("overwrite").text(path)
+def write_insert_statements(statements: DataFrame, path: str, dialect: str = "postgresql") -> None:
+    """Write statements as a text file, one per line (replacing the folder).
+
+    Line breaks inside values are written as SQL that yields them, so the file
+    keeps its lines and the database gets the same text.
+    """
+    line = F.col("statement")
+    for char, code, escape in (("\n", 10, "\\n"), ("\r", 13, "\\r")):
+        line = F.replace(line, F.lit(char), F.lit(escape if dialect == "mysql" else f"'||chr({code})||'"))
+    statements.select(line.alias("statement")).write.mode("overwrite").text(path)

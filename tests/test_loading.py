@@ -167,7 +167,7 @@ def test_late_entries_flag_rows_behind_the_running_mark(spark):
     assert carried == {1: True}
 
 
-def test_ingested_appointments_skip_the_copy_shuffle(spark, scratch, root):
+def test_copies_are_removed_after_unions(spark, scratch, root):
     from clinic_analytics.operators.core import unique_appointments
     from clinic_analytics.sources.tables import open_tables
 
@@ -175,10 +175,43 @@ def test_ingested_appointments_skip_the_copy_shuffle(spark, scratch, root):
     loading.ingest_hospital_tables(spark, root, out)
     typed = open_tables(spark, out)["appointment"]
     raw = open_tables(spark, root)["appointment"]
-    typed_plan = unique_appointments(typed, "doctor_id")._jdf.queryExecution().executedPlan().toString()
-    raw_plan = unique_appointments(raw, "doctor_id")._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in typed_plan and "Exchange" in raw_plan
-    assert unique_appointments(typed, "doctor_id").count() == unique_appointments(raw, "doctor_id").count()
+    both = typed.select(raw.columns).union(raw)
+    assert unique_appointments(both, "doctor_id").count() == raw.select("app_id").distinct().count()
+
+
+def test_resumed_load_takes_in_a_grown_feed(spark, scratch):
+    rows = spark.range(1, 201).selectExpr(
+        "id app_id", "timestamp_ntz'2026-01-01 08:00:00' app_time", "'101' room",
+        "id patient_id", "1L doctor_id", "cast(null as long) nurse_id", "cast(null as long) rec_id",
+    )
+
+    def stop(batch):
+        if batch == 3:
+            raise RuntimeError("stopped")
+
+    table, progress = f"{scratch}/grown", f"{scratch}/grown-progress"
+    with pytest.raises(RuntimeError):
+        loading.resume_appointment_load(spark, rows.where("app_id <= 100"), table, progress, after_write=stop)
+    loaded = loading.resume_appointment_load(spark, rows, table, progress)
+    assert sorted(r.app_id for r in loaded.collect()) == list(range(1, 201))
+
+
+def test_file_order_follows_names_and_rows(spark, scratch):
+    from clinic_analytics.operators.indexing import file_order_index
+
+    for k, n in enumerate((5, 4000, 300)):
+        spark.range(k * 10_000, k * 10_000 + n).coalesce(1).write.parquet(f"{scratch}/parts/p={k}")
+    feed = spark.read.parquet(f"{scratch}/parts/p=1")
+    assert [r.id for r in file_order_index(feed).orderBy("_row").collect()] == list(range(10_000, 14_000))
+
+
+def test_line_breaks_stay_in_exported_values(spark, scratch):
+    from clinic_analytics.sources.export import insert_statements, write_insert_statements
+
+    statements = insert_statements(spark.createDataFrame([(1, "a\nb")], "id long, note string"), "t")
+    assert statements.first()[0] == "INSERT INTO t (id, note) VALUES (1, 'a\nb');"
+    write_insert_statements(statements, f"{scratch}/lines")
+    assert [r[0] for r in spark.read.text(f"{scratch}/lines").collect()] == ["INSERT INTO t (id, note) VALUES (1, 'a'||chr(10)||'b');"]
 
 
 def test_reports_agree_on_raw_and_ingested_tables(spark, scratch, root):

@@ -33,7 +33,7 @@ def apps_pd(t):
 
 def test_distinct_patient_estimates_within_bounds(t, apps_pd):
     got = {(r["doctor_id"], r["month"]): r["patients_est"] for r in approx.approx_distinct_patients_per_doctor_month(t["appointment"]).collect()}
-    a = apps_pd.dropna(subset=["doctor_id", "patient_id", "app_time"])
+    a = apps_pd.dropna(subset=["doctor_id", "app_time"])
     a = a.assign(month=a["app_time"].dt.to_period("M").dt.start_time.dt.date)
     exact = a.groupby(["doctor_id", "month"])["patient_id"].nunique().to_dict()
     assert set(got) == set(exact)
@@ -223,7 +223,7 @@ def test_generator_is_deterministic_and_clean(spark):
     assert reports.doctor_slot_load(tables["appointment"], tables["staff"], tables["person"]).count() > 0
 
 
-def test_volume_forecast_beats_naive_on_held_out_weeks(t, apps_pd):
+def test_volume_forecast_beats_the_recent_mean_on_held_out_weeks(t, apps_pd):
     cut = dt.date(2026, 4, 6)
     fc = forecast.appointment_volume_forecast(t["appointment"], t["staff"], cut).toPandas()
     a = apps_pd.dropna(subset=["doctor_id"])
@@ -231,8 +231,9 @@ def test_volume_forecast_beats_naive_on_held_out_weeks(t, apps_pd):
     a = a.assign(week=(a["app_time"].dt.normalize() - pd.to_timedelta(a["app_time"].dt.weekday, unit="D")).dt.date)
     actual = a.groupby(["doctor_id", "week"]).size()
     err = sum(abs(r.forecast - actual.get((r.doctor_id, r.week), 0)) for r in fc.itertuples())
-    naive = sum(actual.get((r.doctor_id, r.week), 0) for r in fc.itertuples())
-    assert err < 0.5 * naive
+    before = apps_pd[(apps_pd["app_time"] >= pd.Timestamp(cut - dt.timedelta(weeks=4))) & (apps_pd["app_time"] < pd.Timestamp(cut))]
+    mean = before.groupby("doctor_id").size() / 4
+    assert err < sum(abs(mean.get(r.doctor_id, 0) - actual.get((r.doctor_id, r.week), 0)) for r in fc.itertuples())
 
 
 def test_frequent_patient_forecast_held_out(spark, t):

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinic_analytics.plans import billing, quality, reports
 from clinic_analytics.schema import TABLES
@@ -206,3 +207,15 @@ def test_chart_dates_conform(spark):
         5: (None, False),
         6: (None, True),
     }
+
+
+def test_values_that_end_in_a_line_break(spark):
+    from clinic_analytics.functions.text import address_parts, rtrim_spaces
+
+    person = spark.createDataFrame([(1, "912-34-5678\n", "Ann", "Lee", dt.date(1990, 1, 1))], "person_id long, ssn string, name string, surname string, date_of_birth date")
+    assert quality.validate_person_records(person).first()["ssn_ok"] is False
+    chart = spark.createDataFrame([(1, "2001-01-01\n")], "chart_id long, start_date string")
+    assert quality.conform_chart_start_dates(chart).first()["rejected"] is True
+    text = spark.createDataFrame([("1 A St, B, CA 12345\n", "ab  \n ")], "a string, b string")
+    row = text.select(address_parts(F.col("a"))["state"].alias("state"), F.length(rtrim_spaces(F.col("b"))).alias("n")).first()
+    assert (row["state"], row["n"]) == (None, 5)
