@@ -8,13 +8,14 @@ returns a DataFrame; nothing is collected.  The command line in
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
-from clinic_analytics.plans import activity, approx, billing, forecast, generate, loading, notes, people, quality, reports
+from clinic_analytics.plans import activity, approx, billing, forecast, generate, loading, notes, people, quality, records, reports
 from clinic_analytics.session import scratch_path
 from clinic_analytics.sources.export import insert_statements, write_insert_statements
 from clinic_analytics.sources.tables import open_tables
@@ -342,6 +343,17 @@ def care_team_components(spark: SparkSession, root: str) -> DataFrame:
     return people.care_team_components(open_tables(spark, root)["appointment"])
 
 
+def patient_records(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return records.patient_records(t["patient"], t["person"], t["appointment"], t["report"], t["invoice"])
+
+
+def research_extract(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Coded visits; without a ``secret`` a new one is drawn, so that nobody can link the codes."""
+    t = open_tables(spark, root)
+    return records.research_extract(t["appointment"], t["person"], secret or secrets.token_hex(16))
+
+
 # ---------------------------------------------------------------- sketches
 
 

@@ -5,8 +5,8 @@ Both are plain aggregations, so they scale like the other reports:
 * weekly volume per doctor is a weighted mean over the whole history; weeks
   without visits only change the sum of weights, so no zero rows are
   materialised;
-* a patient is expected to meet the frequent-visit rule next month when most
-  of their recent weeks already had two or more visits.
+* a patient is expected to meet the frequent-visit rule next month when nearly
+  all of their weeks, recent ones above all, already had two or more visits.
 """
 
 from __future__ import annotations
@@ -64,33 +64,34 @@ def frequent_patient_forecast(
     appointment: DataFrame,
     person: DataFrame,
     as_of: dt.date | None = None,
-    weeks: int = 6,
+    half_life: float = 1.5,
     min_visits: int = 2,
-    threshold: float = 0.75,
+    threshold: float = 0.85,
 ) -> DataFrame:
     """Patients likely to have ``min_visits`` visits in every week of the coming month.
 
-    For the ``weeks`` 7-day weeks before ``as_of`` the score is the share of
-    weeks with at least ``min_visits`` appointments; patients with a score of
-    at least ``threshold`` are listed with their score.  Columns:
-    person_id, name, surname, good_weeks, score.
+    The score is the weighted share of 7-day weeks before ``as_of`` with at
+    least ``min_visits`` appointments, over the whole history; a week counts
+    half as much as one ``half_life`` weeks later, and weeks before the first
+    visit count as weeks without one.  Patients with a score of at least
+    ``threshold`` are listed.  Columns: person_id, name, surname, good_weeks,
+    score.
     """
     as_of = as_date(as_of)
-    start = as_of - dt.timedelta(weeks=weeks)
-    apps = unique_appointments(time_window(appointment, "app_time", start, as_of), "patient_id", "app_time")
-    per_week = (
+    keep = 0.5 ** (1 / half_life)
+    apps = unique_appointments(time_window(appointment, "app_time", None, as_of), "patient_id", "app_time")
+    good = (
         apps.where(F.col("patient_id").isNotNull())
         .groupBy(
-            "patient_id",
-            F.floor((F.datediff(F.lit(as_of), F.to_date("app_time")) - 1) / 7).cast("int").alias("k"),
+            F.col("patient_id").alias("person_id"),
+            F.floor((F.datediff(F.lit(as_of), F.to_date("app_time")) - 1) / 7).cast("int").alias("age"),
         )
         .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= min_visits)
     )
     scored = (
-        per_week.groupBy("patient_id")
-        .agg(F.count_if(F.col("n") >= min_visits).alias("good_weeks"))
-        .withColumn("score", F.col("good_weeks") / F.lit(float(weeks)))
+        good.groupBy("person_id")
+        .agg(F.count(F.lit(1)).alias("good_weeks"), (F.sum(F.pow(F.lit(keep), F.col("age"))) * (1 - keep)).alias("score"))
         .where(F.col("score") >= threshold)
-        .select(F.col("patient_id").alias("person_id"), "good_weeks", "score")
     )
     return with_people(scored, person).select("person_id", "name", "surname", "good_weeks", "score")
