@@ -7,6 +7,9 @@ against the parent key set sees distinct values only.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from clinic_analytics.schema import ROLE_PARENTS, TABLES
 # Largest table broadcast on a measured row count.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Join keys over which the rows sharing one reference value are spread.
+SPREAD = 32
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
@@ -60,3 +66,37 @@ def flag_orphans(df: DataFrame, column: str, parents: DataFrame, flag: str) -> D
     bad = orphan_values(df, column, parents).select("key")
     return flag_membership(df, column, bad, flag)
 
+
+def flag_orphan_references(df: DataFrame, key: list[str], parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
+    """Add array ``flag``: the columns of ``parents`` whose non-null value is absent from their parent's ``key``.
+
+    References become narrow (row, column, value) rows without the nulls.
+    Their distinct values meet all parents in one anti-join; the values left
+    over find their rows, each value spread over ``SPREAD`` join keys; and
+    those rows join ``df`` once, on the ``key`` columns together with the
+    references.  Whole rows are thus never shuffled on a reference.
+    """
+    if not parents:
+        return df.withColumn(flag, F.array().cast("array<string>"))
+    # Structs compare equal field by field, nulls included.
+    row = F.struct(*dict.fromkeys([*key, *parents]))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("key")) for c in parents])
+    references = (
+        df.select(row.alias("_row"), F.explode(pairs).alias("r"))
+        .select("_row", "r.column", "r.key")
+        .where(F.col("key").isNotNull())
+    )
+    known = reduce(DataFrame.unionByName, [p.select(F.lit(c).alias("column"), "key") for c, p in parents.items()])
+    orphans = references.select("column", "key").distinct().join(known, ["column", "key"], "left_anti")
+    found = (
+        references.withColumn("_part", F.pmod(F.xxhash64("_row"), F.lit(SPREAD)).cast("int"))
+        .join(orphans.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), ["column", "key", "_part"])
+        .groupBy("_row")
+        .agg(F.collect_set("column").alias(flag))
+    )
+    return (
+        df.withColumn("_row", row)
+        .join(found, "_row", "left")
+        .withColumn(flag, F.coalesce(F.col(flag), F.array().cast("array<string>")))
+        .drop("_row")
+    )

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinic_analytics.session import checkpoint_root
+
 
 def previous_row(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
     """Add ``prev_{ts}`` and ``prev_{tie}``: the row before, per ``key``, in (ts, tie) order.
@@ -75,27 +77,23 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return days * 86400.0 + _second_of_day(later) - _second_of_day(earlier)
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, buckets: int = 64) -> DataFrame:
+def running_max_before(df: DataFrame, order_col: str, value_col: str) -> DataFrame:
     """Add ``mark``: the largest ``value_col`` among rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique.  Rows are cut into ``buckets`` ranges of
-    ``order_col``; the maximum of every earlier range comes from a window over
-    one summary row per range, and the rest from a window inside the range, so
-    no task holds more than one range.
+    ``order_col`` must be unique.  Range partitioning cuts the rows into runs of
+    about equal numbers of rows, and a checkpoint keeps the cut.  The maximum of
+    the earlier runs comes from a window over one summary row per run, the
+    rest from a window inside the run, so no task holds more than one run.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.withColumn("mark", F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    rows = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    summary = rows.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
-    inside = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_root(df.sparkSession)
+    rows = df.repartitionByRange(order_col).withColumn("_run", F.spark_partition_id()).checkpoint()
+    summary = rows.groupBy("_run").agg(F.max(value_col).alias("_top"))
+    earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_run", F.max("_top").over(earlier).alias("_carry"))
+    inside = Window.partitionBy("_run").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("_inside", F.max(value_col).over(inside))
-        .join(F.broadcast(carry), "_bucket", "inner")
+        .join(F.broadcast(carry), "_run", "inner")
         .withColumn("mark", F.greatest("_inside", "_carry"))
-        .drop("_bucket", "_inside", "_carry")
+        .drop("_run", "_inside", "_carry")
     )

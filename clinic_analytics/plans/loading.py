@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinic_analytics.functions.text import rtrim_spaces
-from clinic_analytics.operators.keys import flag_membership, orphan_values, parent_keys
+from clinic_analytics.operators.keys import flag_orphan_references, parent_keys
 from clinic_analytics.operators.indexing import cut_in_batches, dense_index, file_order_index
 from clinic_analytics.plans.quality import conform_chart_start_dates, conform_types
 from clinic_analytics.schema import LOAD_ORDER, TABLES
@@ -83,8 +83,7 @@ def batch_violations(batch: DataFrame, name: str, stored_keys: DataFrame | None,
     Rules: a required column is null; the key occurs twice in the batch or is
     already stored; a non-null reference has no parent row (parents come from
     ``tables``; doctor, nurse and the other roles from ``staff``); a string
-    exceeds its length limit after removing trailing spaces.  Reference
-    checks join only the orphan values found by an aggregate.
+    exceeds its length limit after removing trailing spaces.
     """
     spec = TABLES[name]
     key = list(spec.key)
@@ -93,12 +92,11 @@ def batch_violations(batch: DataFrame, name: str, stored_keys: DataFrame | None,
     bad_keys = repeated
     if stored_keys is not None:
         bad_keys = bad_keys.unionByName(stored_keys.select(*key).join(batch.select(*key).distinct(), key, "left_semi"))
-    df = batch.join(bad_keys.distinct().withColumn("_bad_key", F.lit(True)), key, "left")
-    flags = [F.coalesce(F.col("_bad_key"), F.lit(False))]
-    for i, ref in enumerate(spec.references):
-        orphans = orphan_values(batch, ref.column, parent_keys(tables, ref.parent)).select("key")
-        df = flag_membership(df, ref.column, orphans, f"_orphan{i}")
-        flags.append(F.col(f"_orphan{i}"))
+    parents = {ref.column: parent_keys(tables, ref.parent) for ref in spec.references}
+    df = flag_orphan_references(batch, key, parents, "_orphans").join(
+        bad_keys.distinct().withColumn("_bad_key", F.lit(True)), key, "left"
+    )
+    flags = [F.coalesce(F.col("_bad_key"), F.lit(False)), F.size("_orphans") > 0]
     flags += [F.col(c).isNull() for c in spec.required]
     flags += [F.coalesce(F.length(rtrim_spaces(F.col(c))) > n, F.lit(False)) for c, n in spec.lengths]
     violates = reduce(lambda a, b: a | b, flags)

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from clinic_analytics.functions.dates import as_date, completed_years
 from clinic_analytics.functions.text import rtrim_spaces
-from clinic_analytics.operators.core import role_ids
-from clinic_analytics.operators.keys import flag_membership, flag_orphans, orphan_values
+from clinic_analytics.operators.keys import flag_orphan_references, flag_orphans, parent_keys
 from clinic_analytics.schema import LOAD_ORDER, ROLE_PARENTS, TABLES
 from clinic_analytics.session import checkpoint_root
 
@@ -167,38 +166,28 @@ def audit_lengths(tables: Tables, names=LOAD_ORDER) -> DataFrame:
 def appointment_violations(appointment: DataFrame, patient: DataFrame, staff: DataFrame) -> DataFrame:
     """Every appointment row with ``reasons``, the array of rules it breaks.
 
-    Reference checks join only against the orphan values found by an
-    aggregate of the appointment table, never against whole parent tables;
-    the orphan sets are small and are broadcast when their measured size
-    allows.
+    Unknown references are found on narrow rows, so a doctor with a large
+    share of the visits, or the many visits without a nurse, never meet in
+    one task.
     """
-    patients = patient.select(F.col("person_id").alias("key")).where(F.col("key").isNotNull()).distinct()
+    tables = {"patient": patient, "staff": staff}
+    parents = {r.column: parent_keys(tables, r.parent) for r in TABLES["appointment"].references}
     repeated = (
-        appointment.groupBy("app_id")
+        appointment.where(F.col("app_id").isNotNull())
+        .groupBy("app_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .select(F.col("app_id").alias("key"))
+        .select("app_id", F.lit(True).alias("repeated_key"))
     )
-    checks_against = {
-        "patient_id": (patients, "unknown_patient"),
-        "doctor_id": (role_ids(staff, "doctor", "key"), "unknown_doctor"),
-        "nurse_id": (role_ids(staff, "nurse", "key"), "unknown_nurse"),
-        "rec_id": (role_ids(staff, "receptionist", "key"), "unknown_receptionist"),
-    }
-    df = appointment.join(
-        repeated.select(F.col("key").alias("app_id"), F.lit(True).alias("repeated_key")), "app_id", "left"
-    )
-    for column, (parents, flag) in checks_against.items():
-        orphans = orphan_values(appointment, column, parents).select("key")
-        df = flag_membership(df, column, orphans, flag)
+    df = flag_orphan_references(appointment, ["app_id"], parents, "orphans").join(repeated, "app_id", "left")
     checks = {
         "repeated_key": F.coalesce(F.col("repeated_key"), F.lit(False)),
         "missing_patient": F.col("patient_id").isNull(),
         "missing_doctor": F.col("doctor_id").isNull(),
-        "unknown_patient": F.col("unknown_patient"),
-        "unknown_doctor": F.col("unknown_doctor"),
-        "unknown_nurse": F.col("unknown_nurse"),
-        "unknown_receptionist": F.col("unknown_receptionist"),
+        "unknown_patient": F.array_contains("orphans", "patient_id"),
+        "unknown_doctor": F.array_contains("orphans", "doctor_id"),
+        "unknown_nurse": F.array_contains("orphans", "nurse_id"),
+        "unknown_receptionist": F.array_contains("orphans", "rec_id"),
         "room_too_long": F.coalesce(F.length(rtrim_spaces(F.col("room"))) > 50, F.lit(False)),
         "empty_room": F.coalesce(F.col("room").rlike(r"^\s*$"), F.lit(False)),
     }

@@ -13,11 +13,8 @@ stopped and its sink receives each row exactly once:
   entries update their day because there is no watermark, and the changed
   counts of each micro-batch are upserted into a versioned table;
 * ``start_late_entry_split`` sends appointments entered long after later
-  visits to a side table and lets the others through.  It is exact for any
-  arrival order: each micro-batch recomputes marks only from its smallest new
-  id upwards (for a feed in order of entry, only its own rows), writes into
-  folders named by the micro-batch, and advances an append-only marker last,
-  so a replayed batch rewrites rather than duplicates.
+  visits to a side table and lets the others through, exactly for any order of
+  arrival: rows found late afterwards move over.
 """
 
 from __future__ import annotations
@@ -115,31 +112,40 @@ def late_entries(batch: DataFrame, carry: dt.datetime | None, lateness_days: flo
     )
 
 
+SPLIT_ROWS = T.StructType(
+    [
+        *TABLES["appointment"].schema.fields,
+        T.StructField("mark", T.TimestampNTZType()),
+        T.StructField("lag_days", T.DoubleType()),
+        T.StructField("late", T.BooleanType()),
+    ]
+)
+
+
+def _segment_rows(spark: SparkSession, out_root: str, segments: list[dict]) -> DataFrame:
+    if not segments:
+        return spark.createDataFrame([], SPLIT_ROWS)
+    folders = [f"{out_root}/segment={s['batch']}" for s in segments]
+    return spark.read.schema(SPLIT_ROWS).option("basePath", out_root).parquet(*folders).select(*SPLIT_ROWS.names)
+
+
 def start_late_entry_split(
     feed: DataFrame, out_root: str, checkpoint: str, lateness_days: float = 45, once: bool = True
 ) -> StreamingQuery:
-    """Keep ``{out_root}/late`` equal to the late appointments of everything seen so far.
+    """Keep the appointments seen so far split into late and on-time ones.
 
     A row is late when its app_time is more than ``lateness_days`` before
     the latest app_time of all appointments with a smaller app_id (the order
-    of entry).  Rows may arrive in any order, so a micro-batch whose smallest
-    new id is ``lo`` can only change the marks of ids at or above ``lo``:
-
-    * the new rows are appended to ``history`` with a one-row summary
-      (smallest id, largest id, latest time) kept in the progress marker;
-    * the mark of everything below ``lo`` comes from the summaries of older
-      micro-batches lying wholly below ``lo``, plus a scan of those that
-      straddle it;
-    * marks are recomputed for history rows at or above ``lo`` only, in older
-      micro-batches that reach that far; for a feed in order of entry that is
-      the new rows alone;
-    * the recomputed late rows are written as a new segment of the side table
-      and the batch's on-time rows to ``on_time``; the reader keeps, for each
-      id, the newest segment that covers it.
-
-    Every write goes to a folder named by the micro-batch, and the progress
-    marker is advanced last, so a replayed micro-batch rewrites the same
-    folders and changes nothing.
+    of entry); rows without an app_id have no place in that order and are left
+    out.  The rows lie in segments, each a range of ids with a folder of late
+    and one of on-time rows.  New rows can only change marks from their
+    smallest id upwards, so a micro-batch is merged with the segments that
+    reach that far.  It also takes in the segments before it that hold no
+    more rows than it does: sizes then at least double from the last segment
+    to the first, so there are few of them and a row is seldom written again.
+
+    Every micro-batch writes its own folder and then advances the marker
+    that lists the live segments, so a replayed one changes nothing.
     """
     spark = feed.sparkSession
     checkpoint_root(spark)
@@ -150,37 +156,29 @@ def start_late_entry_split(
         saved = json.loads(state) if state else {"batch": -1, "segments": []}
         if batch_id <= saved["batch"]:
             return
-        history = f"{out_root}/history/batch={batch_id}"
-        batch.select(*APPOINTMENT_COLUMNS).write.mode("overwrite").parquet(history)
-        new = spark.read.parquet(history)
-        stats = new.agg(F.min("app_id").alias("lo"), F.max("app_id").alias("hi"), F.max("app_time").alias("top")).first()
         segments = saved["segments"]
-        if stats["lo"] is not None:
-            lo = int(stats["lo"])
-            tops = [dt.datetime.fromisoformat(seg["top"]) for seg in segments if seg["hi"] < lo and seg["top"]]
-            reaching = [f"{out_root}/history/batch={seg['batch']}" for seg in segments if seg["hi"] >= lo]
-            older = spark.read.parquet(*reaching).select(*APPOINTMENT_COLUMNS) if reaching else None
-            if older is not None:
-                straddle = older.where(F.col("app_id") < lo).agg(F.max("app_time").alias("m")).first()["m"]
-                if straddle is not None:
-                    tops.append(straddle)
-            carry = max(tops) if tops else None
-            affected = new if older is None else new.unionByName(older.where(F.col("app_id") >= lo))
-            flagged = late_entries(affected, carry, lateness_days).checkpoint()
-            flagged.where("late").select("app_id", "app_time", "mark", "lag_days").write.mode("overwrite").parquet(
-                f"{out_root}/late/segment={batch_id}"
+        new = batch.select(*APPOINTMENT_COLUMNS).checkpoint()
+        size = F.count(F.lit(1)).alias("rows")
+        found = new.agg(F.min("app_id").alias("lo"), F.max("app_id").alias("hi"), F.max("app_time").alias("top"), size).first()
+        if found["rows"]:
+            hi, rows, tops, merged = found["hi"], found["rows"], [found["top"]], []
+            while segments and (segments[-1]["hi"] >= found["lo"] or segments[-1]["rows"] <= rows):
+                last = segments.pop()
+                merged.append(last)
+                hi, rows = max(hi, last["hi"]), rows + last["rows"]
+                tops.append(_time(last["top"]))
+            older = _segment_rows(spark, out_root, merged).select(*APPOINTMENT_COLUMNS)
+            carry = max((_time(s["top"]) for s in segments if s["top"]), default=None)
+            late_entries(new.unionByName(older), carry, lateness_days).write.mode("overwrite").partitionBy("late").parquet(
+                f"{out_root}/segment={batch_id}"
             )
-            flagged.join(new.select("app_id"), "app_id", "left_semi").where(~F.col("late")).select(
-                *APPOINTMENT_COLUMNS
-            ).write.mode("overwrite").parquet(f"{out_root}/on_time/batch={batch_id}")
-            top = stats["top"]
-            segments = segments + [
-                {"batch": batch_id, "lo": lo, "hi": int(stats["hi"]), "top": top.isoformat() if top else None}
-            ]
+            top = max((t for t in tops if t), default=None)
+            segments.append({"batch": batch_id, "hi": hi, "rows": rows, "top": top.isoformat() if top else None})
         files.write_marker(spark, marker, json.dumps({"batch": batch_id, "segments": segments}))
 
     writer = (
         feed.select(*APPOINTMENT_COLUMNS)
+        .where(F.col("app_id").isNotNull())
         .dropDuplicates(["app_id"])
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
@@ -188,22 +186,20 @@ def start_late_entry_split(
     return _start(writer, once)
 
 
-def read_late_entries(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current late appointments: for each id, the newest segment covering it."""
+def _time(text: str | None) -> dt.datetime | None:
+    return dt.datetime.fromisoformat(text) if text else None
+
+
+def _split_rows(spark: SparkSession, out_root: str) -> DataFrame:
     state = files.read_marker(spark, f"{out_root}/_MARK")
-    segments = json.loads(state)["segments"] if state else []
-    frames = []
-    for i, seg in enumerate(segments):
-        later = [s["lo"] for s in segments[i + 1 :]]
-        upper = min(later) if later else None
-        rows = spark.read.parquet(f"{out_root}/late/segment={seg['batch']}").where(F.col("app_id") >= seg["lo"])
-        if upper is not None:
-            rows = rows.where(F.col("app_id") < upper)
-        frames.append(rows.select("app_id", "app_time", "mark", "lag_days"))
-    if not frames:
-        schema = "app_id long, app_time timestamp_ntz, mark timestamp_ntz, lag_days double"
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return _segment_rows(spark, out_root, json.loads(state)["segments"] if state else [])
+
+
+def read_late_entries(spark: SparkSession, out_root: str) -> DataFrame:
+    """The late appointments of everything seen so far, with their mark and lag."""
+    return _split_rows(spark, out_root).where("late").select("app_id", "app_time", "mark", "lag_days")
+
+
+def read_on_time(spark: SparkSession, out_root: str) -> DataFrame:
+    """The appointments seen so far that are not late."""
+    return _split_rows(spark, out_root).where("NOT late").select(*APPOINTMENT_COLUMNS)

@@ -83,15 +83,12 @@ def test_redaction_patterns(spark, texts):
 
 
 @SETTINGS
-@given(
-    st.lists(st.tuples(st.integers(1, 500), st.integers(0, 10_000)), min_size=1, max_size=150, unique_by=lambda x: x[0]),
-    st.sampled_from([1, 3, 64]),
-)
-def test_running_max_before_matches_prefix_maximum(spark, rows, buckets):
+@given(st.lists(st.tuples(st.integers(1, 500), st.integers(0, 10_000)), max_size=150, unique_by=lambda x: x[0]))
+def test_running_max_before_matches_prefix_maximum(spark, rows):
     from clinic_analytics.operators.ordered import running_max_before
 
     df = spark.createDataFrame(rows, "k long, v long")
-    got = {r["k"]: r["mark"] for r in running_max_before(df, "k", "v", buckets).collect()}
+    got = {r["k"]: r["mark"] for r in running_max_before(df, "k", "v").collect()}
     ordered = sorted(rows)
     want, best = {}, None
     for k, v in ordered:

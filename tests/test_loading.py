@@ -340,3 +340,18 @@ def test_views_and_qualification_coverage_on_generated_tables(spark, scratch):
         ).collect()
     }
     assert got == want and got
+
+
+def test_unknown_references_are_flagged_on_their_own_rows(spark, parents):
+    from clinic_analytics.plans.quality import appointment_violations
+
+    patient, staff = parents
+    rows = [(1, "1", 100, 1, 2, 3), (2, "1", 999, 1, 3, None), (3, "1", None, 2, None, 1), (None, "1", 999, 1, None, None),
+            (None, "1", 100, 1, None, None), (4, "1", 100, 1, None, None), (4, " ", 100, 1, None, None)]
+    at = dt.datetime(2026, 2, 1)
+    df = spark.createDataFrame([(a, at, *rest) for a, *rest in rows], APPOINTMENT)
+    got = sorted(((r["app_id"], r["room"], r["patient_id"], sorted(r["reasons"])) for r in appointment_violations(df, patient, staff).collect()), key=repr)
+    assert got == sorted([
+        (1, "1", 100, []), (2, "1", 999, ["unknown_nurse", "unknown_patient"]),
+        (3, "1", None, ["missing_patient", "unknown_doctor", "unknown_receptionist"]), (None, "1", 999, ["unknown_patient"]),
+        (None, "1", 100, []), (4, "1", 100, ["repeated_key"]), (4, " ", 100, ["empty_room", "repeated_key"])], key=repr)
