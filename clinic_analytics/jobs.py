@@ -17,7 +17,7 @@ from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
 from clinic_analytics.plans import activity, approx, billing, forecast, generate, loading, notes, people, quality, records, reports
 from clinic_analytics.session import scratch_path
-from clinic_analytics.sources.export import insert_statements, write_insert_statements
+from clinic_analytics.sources.export import insert_statements, write_database_script, write_insert_statements
 from clinic_analytics.sources.tables import open_tables
 from clinic_analytics.sources.writers import write_tables
 
@@ -387,6 +387,16 @@ def insert_statement_export(spark: SparkSession, root: str, out: str | None = No
     return statements
 
 
+def database_script(spark: SparkSession, root: str, out: str | None = None, constraints: bool = False) -> DataFrame:
+    """Write schema and rows of all tables as a replayable SQL script; returns the statements written per part.
+
+    The raw extract breaks declared rules, so constraints are left out unless asked for.
+    """
+    folders = write_database_script(open_tables(spark, root), out or scratch_path(spark, "database-script"), constraints=constraints)
+    counts = [(folder.rsplit("/", 1)[1], spark.read.text(folder).count()) for folder in folders]
+    return spark.createDataFrame(counts, "part string, statements long")
+
+
 def merge_appointment_feed(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
     target = target_path or scratch_path(spark, "appointment-merge")
     return loading.merge_appointment_feed(spark, open_tables(spark, root)["appointment"], target)
