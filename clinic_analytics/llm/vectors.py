@@ -5,7 +5,8 @@ hierarchical navigable small-world graph: vectors enter in random order, link
 to a diverse choice of their nearest predecessors, and every sixteenth of the
 order forms the next layer up.  Every vector is then looked up in every shard
 of vectors of its length: greedily through the upper layers, with a beam in the
-lowest.  A beam that fills up with matches is widened, and so are all beams
+lowest; a cosine is the same from both sides, so of two shards only one looks
+up the other.  A beam that fills up with matches is widened, and so are all beams
 while a comparison of some queries with the whole shard finds a match missed.
 
 Matches are verified by their cosine in double precision.  Pairs are never
@@ -194,12 +195,15 @@ def _look_up(graphs: pa.Table, queries: pa.Table, least: float) -> pa.Table:
     ids, q = _vectors(queries)
     a, b = SmallWorld(x, list(zip(parts[::2], parts[1::2]))).matches(q, least)
     sure = np.concatenate([np.zeros(0, bool), *[np.einsum("ij,ij->i", q[a[k : k + 65536]], x[b[k : k + 65536]]) >= least for k in range(0, len(a), 65536)]])
-    a, b = ids[a[sure]], nodes[b[sure]]
-    a, b = a[a != b], b[a != b]
+    a, b = a[sure], b[sure]
+    a, b, across = ids[a], nodes[b], queries.column("across").to_numpy(zero_copy_only=False)[a]
+    other = a != b
+    a, b, across = a[other], b[other], across[other]
     if not len(a):
         return pa.table(empty)
     names, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
-    links = np.bincount(ends[: len(a)], minlength=len(names))
+    # Inside a shard, the other end finds the link itself.
+    links = np.bincount(np.concatenate((ends[: len(a)], ends[len(a) :][across])), minlength=len(names))
     root = local_components(len(names), ends[: len(a)], ends[len(a) :])
     return pa.table({"id": names, "links": links, "root": names[root]})
 
@@ -221,13 +225,19 @@ def link_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     count = good.count()
     shards, groups = max(1, -(-count // SHARD)), max(1, -(-count // QUERIES))
     dealt = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    up_to = lambda first, n: F.explode(F.sequence(first, F.lit(n - 1)))
 
     graphs = good.withColumn("shard", dealt(shards, 1)).groupBy("dim", "shard").applyInArrow(
         _build, "dim int, shard int, ids binary, x binary, layers array<binary>"
     )
-    graphs = stored(graphs, "vector-graphs").withColumn("part", every(groups))
-    queries = good.withColumn("part", dealt(groups, 2)).withColumn("shard", every(shards))
+    graphs = stored(graphs, "vector-graphs").withColumn("part", up_to(F.lit(0), groups))
+    queries = (
+        good.withColumn("part", dealt(groups, 2))
+        .withColumn("own", dealt(shards, 1))
+        .withColumn("shard", up_to(F.col("own"), shards))
+        .withColumn("across", F.col("shard") > F.col("own"))
+        .drop("own")
+    )
     keys = ("dim", "shard", "part")
     found = graphs.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(
         lambda g, q: _look_up(g, q, least), "id long, links long, root long"
