@@ -26,10 +26,10 @@ def job_names() -> list[str]:
 
 def summary(name: str) -> str:
     """First line of the job's description, or of the plan function it runs."""
-    from clinic_analytics.plans import activity, approx, billing, forecast, loading, notes, people, quality, reports
+    from clinic_analytics.plans import activity, approx, billing, forecast, loading, notes, people, quality, records, reports
 
     candidates = [getattr(jobs, name)] + [
-        getattr(m, name) for m in (reports, quality, billing, activity, people, notes, approx, forecast, loading) if hasattr(m, name)
+        getattr(m, name) for m in (reports, quality, billing, activity, people, records, notes, approx, forecast, loading) if hasattr(m, name)
     ]
     for fn in candidates:
         doc = (fn.__doc__ or "").strip()
