@@ -36,6 +36,17 @@ class RecurrentModel:
             "w": draw(0.1, classes, size, classes), "wb": np.zeros((classes, classes), np.float32),
         }
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([x.ravel() for x in self.weights.values()])
+
+    def load(self, flat: np.ndarray) -> None:
+        """Take over weights as ``flat`` gives them."""
+        at = 0
+        for k, x in self.weights.items():
+            self.weights[k] = flat[at : at + x.size].reshape(x.shape).astype(x.dtype)
+            at += x.size
+
     def _step(self, symbols: np.ndarray, h: np.ndarray):
         p, n = self.weights, self.size
         x, u = p["x"][symbols], h @ p["u"]
@@ -110,10 +121,10 @@ class RecurrentModel:
         result[order] = total
         return result
 
-    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 24, rate: float = 0.01, updates: int = 600) -> None:
+    def train(self, texts: list[np.ndarray], streams: int = 128, window: int = 24, rate: float = 0.01, updates: int = 500) -> None:
         """Adam over windows of parallel streams; the state goes on from window to window.
 
-        The texts are read twice, or as often as it takes for ``updates`` steps.
+        The texts are read once, or as often as it takes for ``updates`` steps.
         """
         symbols = np.concatenate([np.array([self.end]), *[np.append(x, self.end) for x in texts]]).astype(np.int64)
         length = (len(symbols) - 1) // streams
@@ -124,7 +135,7 @@ class RecurrentModel:
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         windows = -(-length // window)
-        passes = max(2, -(-updates // windows))
+        passes = max(1, -(-updates // windows))
         steps, total = 0, passes * windows
         for _ in range(passes):
             h = np.zeros((streams, self.size), np.float32)
@@ -156,5 +167,8 @@ class RecurrentModel:
             slopes["g"] += a[:, 2 * n :].sum(0)
             later = (d * z + a @ p["u"].T) * (inputs[:, t] != self.end)[:, None]
             all_a[t, :, : 2 * n], all_a[t, :, 2 * n :] = a[:, : 2 * n], d_new
-        np.add.at(slopes["x"], inputs.T.ravel(), all_a.reshape(-1, 3 * n))
+        symbols = inputs.T.ravel()
+        order = np.argsort(symbols, kind="stable")
+        own, first = np.unique(symbols[order], return_index=True)
+        slopes["x"][own] = np.add.reduceat(all_a.reshape(-1, 3 * n)[order], first)
         return {k: v / inputs.size for k, v in slopes.items()}, h

@@ -8,12 +8,16 @@ frequencies; in both, all words never seen in training are one event.
 Word counts are exact and cover all training documents.  The few thousand most
 frequent words are counted in a fixed table; each occurrence of any other word
 goes to the part of its hash, which counts it and sends the documents' sums
-back, so no word is too frequent for a task.  Only the network, and the choice
-of the frequent words, rest on a sample of documents with a stated size.
+back, so no word is too frequent for a task.
+
+The network learns from all training documents as well.  They are dealt into a
+few rounds; in each, tasks train copies of the network side by side on their
+own documents, and the next round starts from the mean of the copies.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 
 import numpy as np
@@ -25,10 +29,16 @@ from clinic_analytics.llm.columns import by_part, counter_rows, summed_counters,
 from clinic_analytics.llm.graph import stored
 from clinic_analytics.llm.gru import RecurrentModel
 
-# About so many training documents, and words of them, teach the network.
-SAMPLE_DOCUMENTS = 4_000
-SAMPLE_WORDS = 2_000_000
+# Rounds of training, and words that a task reads in one at least, if there are as many.
+ROUNDS = 4
+TASK_WORDS = 2_000_000
+# Words in the fixed table at most; each makes up at least this share of all words.
 FREQUENT = 8_192
+LEAST_SHARE = 1e-5
+# Distinct words a task gathers before it passes their counts on.
+GATHERED = 1_000_000
+# Weights are added up as whole multiples of 1 / UNIT, so that their order does not matter.
+UNIT = 1 << 16
 CLASSES = 32
 
 
@@ -62,13 +72,91 @@ class Words:
         return found
 
 
-def _sampled(batches):
+def _tally(batches, parts: int):
+    """How often a task's texts hold each word, packed by the part of its hash."""
+    held, waiting = [], 0
+
+    def packed():
+        hashes, counts = (np.concatenate([x[k] for x in held]) for k in (0, 1))
+        return by_part(hashes % np.uint64(parts), hashes, counts)
+
     for batch in batches:
-        found = []
         for _, data, offsets in text_chunks(batch.column("text")):
-            words, bounds = word_hashes(data, offsets)
-            found += [words[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["words"])
+            held.append(np.unique(word_hashes(data, offsets)[0], return_counts=True))
+            waiting += len(held[-1][0])
+            if waiting > GATHERED:
+                yield packed()
+                held, waiting = [], 0
+    if held:
+        yield packed()
+
+
+def _most_frequent(batches, most: int):
+    """The sum of a part's counts, and its most frequent words with theirs."""
+    held = [unpacked(batch.column("entries"), "<u8", "<i8") for batch in batches]
+    if held:
+        names, word = np.unique(np.concatenate([x[0] for x in held]), return_inverse=True)
+        counts = np.zeros(len(names), np.int64)
+        np.add.at(counts, word, np.concatenate([x[1] for x in held]))
+        top = np.argsort(-counts, kind="stable")[:most]
+        packed = names[top].tobytes() + counts[top].tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([int(counts.sum())]), pa.array([packed], pa.binary())], ["n", "entries"])
+
+
+def _at_least(batches, least: float):
+    for batch in batches:
+        names, counts = unpacked(batch.column("entries"), "<u8", "<i8")
+        keep = counts >= least
+        yield pa.RecordBatch.from_arrays([pa.array([names[keep].tobytes() + counts[keep].tobytes()], pa.binary())], ["entries"])
+
+
+def frequent_words(texts: DataFrame, parts: int) -> tuple[np.ndarray, int]:
+    """Hashes of the most frequent words of all texts, in that order, and the number of all words."""
+    most = FREQUENT
+    counts = texts.select("text").mapInArrow(lambda x: _tally(x, parts), "part int, entries binary").repartition(parts, "part")
+    counts = stored(counts.mapInArrow(lambda x: _most_frequent(x, most), "n long, entries binary"), "frequent-words")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.select("entries").mapInArrow(lambda x: _at_least(x, total * LEAST_SHARE), "entries binary").collect()
+    names, n = unpacked(pa.array([bytes(x[0]) for x in found], pa.large_binary()), "<u8", "<i8")
+    return names[np.lexsort((names, -n))[:most]], total
+
+
+def _symbols(batches, shared, inside: int):
+    """Each text as the network reads it."""
+    words: Words = shared.value
+    for batch in batches:
+        for _, data, offsets in text_chunks(batch.column("text")):
+            hashes, bounds = word_hashes(data, offsets)
+            found = words.find(hashes)
+            found = np.where(found < inside, found, 0).astype("<u2")
+            texts = pa.array([found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([texts], ["symbols"])
+
+
+def _taught(batches, shared, rate: float):
+    """The weights after training on a task's texts, times their length, and that length."""
+    texts = sorted(x for batch in batches for x in batch.column("symbols").to_pylist())
+    if texts:
+        model = copy.deepcopy(shared.value)
+        model.train([np.frombuffer(x, "<u2") for x in texts], rate=rate)
+        length = sum(len(x) // 2 + 1 for x in texts)
+        yield counter_rows(np.append(np.rint(model.flat().astype(np.float64) * (length * UNIT)).astype(np.int64), length))
+
+
+def taught_model(texts: DataFrame, shared, n_words: int) -> RecurrentModel:
+    """The network after training on all ``texts`` (doc_id, text) with ``n_words`` words."""
+    model = RecurrentModel(CLASSES)
+    tasks = max(1, n_words // (ROUNDS * TASK_WORDS))
+    for k in range(ROUNDS):
+        own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k).select("text")
+        start, rate = texts.sparkSession.sparkContext.broadcast(model), 0.01 * (1 - k / ROUNDS)
+        symbols = own.mapInArrow(lambda x: _symbols(x, shared, model.end), "symbols binary").repartition(tasks)
+        weights = symbols.mapInArrow(lambda x, s=start, r=rate: _taught(x, s, r), "slice int, hits binary")
+        sums = summed_counters(weights, len(model.flat()) + 1)
+        if sums[-1]:
+            model = copy.deepcopy(model)
+            model.load(sums[:-1] / (float(sums[-1]) * UNIT))
+    return model
 
 
 def _count(batches, shared, parts: int):
@@ -175,12 +263,9 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col("text").cast("string").alias("text")
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, rows.select("doc_id").count()))
-    chosen = rows.where(F.col("learns") & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))))
-    texts = [np.frombuffer(x[0], np.uint64) for x in chosen.select("text").mapInArrow(_sampled, "words binary").collect()]
-    texts.sort(key=lambda x: (int(x[0]) if len(x) else 0, len(x)))
-    names, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts]), return_counts=True)
-    words = Words(names[np.argsort(-counts, kind="stable")[:FREQUENT]])
+    teaching = rows.where("learns").select("doc_id", "text")
+    hashes, n_words = frequent_words(teaching, parts)
+    words = Words(hashes)
     shared = spark.sparkContext.broadcast(words)
 
     counted = stored(
@@ -196,10 +281,8 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     distinct = (weighed.agg(F.sum("distinct")).first()[0] or 0) + int((frequent > 0).sum()) + int(ends > 0)
     all_tokens = int(tokens + ends)
 
-    model, inside = RecurrentModel(CLASSES), CLASSES * CLASSES - 1
-    symbols = [np.where((found := words.find(x)) < inside, found, 0) for x in texts]
-    enough = np.searchsorted(np.cumsum([len(x) + 1 for x in symbols]), SAMPLE_WORDS) + 1
-    model.train(symbols[:enough])
+    model = taught_model(teaching, shared, n_words)
+    inside = model.end
     tables = spark.sparkContext.broadcast((words, model, np.log10(frequent + 1.0)))
     kind = "doc_id long, learns boolean, n_tokens long, known long, others long, plain double, score double"
     read = rows.mapInArrow(lambda x: _read(x, tables), kind)
