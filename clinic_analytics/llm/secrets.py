@@ -2,11 +2,12 @@
 
 Patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings; those findings always stay.  Every other long run of key-like
-characters that holds a digit is a candidate: a character convolutional network, written in
+characters is a candidate: a character convolutional network, written in
 numpy, reads it with the text around it.  The network learns from the
-patterns' findings in a sample of documents as positive examples, also with
-their characters drawn anew and without their surroundings, and from the other
-long runs as negative ones.  Its threshold is set on examples held out from
+patterns' findings in all documents as positive examples, also with their
+characters drawn anew and without their surroundings, and from the other long
+runs in a sample of documents as negative ones.  Where there are few of either,
+generated keys and paths join them.  Its threshold is set on examples held out from
 training: the highest one that still finds the demanded share of secrets.
 """
 
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinic_analytics.llm.graph import stored
+
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -29,13 +32,15 @@ KEYWORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
 
-# The network reads this many characters before a candidate and from its start on.
-BEFORE, INSIDE = 24, 48
+# The network reads this many characters before a place and from there on.  It slides
+# over a candidate by STEP characters until it has seen as many behind the end.
+BEFORE, INSIDE, STEP = 24, 48, 12
 FILTERS, FIELD = 24, 5
-# Examples of each kind used for training at most, and documents they are taken from.
+# Examples of each kind used for training at most; with fewer than FEWEST, as many as GENERATED are made up.
 SAMPLE_EXAMPLES = 3_000
+FEWEST, GENERATED = 10, 500
+# Documents the negative examples are taken from.
 SAMPLE_ROWS = 20_000
 LEAST_RECALL = 0.98
 ALPHABETS = (
@@ -46,6 +51,7 @@ ALPHABETS = (
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/",
     "0123456789abcdefghijklmnopqrstuvwxyz_-",
 )
+ORDINARY = "the report index main docs guide user data config source module release notes version image page article news about".split()
 
 Span = tuple[int, int, int]
 
@@ -74,12 +80,17 @@ def unexplained(runs: list[tuple[int, int]], found: list[Span]) -> list[tuple[in
     return [(a, b) for a, b in runs if not any(x < b and a < y for x, y, _ in found)]
 
 
-def window(text: str, start: int, end: int) -> bytes:
+def window(text: str, start: int) -> bytes:
     """The characters the network sees, as one byte each."""
     before = text[max(0, start - BEFORE) : start].rjust(BEFORE)
     return (before + text[start : start + INSIDE].ljust(INSIDE)).encode("latin-1", "replace")
 
 
+def windows_over(text: str, start: int, end: int) -> list[bytes]:
+    """Overlapping windows from the start of a candidate to the text behind it."""
+    return [window(text, k) for k in range(start, max(start, end + STEP - INSIDE) + STEP, STEP)]
+
+
 def _features() -> np.ndarray:
     """Per byte: small letter, capital, digit, vowel, a-f, quote, assignment sign, other sign, space, and place in the alphabet."""
     table = np.zeros((256, 11), np.float32)
@@ -143,11 +154,24 @@ class Network:
         self.offsets -= rate * grad.sum((0, 1))
 
 
-def train(secret: list[bytes], other: list[bytes], seed: int = 7, epochs: int = 12) -> Network | None:
-    """A network that tells windows of secrets from others; None without examples of both."""
-    if len(secret) < 10 or len(other) < 10:
-        return None
+def _ordinary(rng: np.random.Generator) -> list[bytes]:
+    """Windows over generated paths and names."""
+    found = []
+    for _ in range(GENERATED):
+        run = rng.choice(list("/_-.")).join(rng.choice(ORDINARY, rng.integers(4, 12)))
+        text = " ".join([*rng.choice(ORDINARY, 5), run, *rng.choice(ORDINARY, 9)])
+        start = text.index(run)
+        found += windows_over(text, start, start + len(run))
+    return found
+
+
+def train(secret: list[bytes], other: list[bytes], seed: int = 7, epochs: int = 12) -> Network:
+    """A network that tells windows of secrets from others."""
     rng = np.random.default_rng(seed)
+    if len(other) < FEWEST:
+        other = [*other, *_ordinary(rng)]
+    if len(secret) < FEWEST:  # only their surroundings are used, the keys are drawn below
+        secret = [*secret, *(b'token = "'.rjust(BEFORE) + bytes(rng.choice(list(ALPHABETS[0].encode()), INSIDE).tolist()) for _ in range(FEWEST))]
     known = np.frombuffer(b"".join(secret), np.uint8).reshape(-1, BEFORE + INSIDE)
     drawn = known[rng.integers(0, len(known), 2 * max(len(known), len(other)))].copy()
     for row in drawn:
@@ -157,6 +181,10 @@ def train(secret: list[bytes], other: list[bytes], seed: int = 7, epochs: int =
         row[BEFORE : BEFORE + length] = rng.choice(letters, length)
         if rng.random() < 0.5:  # without the words that name it
             row[:BEFORE] = np.frombuffer(other[rng.integers(len(other))][:BEFORE], np.uint8)
+        if rng.random() < 0.5:  # with other text behind it
+            rest = INSIDE - length - 1
+            if rest > 0:
+                row[BEFORE + length + 1 :] = np.resize(np.frombuffer(other[rng.integers(len(other))][:BEFORE], np.uint8), rest)
     x = np.concatenate((known, drawn, np.frombuffer(b"".join(other), np.uint8).reshape(-1, BEFORE + INSIDE)))
     y = np.concatenate((np.ones(len(known) + len(drawn)), np.zeros(len(other))))
     order = rng.permutation(len(y))
@@ -177,40 +205,45 @@ def train(secret: list[bytes], other: list[bytes], seed: int = 7, epochs: int =
 def _examples(batches):
     for batch in batches:
         windows, labels = [], []
-        for value in batch.column("text"):
-            text = value.as_py() or ""
+        for text, ordinary in zip(batch.column("text").to_pylist(), batch.column("sampled").to_pylist()):
+            text = text or ""
             runs = long_runs(text)
             found = pattern_spans(text, runs)
             for a, b, kind in found:
                 start = b - len(RUN.findall(text[a:b])[-1]) if kind == 0 and RUN.search(text[a:b]) else a
-                windows.append(window(text, start, b))
+                windows.append(window(text, start))
                 labels.append(1)
-            for a, b in unexplained(runs, found)[:50]:
-                windows.append(window(text, a, b))
-                labels.append(0)
+            for a, b in unexplained(runs, found)[:50] if ordinary else ():
+                own = windows_over(text, a, b)[:50]
+                windows += own
+                labels += [0] * len(own)
         yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary()), pa.array(labels, pa.int32())], ["window", "secret"])
 
 
-def learn(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network | None:
-    """Train on the findings in about ``sample_rows`` documents, drawn by a hash of the text."""
+def learn(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
+    """Train on the findings in all documents and the other runs in about ``sample_rows``, drawn by a hash of the text."""
     share = min(1.0, sample_rows / max(1, documents.select("text").count()))
-    sample = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
-    found = sample.mapInArrow(_examples, "window binary, secret int").distinct()
+    sampled = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))
+    rows = documents.select(F.col("text").cast("string").alias("text"), sampled.alias("sampled"))
+    found = stored(rows.mapInArrow(_examples, "window binary, secret int").distinct(), "secret-examples")
     first = lambda k: [bytes(x[0]) for x in found.where(F.col("secret") == k).orderBy(F.xxhash64("window"), "window").limit(SAMPLE_EXAMPLES).collect()]
     return train(first(1), first(0))
 
 
 def spans(texts: list[str], network: Network | None):
     """The findings of each text in order of start and kind."""
-    rows, windows = [], []
+    rows, windows, starts = [], [], []
     for text in texts:
         runs = long_runs(text)
         found = pattern_spans(text, runs)
-        more = [(a, b) for a, b in unexplained(runs, found) if DIGIT.search(text, a, b)] if network else []
-        windows += [window(text, a, b) for a, b in more]
+        more = unexplained(runs, found) if network else []
+        for a, b in more:
+            starts.append(len(windows))
+            windows += windows_over(text, a, b)
         rows.append((found, more))
     if windows:
-        passed = network.score(np.frombuffer(b"".join(windows), np.uint8).reshape(-1, BEFORE + INSIDE)) > network.threshold
+        scores = network.score(np.frombuffer(b"".join(windows), np.uint8).reshape(-1, BEFORE + INSIDE))
+        passed = np.maximum.reduceat(scores, starts) > network.threshold
     at = 0
     for found, more in rows:
         found = found + [(a, b, 3) for k, (a, b) in enumerate(more, at) if passed[k]]
