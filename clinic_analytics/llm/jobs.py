@@ -51,8 +51,10 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Documents packed into training sequences of 4,096 words."""
-    return packing.pack_documents(table(spark, root, "documents"))
+    """Documents packed into training sequences of 4,096 words, near copies apart."""
+    documents = table(spark, root, "documents")
+    groups = jaccard.jaccard_groups(documents).select("doc_id", F.col("component_id").alias("cluster"))
+    return packing.pack_documents(documents, clusters=groups)
 
 
 def token_records(spark: SparkSession, root: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:

@@ -89,12 +89,15 @@ def _packed(table: pa.Table, capacity: int, per_source: int) -> pa.Table:
     return pa.table({"sequence_id": bins, **{c: table.column(c) for c in ("doc_id", "start", "length")}})
 
 
-def pack_documents(documents: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, clusters: DataFrame | None = None
+) -> DataFrame:
     """(sequence_id, doc_id, start, length): which words of which document fill each sequence.
 
     A document longer than ``capacity`` words is cut into pieces that long and
-    a rest.  Documents with equal texts form a cluster, and no two of them
-    share a sequence; at most ``per_source`` pieces of one source do.  Rows with
+    a rest.  No two documents of a cluster share a sequence.  ``clusters``
+    (doc_id, cluster) names them, and documents it lacks are in none; without
+    it, documents with equal texts form a cluster.  At most ``per_source`` pieces of one source share one.  Rows with
     a null source are free of the second rule.  Texts without words take no
     room and come back with length 0 in a sequence of their shard.
     """
@@ -105,6 +108,9 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, per_source: i
         F.col("text").cast("string").alias("text"),
     )
     rows = stored(rows.mapInArrow(_measured, "doc_id long, source string, cluster long, n long"), "packing-lengths")
+    if clusters is not None:
+        named = clusters.groupBy("doc_id").agg(F.min("cluster").alias("cluster"))
+        rows = rows.drop("cluster").join(named, "doc_id", "left").select("doc_id", "source", "cluster", "n")
     shards = max(1, -(-rows.count() // SHARD_DOCUMENTS))
     start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("n") - 1, F.lit(0)), F.lit(capacity))).alias("start")
     pieces = rows.select("doc_id", "source", F.when(F.col("n") > 0, F.col("cluster")).alias("cluster"), "n", start)
