@@ -5,13 +5,14 @@ m + 1 - q * (k + 1) of its q-grams with the text, all near one diagonal.
 Shared q-grams are counted in overlapping bands of diagonals; the regions that
 reach the bound are verified by an alignment within the band.
 
-Benchmark texts are cut into overlapping passages, so a long part of an item is
-found as well.  They are read in blocks of a fixed size; each block is one
-pass over the documents.
+A passage may start anywhere in an item: the shared q-grams of a band are
+counted in every stretch as long as a passage.  Benchmark texts are read in
+blocks of a fixed size; each block is one pass over the documents.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 12
-PASSAGE, STEP = 120, 60
+PASSAGE = 120
+# Shorter items are matched without edits, and those with fewer than Q characters only as whole words.
 SHORTEST = 40
 EDITS = 0.05
 # Characters of benchmark text searched for in one pass, and of documents compared at once.
@@ -39,6 +41,10 @@ def normal(text: str) -> np.ndarray:
     return np.maximum(codes, 32)
 
 
+def as_text(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le", "replace")
+
+
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
     """A 32-bit hash of the ``Q`` characters from each place on."""
     if len(codes) < Q:
@@ -53,7 +59,7 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """Passages of benchmark items and where each of their q-grams occurs."""
+    """Benchmark items, where each of their q-grams occurs, and the passages looked for in each."""
 
     items: np.ndarray
     codes: list[np.ndarray]
@@ -63,43 +69,58 @@ class Passages:
     table: np.ndarray
     edits: np.ndarray
     bound: np.ndarray
+    length: np.ndarray
+    longest: int
+    words: list[tuple[int, str]]
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Passages:
-        items, codes = [], []
+        items, codes, words = [], [], []
         for item, text in rows:
             own = normal(text)
-            if len(own) < SHORTEST:
-                continue
-            for start in range(0, max(1, len(own) - PASSAGE + STEP), STEP):
-                start = max(0, min(start, len(own) - PASSAGE))
+            if len(own) >= Q:
                 items.append(item)
-                codes.append(own[start : start + PASSAGE])
+                codes.append(own)
+            elif as_text(own).strip():
+                words.append((item, as_text(own).strip()))
         found = [gram_hashes(x) for x in codes]
-        lengths = np.array([len(x) for x in codes], np.int64)
+        lengths = np.array([min(len(x), PASSAGE) for x in codes], np.int64)
         grams = np.concatenate([np.zeros(0, np.uint32), *found])
         order = np.argsort(grams, kind="stable")
         table = np.zeros(1 << TABLE_BITS, bool)
         table[grams >> np.uint32(32 - TABLE_BITS)] = True
         passage = np.repeat(np.arange(len(codes)), [len(x) for x in found])
         place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in found]])
-        edits = np.minimum((lengths * EDITS).astype(np.int64), (lengths + 1) // Q - 2)
-        return cls(np.array(items, np.int64), codes, grams[order], passage[order], place[order], table, edits, lengths + 1 - Q * (edits + 1))
+        edits = np.where(lengths < SHORTEST, 0, np.minimum((lengths * EDITS).astype(np.int64), (lengths + 1) // Q - 2))
+        bound, longest = lengths + 1 - Q * (edits + 1), max(map(len, codes), default=0)
+        return cls(np.array(items, np.int64), codes, grams[order], passage[order], place[order], table, edits, bound, lengths, longest, words)
 
-    def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(passage, first diagonal) of the bands that share enough q-grams."""
+    def regions(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(item, first diagonal, first start, last start) of the passages that share enough q-grams in a band."""
         grams = gram_hashes(codes)
         at = np.flatnonzero(self.table[grams >> np.uint32(32 - TABLE_BITS)])
         first, last = np.searchsorted(self.grams, grams[at]), np.searchsorted(self.grams, grams[at], "right")
         n = last - first
         hit = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        passage, diagonal = self.passage[hit], np.repeat(at, n) - self.place[hit] + PASSAGE
+        passage, diagonal = self.passage[hit], np.repeat(at, n) - self.place[hit] + self.longest + BAND
         half = diagonal // (BAND // 2)
         keys = np.concatenate([(passage << 32) + half, (passage << 32) + half - 1])
-        keys, counts = np.unique(keys, return_counts=True)
-        passage = keys >> 32
-        keep = counts >= self.bound[passage]
-        return passage[keep], (keys[keep] & 0xFFFFFFFF) * (BAND // 2) - PASSAGE
+        places = np.tile(self.place[hit], 2)
+        found, counts = np.unique(keys, return_counts=True)
+        enough = np.isin(keys, found[counts >= self.bound[found >> 32]])
+        keys, places = keys[enough], places[enough]
+        order = np.lexsort((places, keys))
+        keys, places = keys[order], places[order]
+        # The hits from one to the last of the ``bound`` that follow it must fit into a passage.
+        last = np.arange(len(keys)) + self.bound[keys >> 32] - 1
+        one = np.flatnonzero(last < len(keys))
+        one = one[keys[last[one]] == keys[one]]
+        item = keys[one] >> 32
+        length = self.length[item]
+        low = np.maximum(places[last[one]] + Q - length, 0)
+        high = np.minimum(places[one], np.array([len(x) for x in self.codes], np.int64)[item] - length)
+        keep = low <= high
+        return item[keep], ((keys[one] & 0xFFFFFFFF) * (BAND // 2) - self.longest - BAND)[keep], low[keep], high[keep]
 
 
 def alignment(passage: np.ndarray, text: np.ndarray, first: int, edits: int) -> int:
@@ -129,13 +150,31 @@ def _search(batches, shared):
         codes = np.concatenate(parts)
         starts = np.cumsum([0, *map(len, parts)])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for passage, first in zip(*passages.regions(codes)):
-            own, edits = passages.codes[passage], int(passages.edits[passage])
-            k = int(np.searchsorted(starts, min(max(first + BAND // 2 + len(own) // 2, 0), len(codes) - 1), "right")) - 1
-            distance = alignment(own, parts[k], int(first - starts[k]), edits)
-            if distance <= edits:
-                key = (k, int(passages.items[passage]))
-                best[key] = min(best.get(key, (distance, 1 << 60)), (distance, max(0, int(first - starts[k]))))
+        band, at = None, 0
+        for item, first, low, high in zip(*(x.tolist() for x in passages.regions(codes))):
+            if band != (item, first):
+                band, at = (item, first), 0
+            edits, length = int(passages.edits[item]), int(passages.length[item])
+            at = max(at, low)
+            while at <= high:
+                place = first + at
+                k = int(np.searchsorted(starts, min(max(place + BAND // 2 + length // 2, 0), len(codes) - 1), "right")) - 1
+                key = (k, int(passages.items[item]))
+                least = best[key][0] if key in best else edits + 1
+                if not least:  # on to the next document
+                    at = max(at + 1, int(starts[k + 1]) - first - BAND // 2 - length // 2)
+                    continue
+                distance = alignment(passages.codes[item][at : at + length], parts[k], int(place - starts[k]), edits)
+                if distance < least:
+                    best[key] = distance, max(0, int(place - starts[k]))
+                    least = distance
+                # A passage that starts one character later has at most one edit less.
+                at += max(1, distance - least + 1)
+        for k, part in enumerate(parts) if passages.words else ():
+            text = as_text(part[: len(part) - len(gap)])
+            for item, word in passages.words:
+                if word in text and (match := re.search(rf"(?<!\w){re.escape(word)}(?!\w)", text)):
+                    best[k, item] = min(best.get((k, item), (0, 1 << 60)), (0, match.start()))
         rows = [(docs[k], item, *x) for (k, item), x in best.items()]
         return pa.RecordBatch.from_arrays(
             [pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ((), (), (), ()))], ["doc_id", "item_id", "edits", "near"]
@@ -159,11 +198,11 @@ def _search(batches, shared):
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, near): benchmark items of which a document holds a passage.
 
-    A passage is 120 characters of an item, or the whole of a shorter one, with
+    A passage is any 120 characters of an item, or the whole of a shorter one, with
     at most one edit in twenty characters; case and line breaks do not matter.
     ``edits`` is that of the best passage and ``near`` roughly where it starts.
-    Items under 40 characters occur by chance and are not looked for.  Null
-    texts hold nothing, repeated rows are reported as often as they occur, and
+    Items under 40 characters must occur unchanged, and those under 12 as whole
+    words.  Null texts hold nothing, repeated rows are reported as often as they occur, and
     a benchmark without usable items gives an empty result.
     """
     spark = documents.sparkSession

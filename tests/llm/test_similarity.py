@@ -90,6 +90,18 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert right >= 0.99 * len(rows)
 
 
+def test_benchmark_passages_from_any_place(spark):
+    dice = random.Random(12)
+    text = lambda n: "".join(dice.choices("abcdefghij klmnop", k=n))
+    item, short = text(700), text(30)
+    docs = [(k, text(200) + item[k : k + 125] + text(200)) for k in range(0, 570, 7)]
+    docs += [(1000, text(90) + short + text(90)), (1001, text(90) + short[:15] + "#" + short[16:]), (1002, "so: Yes!"), (1003, "yesterday")]
+    items = spark.createDataFrame([(1, item), (2, short), (3, "yes")], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    want = {(k, 1): 0 for k in range(0, 570, 7)} | {(1000, 2): 0, (1002, 3): 0}
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == want
+
+
 def test_benchmark_passages_with_edits(spark):
     dice = random.Random(2)
     text = lambda n: "".join(dice.choices("abcdefghij klmnop", k=n))
