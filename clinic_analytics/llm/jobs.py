@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_analytics.llm import decontaminate, jaccard, packing, pages, scoring, secrets, tokens, toxicity, vectors
+from clinic_analytics.llm import byte_pairs, decontaminate, jaccard, packing, pages, scoring, secrets, tokens, toxicity, vectors
 from clinic_analytics.session import scratch_path
 
 
@@ -70,6 +70,19 @@ def token_records(spark: SparkSession, root: str, tokenizer: str | None = None,
     return tokens.read_documents(spark.read.schema(tokens.RECORD).parquet(path))
 
 
+def byte_tokens(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document and the bytes they decode to, as digests.
+
+    ``ranks`` is the path of a file of tokens and ranks, by default
+    byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    """
+    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
+        text = file.read()
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_documents(table(spark, root, "documents"), text), text)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return decontaminate.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
