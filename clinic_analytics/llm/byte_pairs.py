@@ -27,9 +27,9 @@ from clinic_analytics.llm.columns import BYTES, SPACE, span_hashes, text_chunks
 # How texts are cut into pieces before byte pairs are merged.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Chunks of text whose ids a Python worker remembers, bytes from which a piece is merged alone, and bytes of text encoded at once.
-KNOWN_CHUNKS = 1_000_000
+KNOWN_CHUNKS = 500_000
 LONG_PIECE = 100
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 22
 
 
 def parse_ranks(text: str) -> dict[bytes, int]:
