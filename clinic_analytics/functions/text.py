@@ -175,6 +175,28 @@ def count_word(term: str):
     return _in_place(hits)
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _folded_word_lists(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: [w.casefold() for w in _ALNUM_WORD.findall(v)])
+
+
+def with_words(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``, the case-folded words of ``column``: its runs of Unicode letters or digits.
+
+    Plain ASCII values are cut and lower-cased in the JVM, only the others in
+    Python.  Rows with a null value have an empty list.
+    """
+    text = F.coalesce(F.col(column), F.lit(""))
+    plain = F.octet_length(text) == F.length(text)
+    ascii_rows = df.where(plain).withColumn(out, F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), F.lit(0)))
+    return ascii_rows.unionByName(df.where(~plain).withColumn(out, _in_place(_folded_word_lists)(F.col(column))))
+
+
+def search_terms(terms: str) -> list[str]:
+    """The distinct case-folded words of a search."""
+    return sorted({w.casefold() for w in _ALNUM_WORD.findall(terms)})
+
+
 def canonical_room(room: Column) -> Column:
     """One spelling per room.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
-from clinic_analytics.plans import activity, approx, billing, forecast, generate, loading, notes, people, quality, records, reports
+from clinic_analytics.plans import activity, approx, billing, forecast, generate, linkage, loading, notes, patterns, people, quality, records, reports, search
 from clinic_analytics.session import scratch_path
 from clinic_analytics.sources.export import insert_statements, write_database_script, write_insert_statements
 from clinic_analytics.sources.tables import open_tables
@@ -327,6 +327,14 @@ def report_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- people
 
 
+def note_ranking(spark: SparkSession, root: str, terms: str = "chest tightness fever", k: int = 20, index: str | None = None) -> DataFrame:
+    """The notes that fit several search words best; ``index`` names the folder of a written index, else one is built first."""
+    if index is None:
+        index = scratch_path(spark, "note-index")
+        search.write_note_index(open_tables(spark, root)["report"], index)
+    return search.rank_notes(search.read_note_index(spark, index), terms, k)
+
+
 def shared_addresses(spark: SparkSession, root: str) -> DataFrame:
     return people.shared_addresses(open_tables(spark, root)["person"])
 
@@ -339,6 +347,10 @@ def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return people.person_identity_clusters(open_tables(spark, root)["person"])
 
 
+def likely_same_person(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.likely_same_person(open_tables(spark, root)["person"])
+
+
 def care_team_components(spark: SparkSession, root: str) -> DataFrame:
     return people.care_team_components(open_tables(spark, root)["appointment"])
 
@@ -354,6 +366,29 @@ def research_extract(spark: SparkSession, root: str, secret: str | None = None)
     return records.research_extract(t["appointment"], t["person"], secret or secrets.token_hex(16))
 
 
+# ---------------------------------------------------------------- patterns
+
+
+def return_visit_curve(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return activity.return_visit_curve(open_tables(spark, root)["appointment"], as_of)
+
+
+def unusual_doctor_days(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return activity.unusual_doctor_days(open_tables(spark, root)["appointment"], as_of)
+
+
+def medicine_combinations(spark: SparkSession, root: str, one_in: int = 10_000) -> DataFrame:
+    return patterns.medicine_combinations(open_tables(spark, root)["order_medicine"], one_in)
+
+
+def referral_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.referral_ranking(open_tables(spark, root)["appointment"])
+
+
+def care_path_patterns(spark: SparkSession, root: str, min_patients: int = 5) -> DataFrame:
+    return patterns.care_path_patterns(open_tables(spark, root)["appointment"], min_patients)
+
+
 # ---------------------------------------------------------------- sketches
 
 

@@ -478,3 +478,44 @@ def qualification_coverage(
     return per_holder.join(covered, "descrip", "left").select(
         "descrip", "doctors", "nurses", F.coalesce(F.col("appointments"), F.lit(0)).alias("appointments")
     )
+
+
+def return_visit_curve(appointment: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Share of patients back within n days of their first visit: days, at_risk, returned, share_back.
+
+    A product-limit estimate: patients who have not come back yet count for as
+    long as they have been observed.  Only the first two days of each patient
+    leave a task, and the curve is taken over one row for each number of days.
+    """
+    as_of = as_date(as_of)
+    days = time_window(appointment, "app_time", end=as_of).where("patient_id IS NOT NULL")
+    days = days.select("patient_id", F.to_date("app_time").alias("day"))
+    place = F.dense_rank().over(Window.partitionBy("patient_id").orderBy("day"))
+    firsts = days.withColumn("place", place).where("place <= 2").groupBy("patient_id").agg(F.min("day").alias("first"), F.max("day").alias("next"))
+    back = F.col("next") > F.col("first")
+    waited = F.when(back, F.datediff("next", "first")).otherwise(F.datediff(F.lit(as_of), "first") - 1)
+    waits = firsts.groupBy(waited.alias("days")).agg(F.count(F.lit(1)).alias("patients"), F.count_if(back).alias("returned"))
+    later = Window.orderBy(F.col("days").desc())
+    risks = waits.select("days", F.sum("patients").over(later).alias("at_risk"), "returned").where("returned > 0")
+    stay_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return risks.select("days", "at_risk", "returned", (1 - stay_away).alias("share_back"))
+
+
+def unusual_doctor_days(appointment: DataFrame, as_of: dt.date | None = None, neighbours: int = 12) -> DataFrame:
+    """Days with far more or fewer appointments than a doctor usually has: doctor_id, day, appointments, usual.
+
+    ``usual`` is the mean over the nearest ``neighbours`` same weekdays before and
+    after, which follows the season.  A day is unusual when it differs by more
+    than four times the spread expected of a count with that mean.  All windows
+    run over one row a day.
+    """
+    rows = time_window(unique_appointments(appointment, "doctor_id", "app_time"), "app_time", end=as_date(as_of))
+    counts = rows.where("doctor_id IS NOT NULL").groupBy("doctor_id", F.to_date("app_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    spans = counts.groupBy("doctor_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    idle = spans.select("doctor_id", F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).cast("long").alias("n"))
+    days = counts.unionByName(idle).groupBy("doctor_id", "day").agg(F.sum("n").alias("n"))
+    near = Window.partitionBy("doctor_id", F.dayofweek("day")).orderBy("day").rowsBetween(-neighbours, neighbours)
+    others = F.count(F.lit(1)).over(near) - 1
+    usual = F.when(others > 0, (F.sum("n").over(near) - F.col("n")) / others)
+    found = days.select("doctor_id", "day", F.col("n").alias("appointments"), usual.alias("usual"))
+    return found.where(F.abs(F.col("appointments") - F.col("usual")) > 4 * F.sqrt(F.greatest("usual", F.lit(1.0))))
