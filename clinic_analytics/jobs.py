@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
-from clinic_analytics.plans import activity, approx, billing, forecast, generate, linkage, loading, notes, patterns, people, quality, records, reports, search
+from clinic_analytics.plans import activity, approx, billing, forecast, generate, linkage, loading, notes, patterns, people, quality, records, reports, search, staffing
 from clinic_analytics.session import scratch_path
 from clinic_analytics.sources.export import insert_statements, write_database_script, write_insert_statements
 from clinic_analytics.sources.tables import open_tables
@@ -366,6 +366,31 @@ def research_extract(spark: SparkSession, root: str, secret: str | None = None)
     return records.research_extract(t["appointment"], t["person"], secret or secrets.token_hex(16))
 
 
+def settle_invoices(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE, unmatched: str | None = None) -> DataFrame:
+    """Payments matched to invoices; those without a known invoice are written to ``unmatched`` (by default a new scratch folder)."""
+    t = open_tables(spark, root)
+    billing.unmatched_payments(t["invoice"], t["payment"], as_of).write.parquet(unmatched or scratch_path(spark, "unmatched-payments"))
+    return billing.settle_invoices(t["invoice"], t["payment"], as_of)
+
+
+# ---------------------------------------------------------------- staff
+
+
+def doctor_qualification_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return staffing.doctor_qualification_summary(t["staff"], t["doctor_qualifications"], t["nurse_qualifications"])
+
+
+def qualification_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return staffing.qualification_coverage(t["staff"], t["doctor_qualifications"], t["nurse_qualifications"], t["appointment"])
+
+
+def mail_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return staffing.mail_activity(t["mail"], t["staff"])
+
+
 # ---------------------------------------------------------------- patterns
 
 

@@ -449,37 +449,6 @@ def doctor_activity_profile(
     )
 
 
-def qualification_coverage(
-    doctor_qualifications: DataFrame, nurse_qualifications: DataFrame, appointment: DataFrame
-) -> DataFrame:
-    """Per qualification: doctors and nurses holding it and the appointments they attended.
-
-    Appointments are counted once per qualification even when both the
-    doctor and the nurse hold it.  Staff ids are exploded from each
-    appointment and joined to the (small) qualification tables.
-    """
-    holders = doctor_qualifications.select("descrip", "person_id", F.lit("doctor").alias("role")).unionByName(
-        nurse_qualifications.select("descrip", "person_id", F.lit("nurse").alias("role"))
-    )
-    staff_visits = (
-        unique_appointments(appointment, "doctor_id", "nurse_id")
-        .select("app_id", F.explode(F.array("doctor_id", "nurse_id")).alias("person_id"))
-        .where(F.col("person_id").isNotNull())
-    )
-    per_holder = holders.groupBy("descrip").agg(
-        F.countDistinct(F.when(F.col("role") == "doctor", F.col("person_id"))).alias("doctors"),
-        F.countDistinct(F.when(F.col("role") == "nurse", F.col("person_id"))).alias("nurses"),
-    )
-    covered = (
-        staff_visits.join(holders.select("descrip", "person_id").distinct(), "person_id", "inner")
-        .groupBy("descrip")
-        .agg(F.countDistinct("app_id").alias("appointments"))
-    )
-    return per_holder.join(covered, "descrip", "left").select(
-        "descrip", "doctors", "nurses", F.coalesce(F.col("appointments"), F.lit(0)).alias("appointments")
-    )
-
-
 def return_visit_curve(appointment: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Share of patients back within n days of their first visit: days, at_risk, returned, share_back.
 

@@ -196,10 +196,17 @@ TABLES: dict[str, TableSpec] = {
             required=("inv_id", "invoice_date", "payment_due_date", "tax_amount", "total_amount"),
             references=(Reference("inv_id", "med_order"), Reference("patient_id", "patient")),
         ),
+        TableSpec(
+            "payment",
+            (("pay_id", LONG), ("inv_id", LONG), ("paid_date", DATE), ("amount", INT)),
+            key=("pay_id",),
+            required=("pay_id", "paid_date", "amount"),
+            references=(Reference("inv_id", "invoice"),),
+        ),
     )
 }
 
-# Tables of the full hospital schema that the records extract does not carry:
+# Further tables of the full hospital schema, which an extract may lack:
 # qualifications, internal mail and the link tables between staff, orders,
 # invoices, medicines and services.  Writers, audits and the generator handle
 # them whenever they are present.
@@ -288,7 +295,7 @@ TABLES.update(EXTENDED_TABLES)
 EXTENDED_ORDER = tuple(EXTENDED_TABLES)
 
 # Columns that typed ingest converts: the stored type may be the raw one or this.
-TYPED_ALTERNATIVES = {("medical_chart", "start_date"): DATE}
+TYPED_ALTERNATIVES = {("medical_chart", "start_date"): DATE, ("mail", "write_time"): TIMESTAMP}
 
 # Tables in an order where every parent precedes its children.
 LOAD_ORDER = (

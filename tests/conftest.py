@@ -42,7 +42,7 @@ def views(root: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in LOAD_ORDER:
+    for name in (*LOAD_ORDER, "doctor_qualifications", "nurse_qualifications", "mail", "payment"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
