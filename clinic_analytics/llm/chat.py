@@ -17,7 +17,7 @@ from clinic_analytics.operators.keys import bounded_broadcast
 
 # Names that Spark gives to the types of JSON values, by the type a parameter declares.
 JSON_TYPES = {
-    "string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
+    "string": "STRING", "integer": "BIGINT|DECIMAL\\([0-9]+,0\\)", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
     "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID",
 }
 
@@ -55,9 +55,11 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     out; ``problems`` names what is wrong: an unknown tool, arguments that are
     not a JSON object or break the schema, a call without a result or with the
     id of an earlier call, a result without a call.  Rows with a null turn come
-    first.  Repeated rows are kept and share one place.
+    first, and a null conv_id is a conversation like any other.  Repeated rows are
+    kept and share one place.
     """
-    rows = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
+    # A struct equals another field by field, nulls included, so calls of a null conversation find their results.
+    rows = messages.select(F.struct("conv_id").alias("conv_id"), "turn", "role", "text", "tool_calls", "tool_call_id")
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     none = F.array().cast("array<string>")
     is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
@@ -106,4 +108,4 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "turn", F.lit("result").alias("kind"), F.col("tool_call_id").alias("call_id"),
         F.when(F.col("first").isNull(), F.array(F.lit("no call"))).otherwise(none).alias("problems"), F.to_json(reply).alias("json"),
     )
-    return plain.unionByName(called).unionByName(returned)
+    return plain.unionByName(called).unionByName(returned).withColumn("conv_id", F.col("conv_id.conv_id"))

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Bytes of text handled at once; temporary arrays take about 50 bytes for each.
 CHUNK_BYTES = 1 << 21
@@ -51,6 +52,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1]
 
 
+def drawn(key: str, share: float) -> Column:
+    """Whether a row belongs to a sample of about ``share`` of all rows, however small, by a hash of ``key``."""
+    h = F.xxhash64(key)
+    place = F.pmod(h, F.lit(1 << 20)) + F.pmod(F.shiftright(h, 20), F.lit(1 << 32)) / float(1 << 32)
+    return place < F.lit(share * (1 << 20))
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) for runs of whole texts of about ``limit`` bytes; nulls are empty."""
     if isinstance(column, pa.ChunkedArray):

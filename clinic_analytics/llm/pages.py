@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -35,6 +36,9 @@ OFTEN_BESIDE = frozenset(
     " breadcrumbs sidebar aside footer header masthead topbar toolbar share sharing social related recommended recommendations"
     " widget pagination pager search form contentinfo complementary copyright teaser".split()
 )
+# Of these, names that an article may also use for a part of its own, as in a section on search algorithms.
+ALSO_TOPICS = frozenset("discussion search social navigation form header".split())
+CONTROLS = frozenset("form input select textarea button".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A new one of the first closes an open one, up to the nearest of the second.
 CLOSES = {
@@ -43,6 +47,8 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# References with more digits than any character has.
+NO_CHARACTER = re.compile(r"&#(?:0*[1-9][0-9]{7,}|[xX]0*[1-9a-fA-F][0-9a-fA-F]{6,});?")
 
 
 class Page(HTMLParser):
@@ -51,9 +57,13 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.names, self.hidden = ["html"], [-1], [frozenset()], [False]
-        self.open = [0]
+        self.open, self.counts = [0], Counter()
         self.texts: list[tuple[int, str]] = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Marked sections are comments up to the next >, as browsers read them."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in ("html", "body") and tag in self.tags:
             return
@@ -72,32 +82,52 @@ class Page(HTMLParser):
             self.texts.append((self.open[-1], " "))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
+            self.counts[tag] += 1
+
+    def _leave(self, k: int) -> None:
+        """Close the open node at place ``k`` and all inside it."""
+        self.counts.subtract(self.tags[node] for node in self.open[k:])
+        del self.open[k:]
 
     def _close(self, tags: set[str], within: set[str]) -> None:
+        if not any(self.counts[tag] for tag in tags):
+            return None
         for k in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[k]]
             if tag in tags:
-                del self.open[k:]
+                self._leave(k)
                 return self._close(tags, within)
             if tag in within:
                 return None
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.counts[tag] else ():
             if self.tags[self.open[k]] == tag:
-                del self.open[k:]
+                self._leave(k)
                 return
 
     def handle_data(self, data: str) -> None:
         self.texts.append((self.open[-1], data))
 
 
+def _topics(page: Page, size: list[int]) -> set[int]:
+    """Nodes named like something beside the article that are built like a part of it: headed or in paragraphs, without controls and hardly any links."""
+    named = [k for k, names in enumerate(page.names) if names & ALSO_TOPICS and not names & (BESIDE | OFTEN_BESIDE) - ALSO_TOPICS]
+    if not named:
+        return set()
+    count = lambda tags: _totals(page, [int(tag in tags) for tag in page.tags])
+    headings, paragraphs, controls, links = count(HEADINGS), count({"p"}), count(CONTROLS), count({"a"})
+    return {k for k in named if size[k] >= 40 and headings[k] + paragraphs[k] > 1 and not controls[k] and 200 * links[k] <= size[k]}
+
+
 def _left_out(page: Page, size: list[int]) -> list[bool]:
     """Which nodes, with all inside them, never belong to an article."""
-    out, inside = [False] * len(page.tags), [False] * len(page.tags)
+    out, inside, topics = [False] * len(page.tags), [False] * len(page.tags), _topics(page, size)
     for k in range(1, len(out)):
         parent, tag, names = page.parents[k], page.tags[k], page.names[k]
         inside[k] = inside[parent] or tag in ("article", "main")
+        if k in topics and inside[parent]:
+            names = frozenset()
         most = 2 * size[k] > size[0]
         out[k] = (
             out[parent] and not (tag in HEADINGS and inside[parent] and page.tags[parent] == "header")
@@ -127,7 +157,7 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, page_links:
 def main_text(html: str) -> str:
     """The article of a page, one line for each block of text."""
     page = Page()
-    page.feed(html)
+    page.feed(NO_CHARACTER.sub("\ufffd", html))
     page.close()
     count, parents = len(page.tags), page.parents
     own = [0] * count
@@ -199,6 +229,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
 
     A null or empty page, and one without an article, has an empty text.
+    Repeated rows are kept, an empty table gives an empty one, and other columns
+    are ignored.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     return rows.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinic_analytics.llm.columns import drawn
 from clinic_analytics.llm.graph import stored
 
 KINDS = ("assign", "access", "hex", "model")
@@ -31,7 +32,8 @@ ASSIGN = re.compile(
 KEYWORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+LEAST_RUN = 16
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % LEAST_RUN)
 
 # The network reads this many characters before a place and from there on.  It slides
 # over a candidate by STEP characters until it has seen as many behind the end.
@@ -76,8 +78,21 @@ def long_runs(text: str) -> list[tuple[int, int]]:
 
 
 def unexplained(runs: list[tuple[int, int]], found: list[Span]) -> list[tuple[int, int]]:
-    """The runs that no finding touches."""
-    return [(a, b) for a, b in runs if not any(x < b and a < y for x, y, _ in found)]
+    """What the findings leave of the runs, in stretches that are long enough to be runs themselves."""
+    left, k = [], 0
+    found = sorted(found)
+    for a, b in runs:
+        while k < len(found) and found[k][1] <= a:
+            k += 1
+        for x, y, _ in found[k:]:
+            if x >= b:
+                break
+            if x - a >= LEAST_RUN:
+                left.append((a, x))
+            a = max(a, y)
+        if b - a >= LEAST_RUN:
+            left.append((a, b))
+    return left
 
 
 def window(text: str, start: int) -> bytes:
@@ -213,8 +228,10 @@ def _examples(batches):
                 start = b - len(RUN.findall(text[a:b])[-1]) if kind == 0 and RUN.search(text[a:b]) else a
                 windows.append(window(text, start))
                 labels.append(1)
-            for a, b in unexplained(runs, found)[:50] if ordinary else ():
-                own = windows_over(text, a, b)[:50]
+            whole = set(runs)
+            for a, b in unexplained(runs, found) if ordinary else ():
+                # What is left of a run with a secret may be one too.
+                own = windows_over(text, a, b) if (a, b) in whole else []
                 windows += own
                 labels += [0] * len(own)
         yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary()), pa.array(labels, pa.int32())], ["window", "secret"])
@@ -223,8 +240,7 @@ def _examples(batches):
 def learn(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
     """Train on the findings in all documents and the other runs in about ``sample_rows``, drawn by a hash of the text."""
     share = min(1.0, sample_rows / max(1, documents.select("text").count()))
-    sampled = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))
-    rows = documents.select(F.col("text").cast("string").alias("text"), sampled.alias("sampled"))
+    rows = documents.select(F.col("text").cast("string").alias("text"), drawn("text", share).alias("sampled"))
     found = stored(rows.mapInArrow(_examples, "window binary, secret int").distinct(), "secret-examples")
     first = lambda k: [bytes(x[0]) for x in found.where(F.col("secret") == k).orderBy(F.xxhash64("window"), "window").limit(SAMPLE_EXAMPLES).collect()]
     return train(first(1), first(0))

@@ -14,9 +14,11 @@ from __future__ import annotations
 import struct
 import zlib
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from clinic_analytics.llm.columns import BYTES, LOWERED, span_hashes, text_chunk
 RECORD_IDS = 2_000_000
 KNOWN_PIECES = 1_000_000
 SAMPLE = 256
-RECORD = "first_doc long, n_docs long, n_ids long, width int, docs binary, ends binary, ids binary"
+RECORD = "record long, first_doc long, n_docs long, n_ids long, width int, docs binary, ends binary, ids binary"
 
 
 @dataclass
@@ -148,7 +150,7 @@ class Encoder:
         if b"<|" not in data.tobytes():  # which may begin a token of its own
             last = np.maximum.accumulate(np.where(_PUNCTUATION[data], -1, np.arange(len(data)))) if len(data) else data
             cut = np.maximum(last[ends - 1] + 1, starts)
-            before, two = data[cut - 1], data[cut - 2]
+            before, two = data[np.maximum(cut - 1, 0)], data[np.maximum(cut - 2, 0)]
             letter = _LETTER[before] | (two == 0xC3) & (before != 0x97) & (before != 0xB7)
             split = np.flatnonzero((cut > starts) & (cut < ends) & letter)
             at = split + 1
@@ -187,19 +189,21 @@ def _encoder(tokenizer: str, end_id: int) -> Encoder:
     return _encoders[key]
 
 
-def _record(docs: list, sizes: list, ids: list) -> pa.RecordBatch:
+def _record(number: int, docs: list, sizes: list, ids: list) -> pa.RecordBatch:
     docs, sizes, ids = np.concatenate(docs), np.concatenate(sizes), np.concatenate(ids)
     row = (
-        int(docs[0]), len(docs), len(ids), ids.dtype.itemsize,
+        number, int(docs[0]), len(docs), len(ids), ids.dtype.itemsize,
         EliasFano.encode(docs - docs[0]).to_bytes(), EliasFano.encode(np.cumsum(sizes)).to_bytes(), ids.tobytes(),
     )
     names = [x.split()[0] for x in RECORD.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], names)
 
 
 def _records(batches, tokenizer, end_id: int):
     encoder, docs, sizes, ids, waiting = _encoder(tokenizer.value, end_id), [], [], [], 0
+    # Partitions hold ascending ranges of documents, so these numbers ascend as well.
+    numbers_of_records = count(TaskContext.get().partitionId() << 33)
     for batch in batches:
         numbers = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for first, data, offsets in text_chunks(batch.column("text")):
@@ -209,10 +213,10 @@ def _records(batches, tokenizer, end_id: int):
             ids.append(found)
             waiting += len(found)
             if waiting >= RECORD_IDS:
-                yield _record(docs, sizes, ids)
+                yield _record(next(numbers_of_records), docs, sizes, ids)
                 docs, sizes, ids, waiting = [], [], [], 0
     if docs:
-        yield _record(docs, sizes, ids)
+        yield _record(next(numbers_of_records), docs, sizes, ids)
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -246,8 +250,8 @@ def _documents(batches):
             starts = np.concatenate(([0], ends[:-1]))
             sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(starts, ends)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["first_doc"]] * len(docs)), pa.array([row["n_docs"]] * len(docs)), pa.array(docs), pa.array(starts), pa.array(ends - starts), pa.array(sums, pa.int64())],
-                ["first_doc", "n_docs", "doc_id", "start", "n_tokens", "ids_crc32"],
+                [pa.array([row["record"]] * len(docs), pa.int64()), pa.array(docs), pa.array(starts), pa.array(ends - starts), pa.array(sums, pa.int64())],
+                ["record", "doc_id", "start", "n_tokens", "ids_crc32"],
             )
 
 
@@ -257,9 +261,9 @@ def read_documents(records: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it.  The running total is
     taken over one small row for each record.
     """
-    before = Window.orderBy("first_doc", "n_docs", "n_ids").rowsBetween(Window.unboundedPreceding, -1)
-    base = records.select("first_doc", "n_docs", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
-    found = records.mapInArrow(_documents, "first_doc long, n_docs long, doc_id long, start long, n_tokens long, ids_crc32 long")
-    return found.join(base, ["first_doc", "n_docs"]).select(
+    before = Window.orderBy("record").rowsBetween(Window.unboundedPreceding, -1)
+    base = records.select("record", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
+    found = records.mapInArrow(_documents, "record long, doc_id long, start long, n_tokens long, ids_crc32 long")
+    return found.join(base, "record").select(
         "doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinic_analytics.llm.columns import drawn
 from clinic_analytics.llm.graph import stored
 
 # About so many labelled documents are used for learning.
@@ -172,12 +173,14 @@ def _chosen(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
     """Learn a lexicon from rows of (text, toxic); rows without a label are left out.
 
-    About ``sample_rows`` rows, drawn by a hash of the text, are used.  With no
+    About ``sample_rows`` rows, drawn by a hash of the text, are used.  Equal
+    texts count once, and not at all where their labels differ.  With no
     toxic or no clean row the lexicon is empty and every text gets a low score.
     """
     rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample_rows / max(1, labelled.select("toxic").count()))
-    rows = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))).dropDuplicates(["text"]), "toxicity-sample")
+    rows = rows.where(drawn("text", share)).groupBy("text").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
+    rows = stored(rows.where("toxic = most").drop("most"), "toxicity-sample")
     totals = dict(rows.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
