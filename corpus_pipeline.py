@@ -2,9 +2,10 @@
 
 Each stage reads all documents that the one before kept, as a table of its own,
 and returns those it keeps with the same columns; the last one returns the
-sequences.  Null and empty texts pass every filter, rows that share a doc_id
-count as one document and stay or go together, an empty table gives an empty
-one, and extra columns are carried along untouched.
+sequences.  Null and empty texts pass every filter, an empty table gives an empty
+one, and extra columns are carried along untouched.  A doc_id names one
+document: of rows that share one, the toxicity filter judges each by its own
+text, and the filters for copies and benchmark passages keep or drop all.
 """
 
 from __future__ import annotations
