@@ -26,10 +26,10 @@ def job_names() -> list[str]:
 
 def summary(name: str) -> str:
     """First line of the job's description, or of the plan function it runs."""
-    from clinic_analytics.plans import activity, approx, billing, forecast, linkage, loading, notes, patterns, people, quality, records, reports, search, staffing
+    from clinic_analytics.plans import activity, approx, billing, forecast, linkage, loading, notes, patterns, people, quality, records, reports, search, staffing, upkeep, upkeep
 
     candidates = [getattr(jobs, name)] + [
-        getattr(m, name) for m in (reports, quality, billing, activity, patterns, people, linkage, records, notes, search, staffing, approx, forecast, loading) if hasattr(m, name)
+        getattr(m, name) for m in (reports, quality, billing, activity, patterns, people, linkage, records, notes, search, staffing, upkeep, approx, forecast, loading) if hasattr(m, name)
     ]
     for fn in candidates:
         doc = (fn.__doc__ or "").strip()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clinic_analytics.functions.dates import REPORT_DATE
 from clinic_analytics.functions.text import DEFAULT_PREFIXES
-from clinic_analytics.plans import activity, approx, billing, forecast, generate, linkage, loading, notes, patterns, people, quality, records, reports, search, staffing
+from clinic_analytics.plans import activity, approx, billing, forecast, generate, linkage, loading, notes, patterns, people, quality, records, reports, search, staffing, upkeep
 from clinic_analytics.session import scratch_path
 from clinic_analytics.sources.export import insert_statements, write_database_script, write_insert_statements
 from clinic_analytics.sources.tables import open_tables
@@ -462,6 +462,14 @@ def merge_appointment_feed(spark: SparkSession, root: str, target_path: str | No
     return loading.merge_appointment_feed(spark, open_tables(spark, root)["appointment"], target)
 
 
+def merge_double_registrations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return upkeep.merge_double_registrations(open_tables(spark, root), out or scratch_path(spark, "merged-registrations"))
+
+
+def archive_inactive_patients(spark: SparkSession, root: str, before: dt.date = dt.date(2021, 7, 1), out: str | None = None) -> DataFrame:
+    return upkeep.archive_inactive_patients(open_tables(spark, root), before, out or scratch_path(spark, "patient-archive"))
+
+
 # ---------------------------------------------------------------- forecasts and generation
 
 

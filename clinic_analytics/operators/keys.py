@@ -12,13 +12,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clinic_analytics.operators.core import role_ids
 from clinic_analytics.schema import ROLE_PARENTS, TABLES
+from clinic_analytics.session import checkpoint_root
 
 # Largest table broadcast on a measured row count.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Largest table broadcast on the measured size of its values.
+BROADCAST_BYTES = 64 << 20
+
 # Join keys over which the rows sharing one reference value are spread.
 SPREAD = 32
 
@@ -35,6 +40,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def broadcast_within(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df``, computed once, and marked for broadcast if its values take at most ``max_bytes``.
+
+    Beyond the limit Spark plans a shuffle join and splits its skewed partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    # Eight bytes for each value or reference and as many for the row.
+    size = df.agg(F.sum(reduce(lambda a, b: a + b, texts, F.lit(8 * len(df.columns) + 8)).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 def parent_keys(tables, parent: str) -> DataFrame:
     """Distinct key values of a parent table (or of a staff role) as column ``key``."""
     if parent in ROLE_PARENTS:

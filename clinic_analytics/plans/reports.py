@@ -37,6 +37,8 @@ from clinic_analytics.operators.core import (
     unique_appointments,
     with_people,
 )
+from clinic_analytics.operators.keys import broadcast_within
+from clinic_analytics.session import checkpoint_root
 
 # Patient looked up by the last-visit report when none is given.
 DEFAULT_PATIENT = 28
@@ -58,7 +60,9 @@ def appointment_staff(appointment: DataFrame, person: DataFrame) -> DataFrame:
 
     The ``doctor_id = p OR nurse_id = p`` join is rewritten as an explode of
     the two ids followed by an equi-join, which Spark can hash or broadcast;
-    the OR form would be a nested-loop join.
+    the OR form would be a nested-loop join.  The names of all staff met are
+    broadcast when they are small enough, so appointments are never shuffled on
+    a staff id, of which one may hold a large share.
     """
     ids = (
         appointment.select(
@@ -67,8 +71,8 @@ def appointment_staff(appointment: DataFrame, person: DataFrame) -> DataFrame:
         .where(F.col("app_id").isNotNull() & F.col("person_id").isNotNull())
         .distinct()
     )
-    staff_people = people_among(person, care_giver_ids(appointment))
-    return with_people(ids, staff_people).select("app_id", "person_id", "name", "surname")
+    staff_people = people_among(person.select("person_id", "name", "surname"), care_giver_ids(appointment))
+    return with_people(ids, broadcast_within(staff_people)).select("app_id", "person_id", "name", "surname")
 
 
 def last_day_appointments(appointment: DataFrame) -> DataFrame:
@@ -92,19 +96,20 @@ def last_day_appointments(appointment: DataFrame) -> DataFrame:
 def last_visit_staff_all(
     appointment: DataFrame, person: DataFrame, prefixes: Sequence[str] = DEFAULT_PREFIXES
 ) -> DataFrame:
-    """For every patient, the staff met on the latest visit day who match the initials rule."""
+    """For every patient, the staff met on the latest visit day who match the initials rule.
+
+    One pass over the appointments: the staff of each patient and day are
+    gathered first, then the latest day of each patient is taken.
+    """
     apps = appointment.where(F.col("patient_id").isNotNull()).select(
         "patient_id", F.to_date("app_time").alias("day"), "doctor_id", "nurse_id"
     )
-    last = apps.groupBy("patient_id").agg(F.max("day").alias("day"))
-    pairs = (
-        apps.join(last, ["patient_id", "day"], "inner")
-        .select("patient_id", F.explode(F.array("doctor_id", "nurse_id")).alias("person_id"))
-        .where(F.col("person_id").isNotNull())
-        .distinct()
-    )
-    people = people_among(name_prefix_xor(person, prefixes), care_giver_ids(appointment))
-    return pairs.join(people, "person_id", "inner").select("patient_id", "person_id", "name", "surname")
+    days = apps.groupBy("patient_id", "day").agg(F.collect_set("doctor_id").alias("doctors"), F.collect_set("nurse_id").alias("nurses"))
+    last = days.groupBy("patient_id").agg(F.max_by(F.array_union("doctors", "nurses"), "day").alias("met"))
+    checkpoint_root(appointment.sparkSession)
+    pairs = last.select("patient_id", F.explode("met").alias("person_id")).checkpoint()
+    people = people_among(name_prefix_xor(person, prefixes), pairs.select("person_id").distinct())
+    return pairs.join(broadcast_within(people), "person_id", "inner").select("patient_id", "person_id", "name", "surname")
 
 
 def last_visit_staff(
