@@ -12,26 +12,20 @@ stopped and its sink receives each row exactly once:
 * ``start_doctor_daily_counts`` keeps running counts per doctor and day; late
   entries update their day because there is no watermark, and the changed
   counts of each micro-batch are upserted into a versioned table;
-* ``start_late_entry_split`` sends appointments entered long after later
-  visits to a side table and lets the others through, exactly for any order of
-  arrival: rows found late afterwards move over.
+* ``start_late_entry_log`` appends all appointments to one table, from which
+  ``read_late_entries`` and ``read_on_time`` derive those entered long after
+  later visits and the others, exactly for any order of arrival.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clinic_analytics.functions.dates import ts_literal
 from clinic_analytics.operators.ordered import running_max_before, seconds_between
 from clinic_analytics.schema import TABLES
-from clinic_analytics.session import checkpoint_root
-from clinic_analytics.sources import files
 from clinic_analytics.sources.writers import VersionedTable, upsert
 
 APPOINTMENT_COLUMNS = TABLES["appointment"].column_names
@@ -97,109 +91,37 @@ def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return VersionedTable(spark, table_path, DAILY_COUNTS).read()
 
 
-def late_entries(batch: DataFrame, carry: dt.datetime | None, lateness_days: float) -> DataFrame:
-    """Rows of ``batch`` (unique app_id) with ``mark`` and ``late``.
+def start_late_entry_log(feed: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append every appointment to ``table_path``, from which late and on-time rows are told apart when read.
 
-    ``mark`` is the largest app_time among rows with a smaller app_id, here
-    or in earlier batches (``carry``).
+    Whether a row is late depends on all rows entered before it, and the feed may
+    deliver those afterwards, so no row is judged while it streams in.  Rows without an
+    app_id have no place in the order of entry and are left out.
     """
-    marked = running_max_before(batch, "app_id", "app_time")
-    if carry is not None:
-        marked = marked.withColumn("mark", F.greatest(F.col("mark"), ts_literal(carry)))
-    lag = seconds_between(F.col("mark"), F.col("app_time")) / 86400.0
-    return marked.withColumn("lag_days", lag).withColumn(
-        "late", F.coalesce(F.col("lag_days") > F.lit(float(lateness_days)), F.lit(False))
-    )
-
-
-SPLIT_ROWS = T.StructType(
-    [
-        *TABLES["appointment"].schema.fields,
-        T.StructField("mark", T.TimestampNTZType()),
-        T.StructField("lag_days", T.DoubleType()),
-        T.StructField("late", T.BooleanType()),
-    ]
-)
-
-
-def _segment_rows(spark: SparkSession, out_root: str, segments: list[dict]) -> DataFrame:
-    if not segments:
-        return spark.createDataFrame([], SPLIT_ROWS)
-    folders = [f"{out_root}/segment={s['batch']}" for s in segments]
-    return spark.read.schema(SPLIT_ROWS).option("basePath", out_root).parquet(*folders).select(*SPLIT_ROWS.names)
-
+    rows = feed.select(*APPOINTMENT_COLUMNS).where(F.col("app_id").isNotNull())
+    return _start(rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint), once)
 
-def start_late_entry_split(
-    feed: DataFrame, out_root: str, checkpoint: str, lateness_days: float = 45, once: bool = True
-) -> StreamingQuery:
-    """Keep the appointments seen so far split into late and on-time ones.
 
-    A row is late when its app_time is more than ``lateness_days`` before
-    the latest app_time of all appointments with a smaller app_id (the order
-    of entry); rows without an app_id have no place in that order and are left
-    out.  The rows lie in segments, each a range of ids with a folder of late
-    and one of on-time rows.  New rows can only change marks from their
-    smallest id upwards, so a micro-batch is merged with the segments that
-    reach that far.  It also takes in the segments before it that hold no
-    more rows than it does: sizes then at least double from the last segment
-    to the first, so there are few of them and a row is seldom written again.
+def with_lateness(appointment: DataFrame, lateness_days: float = 45) -> DataFrame:
+    """Appointments, each once, with ``mark``, ``lag_days`` and ``late``.
 
-    Every micro-batch writes its own folder and then advances the marker
-    that lists the live segments, so a replayed one changes nothing.
+    ``mark`` is the latest app_time of all rows with a smaller app_id (the order
+    of entry); a row is late when it lies more than ``lateness_days`` before it.
     """
-    spark = feed.sparkSession
-    checkpoint_root(spark)
-    marker = f"{out_root}/_MARK"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        state = files.read_marker(spark, marker)
-        saved = json.loads(state) if state else {"batch": -1, "segments": []}
-        if batch_id <= saved["batch"]:
-            return
-        segments = saved["segments"]
-        new = batch.select(*APPOINTMENT_COLUMNS).checkpoint()
-        size = F.count(F.lit(1)).alias("rows")
-        found = new.agg(F.min("app_id").alias("lo"), F.max("app_id").alias("hi"), F.max("app_time").alias("top"), size).first()
-        if found["rows"]:
-            hi, rows, tops, merged = found["hi"], found["rows"], [found["top"]], []
-            while segments and (segments[-1]["hi"] >= found["lo"] or segments[-1]["rows"] <= rows):
-                last = segments.pop()
-                merged.append(last)
-                hi, rows = max(hi, last["hi"]), rows + last["rows"]
-                tops.append(_time(last["top"]))
-            older = _segment_rows(spark, out_root, merged).select(*APPOINTMENT_COLUMNS)
-            carry = max((_time(s["top"]) for s in segments if s["top"]), default=None)
-            late_entries(new.unionByName(older), carry, lateness_days).write.mode("overwrite").partitionBy("late").parquet(
-                f"{out_root}/segment={batch_id}"
-            )
-            top = max((t for t in tops if t), default=None)
-            segments.append({"batch": batch_id, "hi": hi, "rows": rows, "top": top.isoformat() if top else None})
-        files.write_marker(spark, marker, json.dumps({"batch": batch_id, "segments": segments}))
-
-    writer = (
-        feed.select(*APPOINTMENT_COLUMNS)
-        .where(F.col("app_id").isNotNull())
-        .dropDuplicates(["app_id"])
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
-    )
-    return _start(writer, once)
-
-
-def _time(text: str | None) -> dt.datetime | None:
-    return dt.datetime.fromisoformat(text) if text else None
+    marked = running_max_before(appointment.select(*APPOINTMENT_COLUMNS).dropDuplicates(["app_id"]), "app_id", "app_time")
+    lag = seconds_between(F.col("mark"), F.col("app_time")) / 86400.0
+    return marked.withColumn("lag_days", lag).withColumn("late", F.coalesce(F.col("lag_days") > F.lit(float(lateness_days)), F.lit(False)))
 
 
-def _split_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    state = files.read_marker(spark, f"{out_root}/_MARK")
-    return _segment_rows(spark, out_root, json.loads(state)["segments"] if state else [])
+def _entered(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(TABLES["appointment"].schema).parquet(table_path)
 
 
-def read_late_entries(spark: SparkSession, out_root: str) -> DataFrame:
+def read_late_entries(spark: SparkSession, table_path: str, lateness_days: float = 45) -> DataFrame:
     """The late appointments of everything seen so far, with their mark and lag."""
-    return _split_rows(spark, out_root).where("late").select("app_id", "app_time", "mark", "lag_days")
+    return with_lateness(_entered(spark, table_path), lateness_days).where("late").select("app_id", "app_time", "mark", "lag_days")
 
 
-def read_on_time(spark: SparkSession, out_root: str) -> DataFrame:
+def read_on_time(spark: SparkSession, table_path: str, lateness_days: float = 45) -> DataFrame:
     """The appointments seen so far that are not late."""
-    return _split_rows(spark, out_root).where("NOT late").select(*APPOINTMENT_COLUMNS)
+    return with_lateness(_entered(spark, table_path), lateness_days).where("NOT late").select(*APPOINTMENT_COLUMNS)

@@ -156,15 +156,13 @@ def test_surrogate_ids_are_dense_after_the_stored_maximum(spark):
 
 
 def test_late_entries_flag_rows_behind_the_running_mark(spark):
-    from clinic_analytics.streaming.feed import late_entries
+    from clinic_analytics.streaming.feed import with_lateness
 
     rows = [(1, "2026-01-01"), (2, "2026-03-01"), (3, "2026-01-10"), (4, "2026-03-05"), (5, "2026-02-20")]
-    df = spark.createDataFrame([(a, dt.datetime.fromisoformat(t)) for a, t in rows], "app_id long, app_time timestamp_ntz")
-    got = {r["app_id"]: (r["late"], r["mark"]) for r in late_entries(df, None, 45).collect()}
+    df = spark.createDataFrame([(a, dt.datetime.fromisoformat(t), "1", 1, 1, None, None) for a, t in rows], APPOINTMENT)
+    got = {r["app_id"]: (r["late"], r["mark"]) for r in with_lateness(df, 45).collect()}
     assert got[3] == (True, dt.datetime(2026, 3, 1))
     assert got[5][0] is False and got[1] == (False, None)
-    carried = {r["app_id"]: r["late"] for r in late_entries(df.where(F.col("app_id") == 1), dt.datetime(2026, 6, 1), 45).collect()}
-    assert carried == {1: True}
 
 
 def test_copies_are_removed_after_unions(spark, scratch, root):

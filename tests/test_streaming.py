@@ -9,7 +9,6 @@ import tempfile
 import pytest
 
 from clinic_analytics.schema import TABLES
-from clinic_analytics.sources import files
 from clinic_analytics.streaming import feed as streams
 
 
@@ -46,12 +45,11 @@ def test_late_and_on_time_rows_are_disjoint_and_complete(spark, shuffled):
     sent = rows + rows[:20]
     if shuffled:
         random.Random(5).shuffle(sent)
-    out = run_in_parts(spark, sent, 8, streams.start_late_entry_split)
+    out = run_in_parts(spark, sent, 8, streams.start_late_entry_log)
     late = {r["app_id"]: r["mark"] for r in streams.read_late_entries(spark, out).collect()}
     on_time = [r["app_id"] for r in streams.read_on_time(spark, out).collect()]
     assert late == want and want
     assert sorted([*late, *on_time]) == list(range(240))
-    assert files.read_marker(spark, f"{out}/_MARK").count('"rows"') <= 4
 
 
 def test_ingest_keeps_the_first_copy_only(spark):
