@@ -19,7 +19,7 @@ from clinic_analytics.operators.keys import bounded_broadcast
 JSON_TYPES = {
     "string": "STRING", "integer": "BIGINT|DECIMAL\\([0-9]+,0\\)", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
     "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID",
-}
+}
 
 
 def _problems(arguments: Column, parameters: Column) -> Column:
@@ -67,7 +67,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     plain = rows.where(~is_result).select(
         "conv_id", F.array(turn, F.lit(0), F.lit(-1)).alias("place"), "turn", F.lit("message").alias("kind"),
         F.lit(None).cast("string").alias("call_id"), none.alias("problems"), F.to_json(content).alias("json"),
-    )
+    )
 
     calls = rows.where(~is_result).select("conv_id", "turn", turn.alias("at"), F.posexplode("tool_calls").alias("k", "call"))
     calls = calls.select("conv_id", "turn", "at", (F.col("k") + 1).cast("long").alias("k"), "call.id", "call.name", "call.arguments")
@@ -95,7 +95,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
             "conv_id", F.array("at", "k", F.lit(-1)).alias("place"), "turn", F.lit("call").alias("kind"),
             F.col("id").alias("call_id"), F.concat(status, link).alias("problems"), F.to_json(call).alias("json"),
         )
-    )
+    )
 
     reply = F.struct(F.col("text").alias("content"), F.col("tool").alias("name"), "role", "tool_call_id")
     found = results.where("tool_call_id is not null").join(
@@ -107,5 +107,5 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(F.col("first").isNull(), F.array(turn, F.lit(0), F.lit(-1))).otherwise(F.array("first.at", "first.k", turn)).alias("place"),
         "turn", F.lit("result").alias("kind"), F.col("tool_call_id").alias("call_id"),
         F.when(F.col("first").isNull(), F.array(F.lit("no call"))).otherwise(none).alias("problems"), F.to_json(reply).alias("json"),
-    )
+    )
     return plain.unionByName(called).unionByName(returned).withColumn("conv_id", F.col("conv_id.conv_id"))

@@ -34,7 +34,7 @@ class RecurrentModel:
             "x": draw(0.1, classes * classes, 3 * size), "u": draw(size**-0.5, size, 3 * size), "g": np.zeros(size, np.float32),
             "c": draw(0.1, size, classes), "cb": np.zeros(classes, np.float32),
             "w": draw(0.1, classes, size, classes), "wb": np.zeros((classes, classes), np.float32),
-        }
+        }
 
     def flat(self) -> np.ndarray:
         """All weights in one row."""

@@ -118,7 +118,7 @@ def pack_documents(
         F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).alias("shard"),
         "doc_id", F.when(F.col("n") > 0, F.col("source")).alias("source"), "cluster", "start",
         F.least(F.col("n") - F.col("start"), F.lit(capacity)).alias("length"),
-    )
+    )
     return pieces.groupBy("shard").applyInArrow(
         lambda x: _packed(x, capacity, per_source), "sequence_id long, doc_id long, start long, length long"
     )

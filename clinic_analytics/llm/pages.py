@@ -45,7 +45,7 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
-}
+}
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # References with more digits than any character has.
 NO_CHARACTER = re.compile(r"&#(?:0*[1-9][0-9]{7,}|[xX]0*[1-9a-fA-F][0-9a-fA-F]{6,});?")
@@ -134,7 +134,7 @@ def _left_out(page: Page, size: list[int]) -> list[bool]:
             or tag in UNSEEN or tag == "header" or page.hidden[k]
             or bool(names & BESIDE) and tag != "body"
             or bool(names & OFTEN_BESIDE) and not most and tag not in ("body", "article", "main") and tag not in HEADINGS
-        )
+        )
     return out
 
 

@@ -296,4 +296,4 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
         F.lit(all_tokens).cast("long").alias("train_tokens"),
         (F.col("plain") + rare_log + end_log - F.col("n_tokens") * norm).alias("base_score"),
         (F.col("score") + rare_log - F.col("others") * other_norm).alias("score"),
-    )
+    )

@@ -137,7 +137,7 @@ class Network:
         return cls(
             rng.normal(0, size**-0.5, (size, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
             rng.normal(0, 0.1, 3 * FILTERS).astype(np.float32), 0.0,
-        )
+        )
 
     def forward(self, windows: np.ndarray):
         seen = _FEATURES[windows]

@@ -194,7 +194,7 @@ def _record(number: int, docs: list, sizes: list, ids: list) -> pa.RecordBatch:
     row = (
         number, int(docs[0]), len(docs), len(ids), ids.dtype.itemsize,
         EliasFano.encode(docs - docs[0]).to_bytes(), EliasFano.encode(np.cumsum(sizes)).to_bytes(), ids.tobytes(),
-    )
+    )
     names = [x.split()[0] for x in RECORD.split(", ")]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], names)

@@ -45,7 +45,7 @@ LOOK_ALIKES = {
         "m": "м", "n": "пη", "o": "оοσ0", "p": "рρ", "s": "ѕ5$", "t": "тτ7", "u": "υ", "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ",
     }.items()
     for char in chars
-}
+}
 WORD = re.compile(r"[^\W_]+")
 
 

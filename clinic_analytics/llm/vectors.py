@@ -180,7 +180,7 @@ def _build(table: pa.Table) -> pa.Table:
             "dim": table.column("dim")[:1], "shard": table.column("shard")[:1], "ids": pa.array([ids.tobytes()], pa.binary()),
             "x": pa.array([x.tobytes()], pa.binary()), "layers": pa.array([layers], pa.list_(pa.binary())),
         }
-    )
+    )
 
 
 def _look_up(graphs: pa.Table, queries: pa.Table, least: float) -> pa.Table:

@@ -111,7 +111,7 @@ def test_benchmark_passages_with_edits(spark):
     docs = [
         (1, text(500) + item.upper() + text(300)), (2, text(50) + changed), (3, text(900)), (4, broken), (5, None), (6, ""),
         (7, long[150:330].replace(" ", "\n")), (8, item + long),
-    ]
+    ]
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     items = spark.createDataFrame([(10, item), (11, long), (12, other), (13, None), (14, "too short"), (10, item)], "item_id long, text string")
     found = decontaminate.find_leaks(docs, items).collect()

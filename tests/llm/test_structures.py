@@ -142,7 +142,7 @@ def test_proofs_equal_those_of_plain_trees(spark):
     want = [
         (n, doc, leaf, plain[n][0], root, _hash(*own, *upper), root)
         for n, upper in zip(names, above) for (doc, leaf), own in zip(trees[n], plain[n][1])
-    ]
+    ]
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
     changed = proofs.where(merkle.fold(F.sha2("digest", 256), F.col("steps")) == F.col("root"))
     assert changed.count() == 0
