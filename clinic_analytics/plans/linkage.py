@@ -34,14 +34,14 @@ def _records(person: DataFrame) -> DataFrame:
     return rows.select(
         "person_id", empty(name_key(F.col("name"))).alias("given"), empty(name_key(F.col("surname"))).alias("family"),
         empty(digits).alias("ssn"), F.date_format("date_of_birth", "yyyy-MM-dd").alias("born"),
-    )
+    )
 
 
 def _outcome(field: str, a: Column, b: Column) -> Column:
     return (
         F.when(a.isNull() | b.isNull(), "missing").when(a == b, "equal")
         .when(F.levenshtein(a, b, FIELDS[field]) >= 0, "close").otherwise("different")
-    )
+    )
 
 
 def _compared(pairs: DataFrame) -> DataFrame:

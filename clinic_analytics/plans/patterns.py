@@ -120,7 +120,7 @@ def care_path_patterns(appointment: DataFrame, min_patients: int = 5, gap_days:
     places = steps.where("NOT begins").select(
         "patient_id", F.col("prev_visit.app_id").alias("first"), F.col("visit.app_id").alias("second"),
         F.array("prev_visit.doctor_id", "visit.doctor_id").alias("doctors"),
-    )
+    )
     found = None
     while True:
         places = places.checkpoint()

@@ -28,7 +28,7 @@ from clinic_analytics.sources import files
 PATIENT_COLUMNS = {
     "patient": ("person_id",), "appointment": ("patient_id",), "medical_chart": ("chart_id",), "report": ("chart_id",),
     "invoice": ("patient_id",), "mail": ("sender", "reciever"),
-}
+}
 
 
 def _publish(tables: Mapping[str, DataFrame], out: str) -> str:
@@ -93,7 +93,7 @@ def merge_double_registrations(t: Mapping[str, DataFrame], out: str) -> DataFram
             "merged_chart": charts.join(merged.select("kept_id"), "kept_id", "left_semi").select("chart_id", "start_date", "kept_id"),
         },
         out,
-    )
+    )
     visits = unique_rows(t["appointment"], "app_id", ["patient_id"])
     result = replaced
     for name, rows, column in (("appointments", visits, "patient_id"), ("notes", t["report"], "chart_id"), ("invoices", t["invoice"], "patient_id")):

@@ -181,7 +181,7 @@ def test_resumed_load_takes_in_a_grown_feed(spark, scratch):
     rows = spark.range(1, 201).selectExpr(
         "id app_id", "timestamp_ntz'2026-01-01 08:00:00' app_time", "'101' room",
         "id patient_id", "1L doctor_id", "cast(null as long) nurse_id", "cast(null as long) rec_id",
-    )
+    )
 
     def stop(batch):
         if batch == 3:
