@@ -22,7 +22,7 @@ def ranks():
         return file.read()
 
 
-def test_ids_equal_those_of_the_reference_library(ranks):
+def test_ids_equal_those_of_tiktoken(ranks):
     tiktoken = pytest.importorskip("tiktoken")
     known = byte_pairs.parse_ranks(ranks)
     want = tiktoken.Encoding("test", pat_str=byte_pairs.PIECES, mergeable_ranks=known, special_tokens={})
