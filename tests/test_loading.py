@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from clinic_analytics.plans import loading
 from clinic_analytics.schema import TABLES

@@ -219,3 +219,17 @@ def test_values_that_end_in_a_line_break(spark):
     text = spark.createDataFrame([("1 A St, B, CA 12345\n", "ab  \n ")], "a string, b string")
     row = text.select(address_parts(F.col("a"))["state"].alias("state"), F.length(rtrim_spaces(F.col("b"))).alias("n")).first()
     assert (row["state"], row["n"]) == (None, 5)
+
+
+def test_payments_are_matched_or_set_aside(spark):
+    """Made-up payments: in parts, with a refund, a copy, one too late, and two that name no known invoice."""
+    day = lambda n: dt.datetime(2026, 5, n)
+    invoice = spark.createDataFrame([(1, 7, day(1), day(20), 10, 90), (2, None, day(1), day(20), 1, 49), (3, 8, day(1), day(9), 5, 5)], TABLES["invoice"].schema)
+    rows = [(1, 1, 60), (2, 1, -20), (2, 1, -20), (3, 2, 70), (4, None, 5), (5, 99, 6)]
+    rows = [(k, inv, dt.date(2026, 5, 30), amount) for k, inv, amount in rows] + [(6, 1, dt.date(2026, 6, 2), 60)]
+    payment = spark.createDataFrame(rows, TABLES["payment"].schema)
+    as_of = dt.date(2026, 6, 1)
+    settled = {r.inv_id: tuple(r)[2:] for r in billing.settle_invoices(invoice, payment, as_of).collect()}
+    assert settled == {1: (100, 40, 60, True, 12), 2: (50, 70, -20, False, 0), 3: (10, 0, 10, False, 23)}
+    aside = sorted(r.amount for r in billing.unmatched_payments(invoice, payment, as_of).collect())
+    assert aside == [5, 6]
