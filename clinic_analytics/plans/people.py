@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clinic_analytics.functions.text import fold_and_squash, name_key
 from clinic_analytics.operators.components import connected_components, with_component_size
 from clinic_analytics.operators.core import spread
+from clinic_analytics.session import checkpoint_root
 
 
 def shared_addresses(person: DataFrame) -> DataFrame:
@@ -30,6 +31,8 @@ def shared_addresses(person: DataFrame) -> DataFrame:
 
 
 def _identity_keys(person: DataFrame) -> DataFrame:
+    """The fields that duplicates are matched on, computed once for all joins over them."""
+    checkpoint_root(person.sparkSession)
     cols = ("person_id", "date_of_birth", "ssn", "name", "surname")
     rows = person.where(F.col("person_id").isNotNull() & F.col("date_of_birth").isNotNull()).select(*cols)
     return spread(rows).select(
@@ -38,7 +41,7 @@ def _identity_keys(person: DataFrame) -> DataFrame:
         "ssn",
         name_key(F.col("name")).alias("nn"),
         name_key(F.col("surname")).alias("ns"),
-    )
+    ).checkpoint()
 
 
 def duplicate_patient_candidates(person: DataFrame) -> DataFrame:
