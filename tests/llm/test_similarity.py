@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,9 +51,9 @@ def test_jaccard_groups_match_brute_force(spark, texts):
     got = {r[0]: r[1:] for r in jaccard.jaccard_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     sets = {d: shingles(x) for d, x in texts}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    want = groups(sets, links)
+    want, count = groups(sets, links), Counter(d for link in links for d in link)
     assert len(links) > 50
-    assert got == {d: (len(s), want[d]) for d, s in sets.items()}
+    assert got == {d: (len(s), want[d], count[d]) for d, s in sets.items()}
 
 
 def test_large_families_are_dealt_in_blocks(spark, texts, monkeypatch):
@@ -62,6 +63,25 @@ def test_large_families_are_dealt_in_blocks(spark, texts, monkeypatch):
     assert sorted(jaccard.jaccard_groups(rows).collect()) == whole
 
 
+def test_common_shingles_come_last_without_a_count(spark, texts, monkeypatch):
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    whole = sorted(jaccard.jaccard_groups(rows).collect())
+    monkeypatch.setattr(jaccard, "COMMON", 3)
+    assert (jaccard.common_ranks(np.array([0, 0, 9, 3, 0, 0, 0, 0])) > 0).tolist() == [k == 2 for k in range(8)]
+    assert sorted(jaccard.jaccard_groups(rows).collect()) == whole
+
+
+def test_texts_with_some_words_in_common_do_not_meet():
+    # Every text shares a fifth of its shingles with each of two others, which chains all of them.
+    dice = np.random.default_rng(8)
+    passages = dice.integers(0, 1 << 63, (3000, 20)).astype(np.uint64)
+    sets = [np.unique(np.concatenate((passages[k], passages[k - 1], dice.integers(0, 1 << 63, 60).astype(np.uint64)))) for k in range(3000)]
+    names, none = np.arange(3000), np.zeros(1 << jaccard.COUNTER_BITS, np.uint16)
+    rows = list(jaccard.dealt_shingles(names, sets, none, 8, 80))
+    rows = list(jaccard._index(jaccard._count(rows, 8), 80))
+    assert sum(len(jaccard.unpacked(x.column("entries"), jaccard.ENTRY)[0]) for x in rows) == 0
+
+
 def test_jaccard_of_an_empty_table(spark):
     assert jaccard.jaccard_groups(spark.createDataFrame([], "doc_id long, text string, n long")).count() == 0
 
