@@ -50,10 +50,11 @@ WIDTH = 5
 COUNTER_BITS = 20
 # Sets that may hold a shingle beyond the usual load of a counter until it counts as common.
 COMMON = 1 << 20
-# Shingles that a task counts, those of one block of a family, and those it gathers before it passes them on.
+# Shingles that a task counts, those of one block of a family, and those it gathers before it counts or deals them.
 PART_SHINGLES = 8_000_000
 BLOCK_SHINGLES = 400_000
 GATHERED = 1_000_000
+DEALT = 250_000
 # Computed overlaps kept at a time for deriving others.
 ANSWERS = 8
 ENTRY = np.dtype([("shingle", "<u8"), ("name", "<i8"), ("n", "<i4"), ("reach", "<i4")])
@@ -168,7 +169,7 @@ def _deal(batches, ranks, parts: int, percent: int):
                 names.append(name)
                 sets.append(shingles)
                 waiting += len(shingles)
-                if waiting > GATHERED:
+                if waiting > DEALT:
                     yield from dealt_shingles(np.array(names), sets, ranks.value, parts, percent)
                     names, sets, waiting = [], [], 0
     if sets:
@@ -203,7 +204,8 @@ def _count(batches, parts: int):
             lists.append(low.astype(np.uint64) | np.uint64(part << 32))
             names.append(own)
         yield batch.filter(pc.not_equal(batch.column("kind"), HELD))
-    lists, names, count = shared_shingles(np.concatenate(lists), np.concatenate(names))
+    lists, names = np.concatenate(lists), np.concatenate(names)
+    lists, names, count = shared_shingles(lists, names)
     rank = (np.log2(count) * 1000).astype("<u2")
     yield _tagged(RANKED, by_part(names % parts, lists.astype("<u4"), (lists >> np.uint64(32)).astype("<u4"), rank, names))
 
