@@ -13,8 +13,10 @@ blocks of a fixed size; each block is one pass over the documents.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ BLOCK_CHARS = 4_000_000
 CHUNK_CHARS = 1 << 20
 BAND = 16
 TABLE_BITS = 22
+# Longest run of one character that is compared, and q-gram hits counted at once.
+RUN = 400
+HITS = 2_000_000
 _GAP = 0x110000
 
 
@@ -41,6 +46,20 @@ def normal(text: str) -> np.ndarray:
     return np.maximum(codes, 32)
 
 
+def shortened(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """``codes`` with runs of one character cut to ``RUN``, and where the rest was; None if nothing is cut.
+
+    A passage reaches over less than half of such a run, so it occurs in the
+    shorter text with as many edits as in the whole one.
+    """
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+    lengths = np.diff(np.append(starts, len(codes)))
+    if not len(codes) or lengths.max() <= RUN:
+        return codes, None
+    kept = np.flatnonzero(np.arange(len(codes)) - np.repeat(starts, lengths) < RUN)
+    return codes[kept], kept
+
+
 def as_text(codes: np.ndarray) -> str:
     return codes.astype("<u4").tobytes().decode("utf-32-le", "replace")
 
@@ -70,6 +89,7 @@ class Passages:
     edits: np.ndarray
     bound: np.ndarray
     length: np.ndarray
+    whole: np.ndarray
     longest: int
     words: list[tuple[int, str]]
 
@@ -93,13 +113,26 @@ class Passages:
         place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in found]])
         edits = np.where(lengths < SHORTEST, 0, np.minimum((lengths * EDITS).astype(np.int64), (lengths + 1) // Q - 2))
         bound, longest = lengths + 1 - Q * (edits + 1), max(map(len, codes), default=0)
-        return cls(np.array(items, np.int64), codes, grams[order], passage[order], place[order], table, edits, bound, lengths, longest, words)
+        whole = np.array([len(x) for x in codes], np.int64)
+        return cls(np.array(items, np.int64), codes, grams[order], passage[order], place[order], table, edits, bound, lengths, whole, longest, words)
+
+    def regions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """(item, first diagonal, first start, last start) of the passages that share enough q-grams in a band.
 
-    def regions(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(item, first diagonal, first start, last start) of the passages that share enough q-grams in a band."""
+        The text is read in pieces of about ``HITS`` hits that overlap by more than a passage.
+        """
         grams = gram_hashes(codes)
         at = np.flatnonzero(self.table[grams >> np.uint32(32 - TABLE_BITS)])
         first, last = np.searchsorted(self.grams, grams[at]), np.searchsorted(self.grams, grams[at], "right")
+        hits, a, b = np.cumsum(last - first), 0, 0
+        while b < len(at):
+            before = hits[a - 1] if a else 0
+            least = max(b + 1, int(np.searchsorted(at, at[a] + 2 * (PASSAGE + BAND))))
+            b = max(least, int(np.searchsorted(hits, before + HITS, "right")))
+            yield self._within(at[a:b], first[a:b], last[a:b])
+            a = int(np.searchsorted(at, at[b - 1] + 1 - PASSAGE - BAND))
+
+    def _within(self, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
         n = last - first
         hit = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
         passage, diagonal = self.passage[hit], np.repeat(at, n) - self.place[hit] + self.longest + BAND
@@ -118,9 +151,13 @@ class Passages:
         item = keys[one] >> 32
         length = self.length[item]
         low = np.maximum(places[last[one]] + Q - length, 0)
-        high = np.minimum(places[one], np.array([len(x) for x in self.codes], np.int64)[item] - length)
+        high = np.minimum(places[one], self.whole[item] - length)
         keep = low <= high
-        return item[keep], ((keys[one] & 0xFFFFFFFF) * (BAND // 2) - self.longest - BAND)[keep], low[keep], high[keep]
+        key, low, high = keys[one][keep], low[keep], high[keep]
+        # Starts of one band that follow or overlap each other are one stretch.
+        new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (low[1:] > high[:-1] + 1))[: len(key)])
+        high = high[np.append(new[1:], len(key))[: len(new)] - 1]
+        return key[new] >> 32, (key[new] & 0xFFFFFFFF) * (BAND // 2) - self.longest - BAND, low[new], high
 
 
 def alignment(passage: np.ndarray, text: np.ndarray, first: int, edits: int) -> int:
@@ -146,12 +183,12 @@ def alignment(passage: np.ndarray, text: np.ndarray, first: int, edits: int) ->
 def _search(batches, shared):
     passages: Passages = shared.value
 
-    def found(docs: list, parts: list):
+    def found(docs: list, parts: list, kept: list):
         codes = np.concatenate(parts)
         starts = np.cumsum([0, *map(len, parts)])
         best: dict[tuple[int, int], tuple[int, int]] = {}
         band, at = None, 0
-        for item, first, low, high in zip(*(x.tolist() for x in passages.regions(codes))):
+        for item, first, low, high in chain.from_iterable(zip(*(x.tolist() for x in piece)) for piece in passages.regions(codes)):
             if band != (item, first):
                 band, at = (item, first), 0
             edits, length = int(passages.edits[item]), int(passages.length[item])
@@ -175,24 +212,27 @@ def _search(batches, shared):
             for item, word in passages.words:
                 if word in text and (match := re.search(rf"(?<!\w){re.escape(word)}(?!\w)", text)):
                     best[k, item] = min(best.get((k, item), (0, 1 << 60)), (0, match.start()))
-        rows = [(docs[k], item, *x) for (k, item), x in best.items()]
+        place = lambda k, x: x if kept[k] is None else int(kept[k][min(x, len(kept[k]) - 1)])
+        rows = [(docs[k], item, edits, place(k, near)) for (k, item), (edits, near) in best.items()]
         return pa.RecordBatch.from_arrays(
             [pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ((), (), (), ()))], ["doc_id", "item_id", "edits", "near"]
         )
 
     gap = np.full(PASSAGE + 2 * BAND, _GAP, np.uint32)
-    docs, parts, waiting = [], [], 0
+    docs, parts, kept, waiting = [], [], [], 0
     for batch in batches:
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            codes = np.concatenate((normal(text.as_py() or ""), gap))
+            codes, places = shortened(normal(text.as_py() or ""))
+            codes = np.concatenate((codes, gap))
             docs.append(doc)
             parts.append(codes)
+            kept.append(places)
             waiting += len(codes)
             if waiting > CHUNK_CHARS:
-                yield found(docs, parts)
-                docs, parts, waiting = [], [], 0
+                yield found(docs, parts, kept)
+                docs, parts, kept, waiting = [], [], [], 0
     if docs:
-        yield found(docs, parts)
+        yield found(docs, parts, kept)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

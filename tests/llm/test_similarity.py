@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clinic_analytics.llm import decontaminate, jaccard, vectors
@@ -137,3 +139,16 @@ def test_benchmark_passages_with_edits(spark):
     found = decontaminate.find_leaks(docs, items).collect()
     assert {(r.doc_id, r.item_id): r.edits for r in found} == {(1, 10): 0, (2, 10): 2, (7, 11): 0, (8, 10): 0, (8, 11): 0}
     assert decontaminate.find_leaks(docs, items.where("item_id > 12")).count() == 0
+
+
+def test_benchmark_passages_beside_long_runs_of_one_character(monkeypatch):
+    # Made-up texts; small pieces so that passages lie across their borders.
+    monkeypatch.setattr(decontaminate, "HITS", 500)
+    dice = random.Random(5)
+    text = lambda n: "".join(dice.choices("abcdefghij klmnop", k=n))
+    head, tail = text(80), text(150)
+    passages = decontaminate.Passages.of([(1, head + " " * 200 + tail), (2, "-=" * 100)])
+    docs = [" " * 1_000_000, text(50) + head + " " * 5000 + tail, "-=" * 3000, "x" * 900, text(400)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(docs)], ["doc_id", "text"])
+    found = pa.Table.from_batches(decontaminate._search([batch], SimpleNamespace(value=passages))).to_pylist()
+    assert {(r["doc_id"], r["item_id"]): r["edits"] for r in found} == {(0, 1): 0, (1, 1): 0, (2, 2): 0}
