@@ -142,7 +142,9 @@ def report_near_duplicates(
     With 20 bands of 5 rows a pair of similarity 0.8 is a candidate with
     probability above 0.999.  Candidates are kept when their exact Jaccard
     similarity of shingle sets is at least ``threshold``.  The signatures are
-    checkpointed once, since both the banding and the scoring read them.
+    checkpointed once, since both the banding and the scoring read them.  They
+    are many times larger than the text they come from, so they are joined by
+    shuffles and never sent to every executor.
     """
     checkpoint_root(report.sparkSession)
     sh = note_signatures(report, bands * rows, seed).checkpoint().where(F.size("shingles") > 0)
@@ -158,14 +160,14 @@ def report_near_duplicates(
     a = banded.select("chart_id", "band", "bucket", F.col("report_id").alias("report_a"))
     b = banded.select("chart_id", "band", "bucket", F.col("report_id").alias("report_b"))
     candidates = (
-        a.join(b, ["chart_id", "band", "bucket"], "inner")
+        a.join(b.hint("merge"), ["chart_id", "band", "bucket"], "inner")
         .where(F.col("report_a") < F.col("report_b"))
         .select("report_a", "report_b", "chart_id")
         .distinct()
     )
     sa = sh.select(F.col("report_id").alias("report_a"), F.col("shingles").alias("sa"))
     sb = sh.select(F.col("report_id").alias("report_b"), F.col("shingles").alias("sb"))
-    scored = candidates.join(sa, "report_a").join(sb, "report_b").select(
+    scored = candidates.join(sa.hint("merge"), "report_a").join(sb.hint("merge"), "report_b").select(
         "report_a",
         "report_b",
         "chart_id",
