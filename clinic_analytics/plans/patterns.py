@@ -71,6 +71,12 @@ def hand_overs(appointment: DataFrame) -> DataFrame:
     )
 
 
+def handed_on(scores: DataFrame, shares: DataFrame) -> DataFrame:
+    """What each target gets of the scores of its sources: target, given."""
+    known = F.broadcast(scores.select("doctor_id", "score"))
+    return shares.join(known, F.col("doctor_id") == F.col("source")).groupBy("target").agg(F.sum(F.col("score") * F.col("share")).alias("given"))
+
+
 def referral_ranking(appointment: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """Doctors by how much other highly ranked doctors hand patients on to them: doctor_id, score, received.
 
@@ -78,11 +84,14 @@ def referral_ranking(appointment: DataFrame, damping: float = 0.85, tolerance: f
     proportion to the hand-overs; ``1 - damping`` of all scores, and those of
     doctors who hand nobody on, are shared evenly.  Rounds go on until every
     score is within ``tolerance``, as a fraction of itself, of its final value.
+    The hand-overs stay where they are: each round sends every task the scores, one
+    number a doctor, and as all hand-overs to a doctor lie together, about one sum a
+    doctor comes back.
     """
     checkpoint_root(appointment.sparkSession)
     links = hand_overs(appointment).checkpoint()
     sent = links.groupBy("source").agg(F.sum("patients_sent").alias("all_sent"))
-    shares = links.join(sent, "source").select("source", "target", (F.col("patients_sent") / F.col("all_sent")).alias("share")).checkpoint()
+    shares = links.join(sent, "source").select("source", "target", (F.col("patients_sent") / F.col("all_sent")).alias("share")).repartition("target").checkpoint()
     ends = F.explode(F.array(F.struct(F.col("source").alias("id"), F.lit(0).alias("n")), F.struct(F.col("target").alias("id"), F.col("patients_sent").alias("n"))))
     doctors = links.select(ends.alias("end")).groupBy(F.col("end.id").alias("doctor_id")).agg(F.sum("end.n").alias("received")).checkpoint()
     count = doctors.count()
@@ -90,8 +99,7 @@ def referral_ranking(appointment: DataFrame, damping: float = 0.85, tolerance: f
         return doctors.select("doctor_id", F.lit(0.0).alias("score"), "received")
     scores = doctors.select("*", F.lit(1.0 / count).alias("score"))
     while True:
-        given = scores.join(shares, F.col("doctor_id") == F.col("source")).groupBy("target").agg(F.sum(F.col("score") * F.col("share")).alias("given"))
-        fresh = scores.join(given, F.col("doctor_id") == F.col("target"), "left").select(
+        fresh = scores.join(handed_on(scores, shares), F.col("doctor_id") == F.col("target"), "left").select(
             "doctor_id", "received", F.col("score").alias("old"), (F.coalesce("given", F.lit(0.0)) * damping).alias("score")
         )
         fresh = fresh.checkpoint()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clinic_analytics.plans import notes
+from clinic_analytics.plans import notes, patterns
 from clinic_analytics.schema import TABLES
 
 AT = dt.datetime(2026, 2, 2, 9)
@@ -19,3 +19,11 @@ def test_note_signatures_are_not_broadcast(spark):
     found = notes.report_near_duplicates(spark.createDataFrame(rows, TABLES["report"].schema))
     assert "Broadcast" not in plan(found)
     assert {(r["report_a"], r["report_b"]) for r in found.collect()} >= {(0, 1), (2, 3), (4, 5)}
+
+
+def test_scores_go_to_the_hand_overs(spark):
+    scores = spark.createDataFrame([(1, 0.5), (2, 0.5)], "doctor_id long, score double")
+    shares = spark.createDataFrame([(1, 2, 1.0), (2, 1, 0.5), (2, 3, 0.5)], "source long, target long, share double")
+    given = patterns.handed_on(scores, shares)
+    assert "BroadcastHashJoin" in plan(given) and "SortMergeJoin" not in plan(given)
+    assert dict(map(tuple, given.collect())) == {2: 0.5, 1: 0.25, 3: 0.25}
