@@ -476,14 +476,22 @@ def unusual_doctor_days(appointment: DataFrame, as_of: dt.date | None = None, ne
     ``usual`` is the mean over the nearest ``neighbours`` same weekdays before and
     after, which follows the season.  A day is unusual when it differs by more
     than four times the spread expected of a count with that mean.  All windows
-    run over one row a day.
+    run over one row a day.  Days without appointments are filled in beside the
+    others of their doctor and weekday, so the calendars are never sent around; a
+    weekday on which a doctor never had any has no unusual day.
     """
     rows = time_window(unique_appointments(appointment, "doctor_id", "app_time"), "app_time", end=as_date(as_of))
     counts = rows.where("doctor_id IS NOT NULL").groupBy("doctor_id", F.to_date("app_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     spans = counts.groupBy("doctor_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    idle = spans.select("doctor_id", F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).cast("long").alias("n"))
-    days = counts.unionByName(idle).groupBy("doctor_id", "day").agg(F.sum("n").alias("n"))
-    near = Window.partitionBy("doctor_id", F.dayofweek("day")).orderBy("day").rowsBetween(-neighbours, neighbours)
+    # A fixed number of partitions, since few rows become many here.
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = counts.join(spans, "doctor_id").withColumn("weekday", F.weekday("day")).repartition(parts, "doctor_id", "weekday")
+    known = known.groupBy("doctor_id", "weekday").agg(F.first("first").alias("first"), F.first("last").alias("last"), F.collect_list(F.struct("day", "n")).alias("busy"))
+    start = F.expr("date_add(first, pmod(weekday - weekday(first), 7))")
+    free = F.array_except(F.sequence(start, F.col("last"), F.expr("INTERVAL 7 DAYS")), F.col("busy.day"))
+    idle = F.transform(free, lambda day: F.struct(day.alias("day"), F.lit(0).cast("long").alias("n")))
+    days = known.select("doctor_id", "weekday", F.explode(F.concat("busy", idle)).alias("d")).select("doctor_id", "weekday", "d.*")
+    near = Window.partitionBy("doctor_id", "weekday").orderBy("day").rowsBetween(-neighbours, neighbours)
     others = F.count(F.lit(1)).over(near) - 1
     usual = F.when(others > 0, (F.sum("n").over(near) - F.col("n")) / others)
     found = days.select("doctor_id", "day", F.col("n").alias("appointments"), usual.alias("usual"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clinic_analytics.plans import notes, patterns
+from clinic_analytics.plans import activity, notes, patterns
 from clinic_analytics.schema import TABLES
 
 AT = dt.datetime(2026, 2, 2, 9)
@@ -27,3 +27,9 @@ def test_scores_go_to_the_hand_overs(spark):
     given = patterns.handed_on(scores, shares)
     assert "BroadcastHashJoin" in plan(given) and "SortMergeJoin" not in plan(given)
     assert dict(map(tuple, given.collect())) == {2: 0.5, 1: 0.25, 3: 0.25}
+
+
+def test_calendars_of_doctors_are_not_shuffled(spark):
+    rows = [(k, AT, "1", 1, 2, None, None) for k in range(9)]
+    found = activity.unusual_doctor_days(spark.createDataFrame(rows, TABLES["appointment"].schema))
+    assert "Exchange" not in plan(found).split("Generate")[0]
