@@ -5,6 +5,9 @@ Here the rows are sorted (range-partitioned, so each partition holds a
 contiguous slice of the order), materialised once, counted per partition, and
 each row's number is its partition's offset plus its position inside the
 partition.  Only one row per partition ever reaches a single task.
+
+Rows of whole files need no sort: their place in the file is known, so only the
+files are counted and put in order.
 """
 
 from __future__ import annotations
@@ -44,7 +47,14 @@ def file_order_index(df: DataFrame) -> DataFrame:
         placed.schema
     except AnalysisException:
         return _numbered(df)
-    return _numbered(placed.orderBy("_file", "_at")).drop("_file", "_at")
+    checkpoint_root(df.sparkSession)
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.max("_at").alias("_last")).checkpoint()
+    if not sizes.where("_n <> _last + 1").isEmpty():  # some rows were filtered out, or files share a name
+        return _numbered(placed.orderBy("_file", "_at")).drop("_file", "_at")
+    order = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
+    placed = placed.join(F.broadcast(offsets), "_file").withColumn("_row", F.col("_offset") + F.col("_at"))
+    return placed.drop("_file", "_at", "_offset")
 
 
 def dense_index(df: DataFrame, order: list[Column], start: int = 0) -> DataFrame:

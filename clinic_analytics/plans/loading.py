@@ -179,9 +179,9 @@ def merge_appointment_feed(spark: SparkSession, feed: DataFrame, target_path: st
     """
     cols = TABLES["appointment"].column_names
     staged = cut_in_batches(feed.select(*cols), batches)
-    target = VersionedTable(spark, target_path, feed.select(*cols).schema)
+    target = VersionedTable(spark, target_path, feed.select(*cols).schema, "app_id")
     for b in range(batches):
-        upsert(target, staged.where(F.col("_batch") == b), "app_id", order_col="_row")
+        upsert(target, staged.where(F.col("_batch") == b), order_col="_row")
     return target.read()
 
 

@@ -55,8 +55,8 @@ def insert_statements(df: DataFrame, table: str, dialect: str = "postgresql") ->
     return df.select(F.concat(F.lit(head), F.concat_ws(", ", *values), F.lit(");")).alias("statement"))
 
 
-def write_insert_statements(statements: DataFrame, path: str, dialect: str = "postgresql") -> None:
-    """Write statements as a text file, one per line (replacing the folder).
+def write_insert_statements(statements: DataFrame, path: str, dialect: str = "postgresql", compression: str = "none") -> None:
+    """Write statements as text files, one per line (replacing the folder), plain or compressed.
 
     Line breaks inside values are written as SQL that yields them, so the file
     keeps its lines and the database gets the same text.
@@ -64,7 +64,7 @@ def write_insert_statements(statements: DataFrame, path: str, dialect: str = "po
     line = F.col("statement")
     for char, code, escape in (("\n", 10, "\\n"), ("\r", 13, "\\r")):
         line = F.replace(line, F.lit(char), F.lit(escape if dialect == "mysql" else f"'||chr({code})||'"))
-    statements.select(line.alias("statement")).write.mode("overwrite").text(path)
+    statements.select(line.alias("statement")).write.mode("overwrite").text(path, compression=compression)
 
 
 SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "date": "DATE", "timestamp_ntz": "TIMESTAMP", "string": "TEXT"}
@@ -98,14 +98,15 @@ def create_statement(name: str, types: Mapping[str, T.DataType], dialect: str =
 
 
 def write_database_script(
-    tables: Mapping[str, DataFrame], path: str, dialect: str = "postgresql", constraints: bool = True
+    tables: Mapping[str, DataFrame], path: str, dialect: str = "postgresql", constraints: bool = True, compression: str = "none"
 ) -> list[str]:
     """Write tables as SQL that rebuilds them in an empty database; returns the folders in order of replay.
 
     The first folder creates all tables; one folder per table follows with its
     rows, parents before children.  Raw extracts break the declared rules
     (see the audits), so give ``constraints=False`` for tables that were not
-    cleaned.
+    cleaned.  Statements repeat the names of all columns, so with ``compression``
+    (such as gzip) the script takes a fraction of the space.
     """
     given = set(tables)
     names = [n for n in LOAD_ORDER + EXTENDED_ORDER if n in given]
@@ -113,9 +114,9 @@ def write_database_script(
     create = [(create_statement(n, kinds[n], dialect, constraints),) for n in names]
     folders = [f"{path}/00-schema"]
     spark = tables[names[0]].sparkSession
-    write_insert_statements(spark.createDataFrame(create, "statement string").coalesce(1), folders[0], dialect)
+    write_insert_statements(spark.createDataFrame(create, "statement string").coalesce(1), folders[0], dialect, compression)
     for i, name in enumerate(names, 1):
         folders.append(f"{path}/{i:02d}-{name}")
         rows = tables[name].select(*TABLES[name].column_names)
-        write_insert_statements(insert_statements(rows, name, dialect), folders[-1], dialect)
+        write_insert_statements(insert_statements(rows, name, dialect), folders[-1], dialect, compression)
     return folders

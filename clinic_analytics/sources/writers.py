@@ -2,9 +2,10 @@
 
 Parquet has no transactions, so two patterns stand in for them:
 
-* an upsert target is a folder of versions plus a ``_CURRENT`` marker naming
-  the live one; a merge writes a new version and then advances the marker,
-  so a reader sees the table before or after a merge, never half of it;
+* an upsert target is a folder of parts plus a ``_CURRENT`` marker naming the
+  live ones in order; a merge writes its own rows as a new part and then
+  advances the marker, so a reader sees the table before or after a merge,
+  never half of it; of rows that share a key the one of the latest part counts;
 * an append is checked in full before anything is written, so a rejected
   batch leaves the table untouched.
 """
@@ -13,8 +14,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinic_analytics.schema import EXTENDED_ORDER, LOAD_ORDER, TABLES
@@ -47,47 +49,64 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> None:
         write_table(df, table_path(root, name), spec.partition_by)
 
 
+# A table of more parts is written anew as one.
+MOST_PARTS = 32
+
+
+def _latest(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Add ``_place``: 1 for the last row of each key by ``order_col``."""
+    return df.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_col).desc())))
+
+
 class VersionedTable:
-    """A Parquet table replaced version by version behind a ``_CURRENT`` marker."""
+    """A Parquet table with unique keys, changed part by part behind a ``_CURRENT`` marker."""
 
-    def __init__(self, spark: SparkSession, path: str, schema):
+    def __init__(self, spark: SparkSession, path: str, schema, key: str | list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keys = [key] if isinstance(key, str) else list(key)
 
     @property
     def marker(self) -> str:
         return f"{self.path}/_CURRENT"
 
-    def current_version(self) -> str | None:
-        return files.read_marker(self.spark, self.marker)
+    def parts(self) -> list[str]:
+        """The live parts, oldest first."""
+        return (files.read_marker(self.spark, self.marker) or "").split()
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        parts = self.parts()
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}")
-
-    def replace(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version and make it the live one."""
-        version = f"v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        files.write_marker(self.spark, self.marker, version)
-        return version
-
-
-def upsert(target: VersionedTable, batch: DataFrame, key: str | list[str], order_col: str | None = None) -> str:
+        rows = [self.spark.read.schema(self.schema).parquet(f"{self.path}/{part}") for part in parts]
+        if len(rows) == 1:
+            return rows[0]
+        rows = reduce(DataFrame.unionByName, [df.withColumn("_part", F.lit(i)) for i, df in enumerate(rows)])
+        unknown = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.keys])
+        return _latest(rows, self.keys, "_part").where((F.col("_place") == 1) | unknown).drop("_place", "_part")
+
+    def _write(self, df: DataFrame, before: list[str]) -> None:
+        part = f"v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{part}")
+        files.write_marker(self.spark, self.marker, "\n".join([*before, part]))
+
+    def add(self, df: DataFrame) -> None:
+        """Write ``df``, unique by key, as the latest part."""
+        self._write(df, self.parts())
+        if len(self.parts()) > MOST_PARTS:
+            self._write(self.read(), [])
+
+
+def upsert(target: VersionedTable, batch: DataFrame, order_col: str | None = None) -> None:
     """Insert rows with new keys and replace rows with known keys.
 
-    Within the batch the last row per key (by ``order_col``) wins.  The merged
-    table is written as a new version; merging the same batch again gives the
-    same content.
+    Within the batch the last row per key (by ``order_col``) wins.  Only the batch
+    is read and written; merging it again gives the same content.
     """
-    keys = [key] if isinstance(key, str) else list(key)
     cols = [f.name for f in target.schema.fields]
     if order_col is not None:
-        latest = batch.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("r")).select("r.*")
+        latest = _latest(batch, target.keys, order_col).where("_place = 1")
     else:
-        latest = batch.select(*cols).dropDuplicates(keys)
-    kept = target.read().join(latest.select(*keys), keys, "left_anti")
-    return target.replace(kept.unionByName(latest.select(*cols)))
+        latest = batch.dropDuplicates(target.keys)
+    target.add(latest.select(*cols))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import tempfile
 from pathlib import Path
 
@@ -68,3 +69,12 @@ def test_declared_lengths_and_mysql_types():
     types = {f.name: f.dataType for f in TABLES["person"].schema.fields}
     assert "surname VARCHAR(20) NOT NULL" in create_statement("person", types)
     assert "NOT NULL" not in create_statement("person", types, constraints=False)
+
+
+def test_script_of_all_tables_is_compressed(spark, tmp_path):
+    from conftest import data_dir
+
+    jobs.database_script(spark, data_dir("sf0.001"), str(tmp_path))
+    parts = [p for p in tmp_path.glob("*/part-*")]
+    assert parts and all(p.suffix == ".gz" for p in parts)
+    assert gzip.decompress(next(tmp_path.glob("*-patient/part-*")).read_bytes()).startswith(b"INSERT INTO patient (person_id) VALUES (")
