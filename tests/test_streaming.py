@@ -65,3 +65,17 @@ def test_daily_counts_follow_late_rows(spark):
     for r in rows:
         want[r[4], r[1].date()] = want.get((r[4], r[1].date()), 0) + 1
     assert {(r["doctor_id"], r["day"]): r["appointments"] for r in streams.read_daily_counts(spark, out).collect()} == want
+
+
+def test_state_has_no_more_partitions_than_keep_the_cores_busy(spark):
+    before = spark.conf.get(streams.PARTITIONS)
+    spark.conf.set(streams.PARTITIONS, "500")
+    try:
+        folder = tempfile.mkdtemp(prefix="stream-test-")
+        spark.createDataFrame(visits(9, 1), TABLES["appointment"].schema).write.parquet(f"{folder}/in")
+        query = streams.start_appointment_ingest(streams.read_feed(spark, f"{folder}/in"), f"{folder}/out", f"{folder}/checkpoint")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] <= streams.PER_CORE * spark.sparkContext.defaultParallelism
+        assert spark.conf.get(streams.PARTITIONS) == "500"
+    finally:
+        spark.conf.set(streams.PARTITIONS, before)
