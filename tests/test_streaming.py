@@ -79,3 +79,12 @@ def test_state_has_no_more_partitions_than_keep_the_cores_busy(spark):
         assert spark.conf.get(streams.PARTITIONS) == "500"
     finally:
         spark.conf.set(streams.PARTITIONS, before)
+
+
+def test_late_entries_need_only_the_times(spark):
+    """Nothing but ids and times is sorted and kept to find late rows."""
+    rows = [(r[0], r[1]) for r in visits(30, 3)]
+    times = spark.createDataFrame(rows, "app_id long, app_time timestamp_ntz")
+    found = streams.with_lateness(times)
+    assert found.columns == ["app_id", "app_time", "mark", "lag_days", "late"]
+    assert sorted(r["app_id"] for r in found.collect()) == list(range(30))
