@@ -1,12 +1,16 @@
 """Near-duplicate embeddings through navigable small-world graphs.
 
-Vectors are dealt into shards by a hash of their id.  Each shard gets a
-hierarchical navigable small-world graph: vectors enter in random order, link
-to a diverse choice of their nearest predecessors, and every sixteenth of the
-order forms the next layer up.  Every vector is then looked up in every shard
-of vectors of its length: greedily through the upper layers, with a beam in the
-lowest.  A beam that fills up with matches is widened, and so are all beams
-while a comparison of some queries with the whole shard finds a match missed.
+Vectors are dealt into shards by a hash of their id.  Each shard gets a layered
+navigable small-world graph: vectors enter in random order and link to a diverse
+choice of their nearest predecessors; the first sixteenth of the order is the
+upper layer.  Every vector is then looked up in every shard of vectors of its
+length: it enters at the nearest nodes of the upper layer and follows links with
+a beam.  Where matches fill the beam, their links are followed as far as they
+lead to near nodes.  All beams are widened while a comparison of some queries
+with the whole shard finds a match missed.
+
+A lookup takes about as long in a large graph as in a small one, so shards are as
+large as one task can build and hold.
 
 Matches are verified by their cosine in double precision.  Pairs are never
 written out: a task returns how many links each vector has and one edge from
@@ -23,9 +27,12 @@ from pyspark.sql import functions as F
 from clinic_analytics.llm.columns import local_components, mix
 from clinic_analytics.llm.graph import components, stored
 
-SHARD = 16_384
-QUERIES = 8_192
+# Most vectors, and most numbers in them, of one graph on average.
+SHARD, NUMBERS = 65_536, 1 << 24
+# Vectors looked up by one task, or more once that makes as many tasks as here.
+QUERIES, TASKS = 8_192, 64
 LAYER = 16
+RUN = 16
 CANDIDATES, LINKS = 24, 12
 BEAM = 32
 AUDIT = 24
@@ -41,15 +48,29 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def _layer(x: np.ndarray) -> Adjacency:
-    """Links of one layer, as the start of each node's neighbours and the neighbours."""
+def _largest(values: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` largest values in each row; they lie in the ``k`` runs of columns with the largest maxima."""
+    rows, n = values.shape
+    runs = n // RUN
+    if runs <= 2 * k:
+        return np.argpartition(values, n - k, axis=1)[:, n - k :]
+    top = values[:, : runs * RUN].reshape(rows, RUN, runs).max(1)
+    top = np.argpartition(top, runs - k, axis=1)[:, runs - k :]
+    columns = (top[:, :, None] + np.arange(RUN) * runs).reshape(rows, -1)
+    columns = np.concatenate((columns, np.broadcast_to(np.arange(runs * RUN, n), (rows, n - runs * RUN))), axis=1)
+    near = np.take_along_axis(values, columns, 1)
+    return np.take_along_axis(columns, np.argpartition(near, near.shape[1] - k, axis=1)[:, near.shape[1] - k :], 1)
+
+
+def _links(x: np.ndarray) -> Adjacency:
+    """Links of the graph, as the start of each node's neighbours and the neighbours."""
     n, pairs = len(x), []
     for a in range(1, n, 512):
         b = min(n, a + 512)
         near = x[a:b] @ x[:b].T
         near[np.arange(b) >= np.arange(a, b)[:, None]] = -2
         k = min(CANDIDATES, b - 1)
-        best = np.argpartition(near, b - k, axis=1)[:, b - k :]
+        best = _largest(near, k)
         like = np.take_along_axis(near, best, 1)
         order = np.argsort(-like, axis=1)
         best, like = np.take_along_axis(best, order, 1), np.take_along_axis(like, order, 1)
@@ -66,40 +87,21 @@ def _layer(x: np.ndarray) -> Adjacency:
 
 
 class SmallWorld:
-    """A layered graph over unit vectors in random order."""
+    """A graph over unit vectors in random order, the first of which are its upper layer."""
 
-    def __init__(self, x: np.ndarray, layers: list[Adjacency] | None = None):
+    def __init__(self, x: np.ndarray, links: Adjacency | None = None):
         self.x = x.astype(np.float32)
-        sizes = [len(x)]
-        while sizes[-1] > 2 * LAYER:
-            sizes.append(sizes[-1] // LAYER)
-        self.layers = layers or [_layer(self.x[:n]) for n in sizes]
+        self.links = links or _links(self.x)
 
-    @staticmethod
-    def _around(nodes: np.ndarray, layer: Adjacency) -> tuple[np.ndarray, np.ndarray]:
+    def _around(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Neighbours of each node in a row, and which node each belongs to."""
-        first, n = layer[0][nodes], layer[0][nodes + 1] - layer[0][nodes]
+        starts, ends = self.links
+        first, n = starts[nodes], starts[nodes + 1] - starts[nodes]
         own = np.repeat(np.arange(len(nodes)), n)
-        return layer[1][np.repeat(first - (np.cumsum(n) - n), n) + np.arange(len(own))], own
+        return ends[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(len(own))], own
 
     def _like(self, queries: np.ndarray, own: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", queries[own], self.x[nodes])
-
-    def _enter(self, queries: np.ndarray) -> np.ndarray:
-        """A near node for each query, by greedy descent through the upper layers."""
-        at = np.zeros(len(queries), np.int64)
-        best = queries @ self.x[0]
-        for layer in self.layers[:0:-1]:
-            going = np.arange(len(queries))
-            while len(going):
-                nodes, own = self._around(at[going], layer)
-                like = self._like(queries, going[own], nodes)
-                order = np.lexsort((like, own))
-                last = order[np.flatnonzero(np.append(own[1:] != own[:-1], len(own) > 0))]
-                better = last[like[last] > best[going[own[last]]]]
-                going, nodes, like = going[own[better]], nodes[better], like[better]
-                at[going], best[going] = nodes, like
-        return at
+        return np.einsum("ij,ij->i", np.take(queries, own, axis=0), np.take(self.x, nodes, axis=0))
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nodes found nearest to each query, nearest first, and their cosines; -1 where there are fewer."""
@@ -107,15 +109,19 @@ class SmallWorld:
         seen = np.zeros((count, n), bool)
         nodes = np.full((count, beam), -1)
         like = np.full((count, beam), -2, np.float32)
-        open_ = np.zeros((count, beam), bool)
-        nodes[:, 0] = self._enter(queries)
-        like[:, 0] = self._like(queries, np.arange(count), nodes[:, 0])
-        open_[:, 0] = seen[np.arange(count), nodes[:, 0]] = True
+        upper = queries @ self.x[: max(1, n // LAYER)].T
+        start = _largest(upper, min(beam, upper.shape[1]))
+        start_like = np.take_along_axis(upper, start, 1)
+        order = np.argsort(-start_like, axis=1)
+        nodes[:, : start.shape[1]] = np.take_along_axis(start, order, 1)
+        like[:, : start.shape[1]] = np.take_along_axis(start_like, order, 1)
+        open_ = nodes >= 0
+        np.put_along_axis(seen, start, True, 1)
         going = np.arange(count)
         while len(going):
             at = open_[going].argmax(1)
             open_[going, at] = False
-            found, own = self._around(nodes[going, at], self.layers[0])
+            found, own = self._around(nodes[going, at])
             query = going[own]
             new = ~seen[query, found]
             found, own, query = found[new], own[new], query[new]
@@ -140,22 +146,46 @@ class SmallWorld:
             going = going[open_[going].any(1)]
         return nodes, like
 
+    def around(self, queries: np.ndarray, nodes: np.ndarray, like: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, node, cosine) of the given nodes, and of all linked to them through nodes whose cosine is ``least`` or more."""
+        seen = np.zeros((len(queries), len(self.x)), bool)
+        query, column = np.nonzero(like >= least)
+        node, near = nodes[query, column], like[query, column]
+        seen[query, node] = True
+        found = [(query, node, near)]
+        while len(query):
+            parts = []
+            for k in range(0, len(query), 8192):
+                to, own = self._around(node[k : k + 8192])
+                own = query[k : k + 8192][own]
+                new = np.flatnonzero(~seen[own, to])
+                own, to = np.divmod(np.unique(own[new] * len(self.x) + to[new]), len(self.x))
+                seen[own, to] = True
+                near = self._like(queries, own, to)
+                keep = near >= least
+                parts.append((own[keep], to[keep], near[keep]))
+            query, node, near = (np.concatenate([p[k] for p in parts]) for k in range(3))
+            found.append((query, node, near))
+        return tuple(np.concatenate([f[k] for f in found]) for k in range(3))
+
     def matches(self, queries: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
         """(query, node) of all pairs whose cosine is ``least`` or more, nearly; beams widen until the audit passes."""
         queries, n = queries.astype(np.float32), len(self.x)
         while True:
-            found, nearest, todo, width = [], np.full(len(queries), -2.0), np.arange(len(queries)), min(beam, n)
-            while len(todo):
-                again, step = [], max(16, (1 << 24) // max(n, 64 * width))
-                for k in range(0, len(todo), step):
-                    part = todo[k : k + step]
-                    nodes, like = self.search(queries[part], width)
-                    nearest[part] = like[:, 0]
-                    full = (like[:, -1] >= least - _MARGIN) & (width < n)
-                    again.append(part[full])
-                    row, column = np.nonzero((like >= least - _SLACK) & ~full[:, None])
-                    found.append((part[row], nodes[row, column]))
-                todo, width = np.concatenate(again), min(4 * width, n)
+            found, nearest, width = [], np.full(len(queries), -2.0), min(beam, n)
+            step = max(16, (1 << 25) // max(n, 64 * width))
+            for k in range(0, len(queries), step):
+                part = queries[k : k + step]
+                nodes, like = self.search(part, width)
+                nearest[k : k + step] = like[:, 0]
+                full = (like[:, -1] >= least - _MARGIN) & (width < n)
+                row, column = np.nonzero((like >= least - _SLACK) & ~full[:, None])
+                found.append((row + k, nodes[row, column]))
+                full = np.flatnonzero(full)
+                if len(full):
+                    row, node, near = self.around(part[full], nodes[full], like[full], least - _MARGIN)
+                    sure = near >= least - _SLACK
+                    found.append((full[row[sure]] + k, node[sure]))
             query, node = (np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in (0, 1))
             audited = np.unique(np.concatenate((np.argsort(-nearest)[: AUDIT // 2], np.linspace(0, len(queries) - 1, AUDIT // 2).astype(int))))
             exact = (queries[audited] @ self.x.T >= least + _SLACK).sum(1)
@@ -174,11 +204,11 @@ def _build(table: pa.Table) -> pa.Table:
     ids, x = _vectors(table)
     order = np.argsort(mix(ids), kind="stable")
     ids, x = ids[order], x[order]
-    layers = [y.astype("<i4").tobytes() for layer in SmallWorld(x).layers for y in layer]
+    starts, ends = (y.astype("<i4").tobytes() for y in SmallWorld(x).links)
     return pa.table(
         {
             "dim": table.column("dim")[:1], "shard": table.column("shard")[:1], "ids": pa.array([ids.tobytes()], pa.binary()),
-            "x": pa.array([x.tobytes()], pa.binary()), "layers": pa.array([layers], pa.list_(pa.binary())),
+            "x": pa.array([x.tobytes()], pa.binary()), "starts": pa.array([starts], pa.binary()), "ends": pa.array([ends], pa.binary()),
         }
     )
 
@@ -190,9 +220,9 @@ def _look_up(graphs: pa.Table, queries: pa.Table, least: float) -> pa.Table:
     graph = graphs.slice(0, 1).to_pylist()[0]
     nodes = np.frombuffer(graph["ids"], np.int64)
     x = np.frombuffer(graph["x"]).reshape(len(nodes), -1)
-    parts = [np.frombuffer(y, "<i4") for y in graph["layers"]]
+    links = tuple(np.frombuffer(graph[y], "<i4") for y in ("starts", "ends"))
     ids, q = _vectors(queries)
-    a, b = SmallWorld(x, list(zip(parts[::2], parts[1::2]))).matches(q, least)
+    a, b = SmallWorld(x, links).matches(q, least)
     sure = np.concatenate([np.zeros(0, bool), *[np.einsum("ij,ij->i", q[a[k : k + 65536]], x[b[k : k + 65536]]) >= least for k in range(0, len(a), 65536)]])
     a, b = ids[a[sure]], nodes[b[sure]]
     a, b = a[a != b], b[a != b]
@@ -218,13 +248,14 @@ def link_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     usable = F.coalesce(~wrong & F.exists(value, lambda v: v != 0), F.lit(False))
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("vector"), usable.alias("usable"))
     good = rows.where("usable and vec_id is not null").select("vec_id", "vector", F.size("vector").alias("dim"))
-    count = good.count()
-    shards, groups = max(1, -(-count // SHARD)), max(1, -(-count // QUERIES))
+    count, numbers = good.agg(F.count("*"), F.coalesce(F.sum("dim"), F.lit(0))).first()
+    shards = max(1, -(-count // SHARD), -(-numbers // NUMBERS))
+    groups = max(shards, min(-(-count // QUERIES), TASKS // shards))
     dealt = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     graphs = good.withColumn("shard", dealt(shards, 1)).groupBy("dim", "shard").applyInArrow(
-        _build, "dim int, shard int, ids binary, x binary, layers array<binary>"
+        _build, "dim int, shard int, ids binary, x binary, starts binary, ends binary"
     )
     graphs = stored(graphs, "vector-graphs").withColumn("part", every(groups))
     queries = good.withColumn("part", dealt(groups, 2)).withColumn("shard", every(shards))

@@ -112,6 +112,22 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert right >= 0.99 * len(rows)
 
 
+def test_many_near_vectors_are_followed_once(monkeypatch):
+    """Each vector of a large group meets about the whole group, not the group again for every wider beam."""
+    dice = np.random.default_rng(7)
+    x = dice.normal(size=(4000, 64))
+    x[:600] = x[0] + 0.1 * x[:600]
+    x = vectors.unit(dice.permutation(x))
+    compared, like = [], vectors.SmallWorld._like
+    monkeypatch.setattr(vectors.SmallWorld, "_like", lambda self, q, own, nodes: compared.append(len(nodes)) or like(self, q, own, nodes))
+    near = x @ x.T >= 0.95
+    group = np.flatnonzero(near.sum(1) > 500)
+    query, node = vectors.SmallWorld(x).matches(x[group], 0.95)
+    assert len(group) == 600
+    assert set(zip(query.tolist(), node.tolist())) == set(zip(*np.nonzero(near[group])))
+    assert sum(compared) < 2 * len(group) ** 2
+
+
 def test_benchmark_passages_from_any_place(spark):
     dice = random.Random(12)
     text = lambda n: "".join(dice.choices("abcdefghij klmnop", k=n))
