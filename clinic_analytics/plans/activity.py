@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clinic_analytics.functions.dates import as_date, completed_years, month_of, ts_literal
 from clinic_analytics.functions.text import address_parts, canonical_room
-from clinic_analytics.operators.core import role_ids, time_window, unique_appointments
+from clinic_analytics.operators.core import in_pieces, pieces_of, role_ids, time_window, unique_appointments
 from clinic_analytics.operators.ordered import gap_episodes, previous_row, seconds_between
 from clinic_analytics.plans import billing
 
@@ -218,9 +218,12 @@ def patient_visit_summary(appointment: DataFrame, as_of: dt.date | None = None)
     """Per patient: first visit, last past visit, past and upcoming counts, distinct doctors."""
     as_of = as_date(as_of)
     cut = ts_literal(as_of)
-    apps = unique_appointments(appointment, "patient_id", "app_time", "doctor_id").where(
+    pieces = pieces_of(appointment)
+    entered = in_pieces(appointment.where(F.col("app_id").isNotNull()), pieces, "app_id")
+    apps = unique_appointments(entered, "patient_id", "app_time", "doctor_id").where(
         F.col("patient_id").isNotNull()
     )
+    apps = in_pieces(apps, pieces, "patient_id", "doctor_id")
     past = F.col("app_time") < cut
     return apps.groupBy("patient_id").agg(
         F.min("app_time").alias("first_visit"),

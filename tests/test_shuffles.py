@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from clinic_analytics.operators import core
 from clinic_analytics.plans import activity, notes, patterns
 from clinic_analytics.schema import TABLES
 
@@ -33,3 +34,13 @@ def test_calendars_of_doctors_are_not_shuffled(spark):
     rows = [(k, AT, "1", 1, 2, None, None) for k in range(9)]
     found = activity.unusual_doctor_days(spark.createDataFrame(rows, TABLES["appointment"].schema))
     assert "Exchange" not in plan(found).split("Generate")[0]
+
+
+def test_patient_summaries_hold_a_bounded_piece_per_task(spark, monkeypatch):
+    rows = [(k % 90 if k % 7 else None, AT + dt.timedelta(k % 90), "1", k % 90 % 8 or None, k % 90 % 3 or None, None, None) for k in range(120)]
+    table = spark.createDataFrame(rows, TABLES["appointment"].schema)
+    whole = activity.patient_visit_summary(table, dt.date(2026, 3, 1))
+    monkeypatch.setattr(core, "TASK_ROWS", 10)
+    dealt = activity.patient_visit_summary(table, dt.date(2026, 3, 1))
+    assert plan(dealt).count(", 12), REPARTITION_BY_NUM") == 2 and "REPARTITION" not in plan(whole)
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, whole.collect())) and whole.count() == 7
