quarantine_invalid_appointments: shuffle whole appointments once, and few references

Symptom: the check of 3.8 million appointments (0.06 GB) shuffled 804 MB, about thirteen times what it read.
Evidence: 459 MB were the references of all rows, sent to meet the few unknown values; whole rows were shuffled twice, by different keys.
Fix: a broadcast of at most 2^20 hash numbers of the unknown values drops most references where they are read; flags and repeated keys join the rows on one column.
Effect: at 1 GB of input CPU 1030 -> 622 s, shuffle 8.28 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 381 MB; at 6 GB of input CPU 5579 -> 3404 s, shuffle 49.71 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 7.65 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 740 -> 373 MB; with hot keys, at 1 GB of input CPU 963 -> 716 s, shuffle 8.09 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 378 MB.

@@ -27,6 +27,9 @@ BROADCAST_BYTES = 64 << 20
 # Join keys over which the rows sharing one reference value are spread.
 SPREAD = 32
 
+# Different numbers that unknown values hash to: a broadcast of them has at most so many rows at any data size.
+HASH_NUMBERS = 1 << 20
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
@@ -85,36 +88,33 @@ def flag_orphans(df: DataFrame, column: str, parents: DataFrame, flag: str) -> D
     return flag_membership(df, column, bad, flag)
 
 
-def flag_orphan_references(df: DataFrame, key: list[str], parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
+def flag_orphan_references(df: DataFrame, row: str, parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
     """Add array ``flag``: the columns of ``parents`` whose non-null value is absent from their parent's ``key``.
 
     References become narrow (row, column, value) rows without the nulls.
-    Their distinct values meet all parents in one anti-join; the values left
-    over find their rows, each value spread over ``SPREAD`` join keys; and
-    those rows join ``df`` once, on the ``key`` columns together with the
-    references.  Whole rows are thus never shuffled on a reference.
+    Their distinct values meet all parents in one anti-join.  The few numbers
+    that the values left over hash to go to every task and drop most other
+    references where they are read; those that stay find their values, each
+    value spread over ``SPREAD`` join keys.  What is found joins ``df`` once, on
+    ``row``: a column without nulls, which many rows must not share.  Whole rows
+    are thus never shuffled on a reference.
     """
     if not parents:
         return df.withColumn(flag, F.array().cast("array<string>"))
-    # Structs compare equal field by field, nulls included.
-    row = F.struct(*dict.fromkeys([*key, *parents]))
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("key")) for c in parents])
-    references = (
-        df.select(row.alias("_row"), F.explode(pairs).alias("r"))
-        .select("_row", "r.column", "r.key")
-        .where(F.col("key").isNotNull())
-    )
+    pairs = {c: F.struct(F.lit(c).alias("column"), F.col(c).alias("key")) for c in parents}
+    references = df.select(row, F.explode(F.array(*pairs.values())).alias("r")).select(row, "r.column", "r.key").where(F.col("key").isNotNull())
     known = reduce(DataFrame.unionByName, [p.select(F.lit(c).alias("column"), "key") for c, p in parents.items()])
-    orphans = references.select("column", "key").distinct().join(known, ["column", "key"], "left_anti")
+    checkpoint_root(df.sparkSession)
+    orphans = references.select("column", "key").distinct().join(known, ["column", "key"], "left_anti").checkpoint()
+    number = F.pmod(F.xxhash64("column", "key"), F.lit(HASH_NUMBERS)).alias("_number")
     found = (
-        references.withColumn("_part", F.pmod(F.xxhash64("_row"), F.lit(SPREAD)).cast("int"))
+        references.select("*", number)
+        .join(F.broadcast(orphans.select(number).distinct()), "_number", "left_semi")
+        .withColumn("_part", F.pmod(F.xxhash64(row), F.lit(SPREAD)).cast("int"))
         .join(orphans.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), ["column", "key", "_part"])
-        .groupBy("_row")
-        .agg(F.collect_set("column").alias(flag))
-    )
-    return (
-        df.withColumn("_row", row)
-        .join(found, "_row", "left")
-        .withColumn(flag, F.coalesce(F.col(flag), F.array().cast("array<string>")))
-        .drop("_row")
+        .groupBy(row)
+        .agg(F.collect_set(F.struct("column", "key")).alias("_unknown"))
     )
+    # Rows that share ``row`` may differ in their references.
+    own = [F.when(F.array_contains("_unknown", pair), F.lit(c)) for c, pair in pairs.items()]
+    return df.join(found, row, "left").withColumn(flag, F.array_compact(F.array(*own))).drop("_unknown")

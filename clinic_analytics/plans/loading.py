@@ -93,7 +93,9 @@ def batch_violations(batch: DataFrame, name: str, stored_keys: DataFrame | None,
     if stored_keys is not None:
         bad_keys = bad_keys.unionByName(stored_keys.select(*key).join(batch.select(*key).distinct(), key, "left_semi"))
     parents = {ref.column: parent_keys(tables, ref.parent) for ref in spec.references}
-    df = flag_orphan_references(batch, key, parents, "_orphans").join(
+    # Structs compare equal field by field, nulls included.
+    rows = batch.withColumn("_row", F.struct(*dict.fromkeys([*key, *parents])))
+    df = flag_orphan_references(rows, "_row", parents, "_orphans").join(
         bad_keys.distinct().withColumn("_bad_key", F.lit(True)), key, "left"
     )
     flags = [F.coalesce(F.col("_bad_key"), F.lit(False)), F.size("_orphans") > 0]

@@ -168,20 +168,23 @@ def appointment_violations(appointment: DataFrame, patient: DataFrame, staff: Da
 
     Unknown references are found on narrow rows, so a doctor with a large
     share of the visits, or the many visits without a nurse, never meet in
-    one task.
+    one task.  What is found, and the repeated keys, join the whole rows on one
+    column, so these are shuffled once.
     """
     tables = {"patient": patient, "staff": staff}
     parents = {r.column: parent_keys(tables, r.parent) for r in TABLES["appointment"].references}
+    # Rows without a key are told apart by their references.
+    rows = appointment.withColumn("_row", F.coalesce(F.col("app_id"), F.xxhash64(*parents)))
     repeated = (
         appointment.where(F.col("app_id").isNotNull())
         .groupBy("app_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .select("app_id", F.lit(True).alias("repeated_key"))
+        .select(F.col("app_id").alias("_row"), F.lit(True).alias("repeated_key"))
     )
-    df = flag_orphan_references(appointment, ["app_id"], parents, "orphans").join(repeated, "app_id", "left")
+    df = flag_orphan_references(rows, "_row", parents, "orphans").join(repeated, "_row", "left")
     checks = {
-        "repeated_key": F.coalesce(F.col("repeated_key"), F.lit(False)),
+        "repeated_key": F.col("app_id").isNotNull() & F.coalesce(F.col("repeated_key"), F.lit(False)),
         "missing_patient": F.col("patient_id").isNull(),
         "missing_doctor": F.col("doctor_id").isNull(),
         "unknown_patient": F.array_contains("orphans", "patient_id"),
