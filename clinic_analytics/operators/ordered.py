care_path_patterns: only patients with very many visits are cut by day

Symptom: finding care paths in 3.8 million appointments (0.06 GB) wrote 950 MB of shuffle and read 1,231 MB.
Evidence: to find the visit before, every patient's visits were cut by day, and a summary of each day, mostly one visit, went around twice; this was done twice over.
Fix: visits are first counted by a hash of the patient; only patients with over 100,000 are cut by day, all others stay in one group, which serves both searches for the row before.
Effect: at 1 GB of input CPU 1094 -> 499 s, shuffle 9.52 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.55 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5173 -> 2476 s, shuffle 58.37 -> 18.24 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 3.31 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 924 -> 794 s, shuffle 8.95 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.53 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,6 +11,9 @@ rows, that task becomes the job.  These operators split the work:
    the number of rows;
 3. the summary of the previous day is joined back to the first row of each
    day.
+
+Most keys have few rows and need none of this.  ``mark_pieces`` names the days
+of those with many rows only; all others stay whole.
 """
 
 from __future__ import annotations
@@ -20,25 +23,48 @@ from pyspark.sql import functions as F
 
 from clinic_analytics.session import checkpoint_root
 
+# Rows of one key that may lie in one window group.
+GROUP_ROWS = 100_000
+
+# Numbers that keys hash to when their rows are counted.
+KEY_NUMBERS = 1 << 16
+
+
+def mark_pieces(df: DataFrame, key: str, ts: str, counted: DataFrame) -> DataFrame:
+    """Add ``_piece`` for :func:`previous_row`: the day of ``ts`` for keys with many rows in ``counted``, else null.
+
+    Rows are counted by a hash of the key, so however many keys there are, at
+    most ``KEY_NUMBERS`` counts come together.
+    """
+    checkpoint_root(df.sparkSession)
+    number = F.pmod(F.xxhash64(key), F.lit(KEY_NUMBERS)).alias("_number")
+    many = counted.where(F.col(key).isNotNull()).groupBy(number).agg(F.count(F.lit(1)).alias("_rows"))
+    many = many.where(F.col("_rows") > GROUP_ROWS).select("_number", F.lit(True).alias("_many")).checkpoint()
+    if many.isEmpty():
+        return df.withColumn("_piece", F.lit(None).cast("date"))
+    marked = df.select("*", number).join(F.broadcast(many), "_number", "left")
+    return marked.withColumn("_piece", F.when(F.col("_many"), F.to_date(ts))).drop("_number", "_many")
+
 
-def previous_row(df: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
+def previous_row(df: DataFrame, key: str, ts: str, tie: str, piece: str | None = None) -> DataFrame:
     """Add ``prev_{ts}`` and ``prev_{tie}``: the row before, per ``key``, in (ts, tie) order.
 
     Rows must be unique on ``tie``; rows with a null ``key`` or ``ts`` are
-    dropped.
+    dropped.  The rows of a key are cut by day, or by the column ``piece``: days
+    for the keys to cut, null for those to leave whole.
     """
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_day", F.to_date(ts))
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_day", F.col(piece) if piece else F.to_date(ts))
     in_day = Window.partitionBy(key, "_day").orderBy(F.col(ts), F.col(tie))
     rows = (
         rows.withColumn("_prev_ts", F.lag(ts).over(in_day))
         .withColumn("_prev_tie", F.lag(tie).over(in_day))
         .withColumn("_is_last", F.lead(tie).over(in_day).isNull())
     )
-    days = rows.where("_is_last").select(key, "_day", F.struct(F.col(ts).alias("t"), F.col(tie).alias("k")).alias("_last"))
+    days = rows.where(F.col("_is_last") & F.col("_day").isNotNull()).select(key, "_day", F.struct(F.col(ts).alias("t"), F.col(tie).alias("k")).alias("_last"))
     day_order = Window.partitionBy(key).orderBy("_day")
     days = days.select(key, "_day", F.lag("_last").over(day_order).alias("_before"))
     return (
-        rows.join(days, [key, "_day"], "inner")
+        rows.join(days, [key, "_day"], "left")
         .withColumn(f"prev_{ts}", F.coalesce(F.col("_prev_ts"), F.col("_before.t")))
         .withColumn(f"prev_{tie}", F.coalesce(F.col("_prev_tie"), F.col("_before.k")))
         .drop("_day", "_prev_ts", "_prev_tie", "_is_last", "_before")

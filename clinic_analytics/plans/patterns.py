@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinic_analytics.operators.core import unique_appointments
-from clinic_analytics.operators.ordered import previous_row, seconds_between
+from clinic_analytics.operators.ordered import mark_pieces, previous_row, seconds_between
 from clinic_analytics.session import checkpoint_root
 
 
@@ -60,7 +60,7 @@ def _visits(appointment: DataFrame) -> DataFrame:
     rows = unique_appointments(appointment, "patient_id", "doctor_id", "app_time")
     rows = rows.where("patient_id IS NOT NULL AND doctor_id IS NOT NULL")
     rows = rows.select("patient_id", "app_time", F.struct("app_id", "doctor_id").alias("visit"))
-    return previous_row(rows, "patient_id", "app_time", "visit")
+    return previous_row(mark_pieces(rows, "patient_id", "app_time", appointment), "patient_id", "app_time", "visit", "_piece")
 
 
 def hand_overs(appointment: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def care_path_patterns(appointment: DataFrame, min_patients: int = 5, gap_days:
     pause = seconds_between(F.col("app_time"), F.col("prev_app_time"))
     begins = F.col("prev_visit").isNull() | (pause > gap_days * 86400)
     steps = _visits(appointment).withColumn("begins", begins).where(F.col("begins") | (F.col("prev_visit.doctor_id") != F.col("visit.doctor_id")))
-    steps = previous_row(steps.select("patient_id", "app_time", "visit", "begins"), "patient_id", "app_time", "visit")
+    steps = previous_row(steps.select("patient_id", "app_time", "visit", "begins", "_piece"), "patient_id", "app_time", "visit", "_piece")
     places = steps.where("NOT begins").select(
         "patient_id", F.col("prev_visit.app_id").alias("first"), F.col("visit.app_id").alias("second"),
         F.array("prev_visit.doctor_id", "visit.doctor_id").alias("doctors"),

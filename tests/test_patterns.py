@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clinic_analytics.operators import ordered
 from clinic_analytics.plans import activity, patterns
 from clinic_analytics.schema import TABLES
 
@@ -108,6 +109,17 @@ def test_path_patterns_equal_all_sequences_of_short_histories(spark):
     assert got == want and max(map(len, want)) > 3
 
 
+def test_patients_with_many_visits_keep_their_order(spark, monkeypatch):
+    """Cutting the visits of crowded patients by day changes no hand-over and no path."""
+    rows, frame = _appointments(spark, seed=8)
+    frame = spark.createDataFrame([*rows, (None, rows[0][1], "1", 1, 100, None, None)], frame.schema)
+    results = lambda: [sorted(map(tuple, df.collect())) for df in (patterns.hand_overs(frame), patterns.care_path_patterns(frame, 3))]
+    whole = results()
+    for most in (60, 0):  # one patient has more visits than the first, all have more than the other
+        monkeypatch.setattr(ordered, "GROUP_ROWS", most)
+        assert results() == whole and all(whole)
+
+
 def test_planted_days_stand_out(spark):
     """One doctor with two to four made-up visits a day, but for one crowded day."""
     dice, rows = random.Random(1), []

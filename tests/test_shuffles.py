@@ -73,3 +73,13 @@ def test_checked_appointments_are_shuffled_once(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     again, unknown = "repeated_key", "unknown_patient"
     assert got == {"a": [again], "b": [again, unknown, "unknown_doctor"], "c": [again], "d": [again], "e": [unknown], "f": [unknown], "g": ["unknown_nurse"]}
+
+
+def test_visits_are_shuffled_by_patient_once(spark):
+    rows = [(k, AT + dt.timedelta(k), "1", k % 2, k % 3, None, None) for k in range(9)]
+    table = spark.createDataFrame(rows, TABLES["appointment"].schema)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert len(shuffled(patterns._visits(table))) == 2  # by app_id to drop copies, then by patient
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
