resume_appointment_load: pick the rows to load once instead of reading the feed for each batch

Symptom: loading 3.8 million appointments (0.06 GB) in ten batches, with one stop and restart, read 79.7 million rows.
Evidence: each batch scanned the whole feed for its own rows and the keys of the whole table so far; the feed was also counted twice in each run.
Fix: one pass finds the rows whose keys are not loaded, and writes them apart by batch; each batch then reads its own rows only. Batches, progress records and restarts work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 722 -> 470 s, shuffle 3.81 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 2.73 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 2692 -> 2180 s, shuffle 22.67 -> 18.44 GB, spill 0.00 -> 0.00 GB, read 46.34 -> 17.49 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 644 -> 588 s, shuffle 3.76 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 2.65 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 503 MB.

@@ -37,18 +37,31 @@ def _numbered(df: DataFrame) -> DataFrame:
     )
 
 
-def file_order_index(df: DataFrame) -> DataFrame:
-    """Add ``_row``: the 0-based position of each row, files by name and rows as they stand in them.
+def _placed(df: DataFrame) -> DataFrame:
+    return df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
 
-    Rows that do not come straight from files are numbered as they are read.
-    """
+
+def file_sizes(df: DataFrame) -> DataFrame | None:
+    """For each file of ``df`` its rows ``_n`` and the place of the last one; None if the rows do not come straight from files."""
     try:
-        placed = df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+        placed = _placed(df)
         placed.schema
     except AnalysisException:
-        return _numbered(df)
+        return None
     checkpoint_root(df.sparkSession)
-    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.max("_at").alias("_last")).checkpoint()
+    return placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.max("_at").alias("_last")).checkpoint()
+
+
+def file_order_index(df: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Add ``_row``: the 0-based position of each row, files by name and rows as they stand in them.
+
+    Rows that do not come straight from files are numbered as they are read.
+    ``sizes`` are the :func:`file_sizes` of ``df``, if they are known already.
+    """
+    sizes = file_sizes(df) if sizes is None else sizes
+    if sizes is None:
+        return _numbered(df)
+    placed = _placed(df)
     if not sizes.where("_n <> _last + 1").isEmpty():  # some rows were filtered out, or files share a name
         return _numbered(placed.orderBy("_file", "_at")).drop("_file", "_at")
     order = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,15 +12,16 @@ import json
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinic_analytics.functions.text import rtrim_spaces
 from clinic_analytics.operators.keys import flag_orphan_references, parent_keys
-from clinic_analytics.operators.indexing import cut_in_batches, dense_index, file_order_index
+from clinic_analytics.operators.indexing import cut_in_batches, dense_index, file_order_index, file_sizes
 from clinic_analytics.plans.quality import conform_chart_start_dates, conform_types
 from clinic_analytics.schema import LOAD_ORDER, TABLES
+from clinic_analytics.session import scratch_path
 from clinic_analytics.sources import files
 from clinic_analytics.sources.tables import read_table, table_path
 from clinic_analytics.sources.writers import VersionedTable, upsert, with_app_month, write_table
@@ -187,6 +188,21 @@ def merge_appointment_feed(spark: SparkSession, feed: DataFrame, target_path: st
     return target.read()
 
 
+def rows_to_load(feed: DataFrame, last: int, loaded: DataFrame | None) -> DataFrame:
+    """The rows of ``feed`` whose ``app_id`` is not among ``loaded``, each key once, in the first ``_batch`` that has it.
+
+    Rows without a key are never known to be loaded: every batch that has some
+    takes one, and so does the ``last`` if there are any.
+    """
+    keyless = F.col("app_id").isNull()
+    batches = F.when(keyless, F.array_distinct(F.array("_batch", F.lit(last)))).otherwise(F.array("_batch"))
+    rows = feed.withColumn("_batch", F.explode(batches))
+    if loaded is not None:  # as a batch before all others
+        rows = rows.unionByName(loaded.select("app_id", F.lit(-1).alias("_batch")), allowMissingColumns=True)
+    copies = Window.partitionBy("app_id", F.when(keyless, F.col("_batch"))).orderBy("_batch", "_row")
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1 AND _batch >= 0").drop("_copy", "_row")
+
+
 def resume_appointment_load(
     spark: SparkSession,
     feed: DataFrame,
@@ -197,32 +213,37 @@ def resume_appointment_load(
 ) -> DataFrame:
     """Append the feed batch by batch, skipping keys already loaded, resuming from recorded progress.
 
-    The number of feed rows done is recorded in ``progress_path`` after each
-    batch, so a feed that has grown since goes on where the last run stopped.
-    A run stopped after writing a batch but before recording it repeats that
-    batch on restart; its keys are then already loaded and are skipped.  Rows
-    that a new or changed file brought in before the recorded position are
-    found by their keys and loaded with the last batch, so no row is doubled or
-    lost.  ``after_write`` is called with the batch number between the write and
-    the progress record.
+    The rows to load are picked once, by :func:`rows_to_load`, and kept apart by
+    batch, so neither the feed nor the table is read again for each batch.  The
+    number of feed rows done is recorded in ``progress_path`` after each batch,
+    so a feed that has grown since goes on where the last run stopped.  A run
+    stopped after writing a batch but before recording it repeats that batch on
+    restart; its keys are then already loaded and are skipped.  Rows that a new
+    or changed file brought in before the recorded position are found by their
+    keys and loaded with the last batch, so no row is doubled or lost.
+    ``after_write`` is called with the batch number between the write and the
+    progress record.
     """
     cols = TABLES["appointment"].column_names
-    staged = file_order_index(feed.select(*cols))
+    feed = feed.select(*cols)
+    sizes = file_sizes(feed)
+    staged = file_order_index(feed, sizes)
     recorded = files.read_marker(spark, progress_path)
-    done, total = json.loads(recorded)["rows"] if recorded else 0, staged.count()
+    done = json.loads(recorded)["rows"] if recorded else 0
+    total = staged.count() if sizes is None else sizes.agg(F.sum("_n")).first()[0] or 0
     size = max(1, -(-total // batches))
-    for b in range(done // size, max(done // size + 1, -(-total // size))):
-        end = (b + 1) * size
-        last = end >= total
-        part = staged if last else staged.where((F.col("_row") >= done) & (F.col("_row") < end))
-        rows = part.select(*cols).dropDuplicates(["app_id"])
-        if files.exists(spark, table_path_):
-            loaded = spark.read.parquet(table_path_).select("app_id")
-            rows = rows.join(loaded, "app_id", "left_anti")
-        rows.write.mode("append").parquet(table_path_)
+    first = done // size
+    last = max(first, -(-total // size) - 1)
+    batch = F.when(F.col("_row") < done, last).otherwise((F.col("_row") / size).cast("int"))
+    loaded = spark.read.parquet(table_path_).select("app_id") if files.exists(spark, table_path_) else None
+    picked = scratch_path(spark, "rows-to-load")
+    rows_to_load(staged.withColumn("_batch", batch), last, loaded).write.partitionBy("_batch").parquet(picked)
+    rows = spark.read.schema(T.StructType([*feed.schema, T.StructField("_batch", T.IntegerType())])).parquet(picked)
+    for b in range(first, last + 1):
+        rows.where(F.col("_batch") == b).select(*cols).write.mode("append").parquet(table_path_)
         if after_write is not None:
             after_write(b)
-        done = min(end, total)
+        done = min((b + 1) * size, total)
         files.write_marker(spark, progress_path, json.dumps({"rows": done}))
     return spark.read.parquet(table_path_)
 

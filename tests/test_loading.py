@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -18,7 +19,7 @@ APPOINTMENT = TABLES["appointment"].schema
 
 def _apps(spark, rows):
     return spark.createDataFrame(
-        [(a, dt.datetime(2026, 2, 1, 9) + dt.timedelta(hours=a), r, p, d, n, c) for a, r, p, d, n, c in rows], APPOINTMENT
+        [(a, dt.datetime(2026, 2, 1, 9) + dt.timedelta(hours=a or 0), r, p, d, n, c) for a, r, p, d, n, c in rows], APPOINTMENT
     )
 
 
@@ -193,6 +194,44 @@ def test_resumed_load_takes_in_a_grown_feed(spark, scratch):
     assert sorted(r.app_id for r in loaded.collect()) == list(range(1, 201))
 
 
+def test_load_reads_the_feed_before_its_first_batch(spark, scratch):
+    _apps(spark, [(k, "1", k, 1, None, None) for k in range(30)]).coalesce(1).write.parquet(f"{scratch}/feed")
+    feed, written = spark.read.parquet(f"{scratch}/feed"), []
+
+    def after_write(batch):
+        written.append(batch)
+        for part in Path(f"{scratch}/feed").glob("*.parquet"):
+            part.write_bytes(b"")  # made up: the feed is gone
+
+    loaded = loading.resume_appointment_load(spark, feed, f"{scratch}/table", f"{scratch}/progress", after_write=after_write)
+    assert sorted(r.app_id for r in loaded.collect()) == list(range(30)) and written == list(range(10))
+
+
+def test_load_of_missing_and_repeated_keys(spark, scratch):
+    """Made-up rows: each batch keeps one row without a key, and the last one more; of a repeated key the first batch's row counts."""
+    rows = [(k, "a", k, 1, None, None) for k in range(20)]
+    for k in (1, 2, 3, 9):
+        rows[k] = (None, "a", k, 1, None, None)
+    rows[15] = (5, "b", 5, 1, None, None)
+    _apps(spark, rows).coalesce(1).write.parquet(f"{scratch}/odd")
+    feed = spark.read.parquet(f"{scratch}/odd")
+
+    def stop(batch):
+        if batch == 1:
+            raise RuntimeError("stopped")
+
+    keys = sorted({r[0] for r in rows} - {None})
+    whole = loading.resume_appointment_load(spark, feed, f"{scratch}/odd-1", f"{scratch}/odd-progress-1").collect()
+    with pytest.raises(RuntimeError):
+        loading.resume_appointment_load(spark, feed, f"{scratch}/odd-2", f"{scratch}/odd-progress-2", after_write=stop)
+    resumed = loading.resume_appointment_load(spark, feed, f"{scratch}/odd-2", f"{scratch}/odd-progress-2").collect()
+    for found, keyless in ((whole, 4), (resumed, 5)):
+        assert sorted(r.app_id for r in found if r.app_id is not None) == keys
+        assert {r.room for r in found} == {"a"} and sum(r.app_id is None for r in found) == keyless
+    empty = loading.resume_appointment_load(spark, feed.where("false"), f"{scratch}/none", f"{scratch}/none-progress")
+    assert empty.columns == feed.columns and empty.count() == 0
+
+
 def test_file_order_follows_names_and_rows(spark, scratch):
     from clinic_analytics.operators.indexing import file_order_index
 
